@@ -20,10 +20,8 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # The loose numeric test: optional $, optional sign, digits with optional
 # thousands commas, optional decimal part, optional exponent.
 LOOSE_NUMBER_PATTERN = r"^\$?[+-]?([0-9][0-9,]*\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Accepted date layouts: yyyy-mm-dd, yyyymmdd and m/d/yyyy.
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# Accepted date layouts, as datetime patterns: yyyy-mm-dd, yyyymmdd and m/d/yyyy.
+DATE_FORMATS = ("yyyy-MM-dd", "yyyyMMdd", "M/d/yyyy")
 # A date in one of those layouts, optionally followed by a time of day.
 DATE_TIME = r"^([^ T]+)(?:[ T]([0-9]{1,2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?))?$"
 
@@ -79,20 +77,8 @@ def id_fails(c: ColumnOrName) -> Column:
 
 
 def _date_from_text(t: Column) -> Column:
-    iso = F.concat_ws("-", *(F.regexp_extract(t, ISO_DATE, i) for i in (1, 2, 3)))
-    compact = F.concat_ws("-", *(F.regexp_extract(t, COMPACT_DATE, i) for i in (1, 2, 3)))
-    us = F.concat_ws(
-        "-",
-        F.regexp_extract(t, US_DATE, 3),
-        F.lpad(F.regexp_extract(t, US_DATE, 1), 2, "0"),
-        F.lpad(F.regexp_extract(t, US_DATE, 2), 2, "0"),
-    )
-    canonical = (
-        F.when(t.rlike(ISO_DATE), iso)
-        .when(t.rlike(COMPACT_DATE), compact)
-        .when(t.rlike(US_DATE), us)
-    )
-    return canonical.try_cast("date")
+    # Each layout is parsed strictly, so 2019-02-30 or 2023-5-30 give NULL.
+    return F.coalesce(*(F.try_to_date(t, fmt) for fmt in DATE_FORMATS))
 
 
 def parse_date(c: ColumnOrName, blank: str = "null") -> Column:

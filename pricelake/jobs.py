@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators import conform, quality, stats
+from pricelake.operators import approx, conform, outliers, quality, stats, symbols
+from pricelake.plans import prices as price_plans
+from pricelake.plans import securities as security_plans
+from pricelake.sources import store
 from pricelake.sources.tables import TABLE_NAMES, read_table
+from pricelake.specs import MASTER_SCHEMA
 
 # Default report date for the trailing-year report and its variants.
 REPORT_DATE = "2024-12-31"
@@ -194,3 +198,180 @@ def trailing_stats_month_ends(
 def running_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored row's trailing calendar-year statistics ending on its own date."""
     return stats.running_year_stats(_t(spark, tables_dir, "price_history"))
+
+
+# ------------------------------------------------------------------ loads
+
+
+def _root(spark: SparkSession, tables_dir: str, job: str) -> str:
+    return store.job_root(spark, tables_dir, job)
+
+
+def unmatched_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged price rows with an unknown symbol, kept as a stored result.
+
+    The rows are written as a new version under the shared folder and
+    registered as the temporary view ``unmatched_price_rows`` for later
+    queries in the session.
+    """
+    unmatched = conform.unmatched_prices(_t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"))
+    paths = store.write_checked_version(unmatched, _root(spark, tables_dir, "unmatched_price_rows"))
+    stored = spark.read.parquet(*paths)
+    stored.createOrReplaceTempView("unmatched_price_rows")
+    return stored
+
+
+def load_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit, type and upsert the staged master into the stored master."""
+    load = security_plans.load_securities(
+        _t(spark, tables_dir, "stg_tickers"), _t(spark, tables_dir, "security_master"),
+        _root(spark, tables_dir, "load_securities"),
+    )
+    return load.master
+
+
+def upsert_security_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the typed staged master by permaticker; empty if its keys repeat."""
+    source = conform.conform_securities(_t(spark, tables_dir, "stg_tickers"))
+    try:
+        paths = security_plans.upsert_checked(
+            _t(spark, tables_dir, "security_master"), source, ["permaticker"],
+            _root(spark, tables_dir, "upsert_security_master"),
+        )
+    except store.ConstraintViolation:
+        return spark.createDataFrame([], MASTER_SCHEMA)
+    return spark.read.schema(MASTER_SCHEMA).parquet(*paths)
+
+
+def master_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the master load does to each key: insert, update or unchanged."""
+    kept, _ = security_plans.split_security_rows(_t(spark, tables_dir, "stg_tickers"))
+    return security_plans.upsert_changes(_t(spark, tables_dir, "security_master"), kept)
+
+
+def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolve, type and reduce staged prices and write the history (restartable)."""
+    load = price_plans.load_prices(
+        _t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"),
+        _root(spark, tables_dir, "load_prices"),
+    )
+    return load.history
+
+
+def resume_price_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the price load again after a stop; the committed run is reused as is.
+
+    A stopped run left only an uncommitted attempt folder, which is ignored;
+    the new attempt writes every output afresh and commits them together.
+    """
+    return load_prices(spark, tables_dir)
+
+
+def price_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconciliation counts of the price load."""
+    staged = _t(spark, tables_dir, "stg_prices")
+    master = _t(spark, tables_dir, "security_master")
+    load = price_plans.load_prices(staged, master, _root(spark, tables_dir, "load_prices"))
+    return price_plans.load_counts(staged, conform.resolve_symbols(staged, master), load)
+
+
+def merge_price_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert load-ready staged bars into the stored history."""
+    source = price_plans.load_ready_prices(_t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"))
+    return price_plans.merge_price_delta(
+        source, _t(spark, tables_dir, "price_history"), _root(spark, tables_dir, "merge_price_delta")
+    )
+
+
+def append_prices_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the load-ready batch unless a key collides; return colliding keys."""
+    batch = price_plans.load_ready_prices(_t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"))
+    return price_plans.append_prices_checked(
+        batch, _t(spark, tables_dir, "price_history"), _root(spark, tables_dir, "append_prices_checked")
+    )
+
+
+def price_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars whose closes the new feed restates."""
+    new_rows = price_plans.load_ready_prices(_t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"))
+    return price_plans.price_restatements(_t(spark, tables_dir, "price_history"), new_rows)
+
+
+def cluster_price_history(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+    """Rewrite the history by year, bucketed and sorted by security and date."""
+    return price_plans.cluster_price_history(
+        _t(spark, tables_dir, "price_history"), _root(spark, tables_dir, "cluster_price_history"),
+        buckets, f"price_history_clustered_{store.dataset_tag(tables_dir)}",
+    )
+
+
+def restate_permaticker_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the history with a required 32-bit permaticker, or fail unchanged."""
+    return price_plans.restate_permaticker_not_null(
+        _t(spark, tables_dir, "price_history"), _root(spark, tables_dir, "restate_permaticker_not_null")
+    )
+
+
+def trailing_stats_from_staging(spark: SparkSession, tables_dir: str, as_of: str = STAGED_REPORT_DATE) -> DataFrame:
+    """Load the master, load the prices, then report for a date."""
+    masters = security_plans.load_securities(
+        _t(spark, tables_dir, "stg_tickers"), _t(spark, tables_dir, "security_master"),
+        _root(spark, tables_dir, "staging_chain/securities"),
+    )
+    load = price_plans.load_prices(
+        _t(spark, tables_dir, "stg_prices"), masters.master, _root(spark, tables_dir, "staging_chain/prices")
+    )
+    return stats.trailing_price_stats(load.history, masters.master, as_of)
+
+
+# ------------------------------------------------------------------ symbols
+
+
+def symbol_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Securities whose staged symbol differs from the stored master's."""
+    return symbols.symbol_changes(_t(spark, tables_dir, "stg_tickers"), _t(spark, tables_dir, "security_master"))
+
+
+def extend_symbol_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The symbol history extended with the master load's symbol changes, written as a new version."""
+    extended = symbols.extend_symbol_history(_t(spark, tables_dir, "symbol_history"), symbol_changes(spark, tables_dir))
+    paths = store.write_checked_version(extended, _root(spark, tables_dir, "symbol_history"))
+    return spark.read.parquet(*paths)
+
+
+def resolve_symbols_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged price rows resolved through the symbol history by date."""
+    return symbols.resolve_symbols_as_of(_t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "symbol_history"))
+
+
+def symbol_history_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlapping symbol spans per security or per symbol."""
+    return symbols.symbol_history_overlaps(_t(spark, tables_dir, "symbol_history"))
+
+
+def symbol_reuse_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Securities grouped by chains of shared symbols."""
+    return symbols.symbol_reuse_components(_t(spark, tables_dir, "symbol_history"), _t(spark, tables_dir, "security_master"))
+
+
+# ------------------------------------------------------------------ summaries
+
+
+def approx_distinct_symbols_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct staged symbols per trading date."""
+    return approx.approx_distinct_symbols_per_day(_t(spark, tables_dir, "stg_prices"))
+
+
+def approx_period_median_price(spark: SparkSession, tables_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
+    """Approximate trailing-year median adjusted close per security."""
+    return approx.approx_period_median_price(_t(spark, tables_dir, "price_history"), as_of)
+
+
+def approx_heavy_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols carrying the largest shares of staged rows."""
+    return approx.heavy_symbols(_t(spark, tables_dir, "stg_prices"))
+
+
+def price_outlier_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored bar scored for the likelihood of a bad print."""
+    return outliers.price_outlier_scores(_t(spark, tables_dir, "price_history"))

@@ -102,14 +102,17 @@ def master_field_failures(staged: DataFrame) -> DataFrame:
 
 
 def type_securities(staged: DataFrame, blank: str = "null", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Type all 28 staged master columns, keeping ``_failed_fields`` and ``keep`` columns.
+    """Type all 28 staged master columns, keeping ``_failed_fields`` and, in a
+    struct column ``_staged``, the staged text of the ``keep`` columns.
 
     Blanks become NULL only in the 15 nullable columns; required text stays as
-    delivered (cut to width), and a blank required id or date is NULL.
+    delivered (cut to width), and a blank required id or date is NULL. The
+    staged text travels as one struct rather than as column aliases, which
+    keeps the optimizer's constraint inference linear in the column count.
     """
     flagged = master_field_failures(staged)
     typed = [_master_field(c, blank).alias(c.name) for c in MASTER_COLUMNS]
-    extra = [F.col(k).alias(f"_staged_{k}") for k in keep]
+    extra = [F.struct(*keep).alias("_staged")] if keep else []
     return flagged.select(*typed, *extra, "_failed_fields")
 
 
@@ -180,7 +183,7 @@ def split_typed_prices(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split resolved staged rows into (typed rows, quarantined rows with ``failed_fields``).
 
     A row is quarantined when any field holds unreadable text or the date is
-    blank. Both outputs come from one pass over a shared flagged plan.
+    blank. Both outputs are filters of the same flagged plan.
     """
     flagged = resolved.withColumn("failed_fields", price_field_failures(resolved, require_date=True))
     good = flagged.where(F.size("failed_fields") == 0).select(*typed_price_columns())

@@ -129,7 +129,7 @@ def master_not_null_violations(staged: DataFrame) -> DataFrame:
     """
     typed = type_securities(staged, keep=("permaticker",))
     return typed.where(F.size("_failed_fields") == 0).select(
-        F.col("_staged_permaticker").alias("permaticker_text"),
+        F.col("_staged.permaticker").alias("permaticker_text"),
         F.explode(missing_required(typed)).alias("column_name"),
     )
 

@@ -1,12 +1,19 @@
 """Versioned tables in the shared folder, switched atomically.
 
-A table is a folder of versions ``v-00000001``, ``v-00000002``, ... Each version
-is written by one Spark job; the job's ``_SUCCESS`` marker, which the output
-committer writes only after every task has committed, is what makes a version
-visible. Readers take the newest committed version, so a crashed or killed
-write is never read and the previous version stays current until the switch.
-Nothing is deleted: superseded and partial versions are left for a retention
-job to remove.
+A table is a folder of segments (``seg-<id>``, each written by one Spark job
+whose ``_SUCCESS`` marker the output committer writes only after every task
+has committed) and of numbered manifests (``v-00000001.manifest``, ...), each
+listing the segments of one version. A write adds a segment, checks the
+written rows and publishes a new manifest; readers take the newest manifest.
+A crashed, killed or failing write is therefore never read, and the previous
+version stays current until the switch. An append publishes the old segments
+plus a new one, so it costs only the new rows. Nothing is deleted: superseded
+segments are left for a retention job.
+
+Loads that must survive restarts write each attempt to a fresh folder under a
+run folder named by their inputs, and commit the run with a marker naming the
+winning attempt. A rerun with unchanged inputs finds the marker and reuses
+the committed outputs.
 
 The shared folder is the session's ``spark.checkpoint.dir``, which a cluster
 points at storage every executor and a restarted driver can reach.
@@ -16,11 +23,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-_VERSION = re.compile(r"^v-(\d{8})$")
+_VERSION = re.compile(r"^v-(\d{8})\.manifest$")
+RUN_COMMITTED = "_COMMITTED"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,11 +72,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     """Write a small file so it appears whole: write a hidden file, then rename."""
     fs, p = _fs(spark, path)
     jvm = spark._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "_tmp." + p.getName())
+    if not overwrite and fs.exists(p):
+        raise FileExistsError(path)
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_tmp-{uuid.uuid4().hex[:8]}-{p.getName()}")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
@@ -81,24 +92,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     stream = fs.open(p)
     try:
-        data = bytearray()
-        buf = bytearray(65536)
-        while True:
-            n = stream.read(buf)
-            if n is None or n < 0:
-                break
-            data.extend(buf[:n])
+        return str(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-    return bytes(data).decode("utf-8")
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
+    """True once Spark has committed every task of the write to ``path``."""
     return exists(spark, f"{path}/_SUCCESS")
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
-    """All version numbers under a table folder, committed or not."""
+    """Published version numbers of a table, oldest first."""
     out = []
     for name in list_names(spark, root):
         m = _VERSION.match(name)
@@ -107,36 +112,35 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def current_path(spark: SparkSession, root: str) -> str | None:
-    """The newest committed version of a table, or None if there is none."""
-    for v in reversed(versions(spark, root)):
-        path = f"{root}/v-{v:08d}"
-        if is_committed(spark, path):
-            return path
-    return None
+def _manifest(root: str, version: int) -> str:
+    return f"{root}/v-{version:08d}.manifest"
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    path = current_path(spark, root)
-    return None if path is None else spark.read.parquet(path)
+def current_segments(spark: SparkSession, root: str) -> list[str]:
+    """Segment folders of the newest published version; empty if there is none."""
+    taken = versions(spark, root)
+    if not taken:
+        return []
+    text = read_text(spark, _manifest(root, taken[-1])) or ""
+    return [f"{root}/{line}" for line in text.splitlines() if line.strip()]
 
 
-def next_version_path(spark: SparkSession, root: str) -> str:
-    taken = versions(spark, root)
-    return f"{root}/v-{(taken[-1] + 1 if taken else 1):08d}"
+def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The table's current rows, or None if no version was published yet."""
+    segments = current_segments(spark, root)
+    if not segments:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*segments)
 
 
-def write_version(
+def write_segment(
     df: DataFrame,
     root: str,
     configure: Callable[[DataFrameWriter], DataFrameWriter] | None = None,
 ) -> str:
-    """Write ``df`` as the next version of the table at ``root`` and return its path.
-
-    The new version becomes current only once Spark commits the whole job.
-    """
-    spark = df.sparkSession
-    path = next_version_path(spark, root)
+    """Write ``df`` to a fresh segment folder under ``root``; nothing reads it yet."""
+    path = f"{root}/seg-{uuid.uuid4().hex[:16]}"
     writer = df.write.mode("errorifexists").format("parquet")
     if configure is not None:
         writer = configure(writer)
@@ -144,16 +148,98 @@ def write_version(
     return path
 
 
-def write_once(df: DataFrame, path: str) -> str:
-    """Write ``df`` to ``path`` unless a committed copy is already there.
+def publish(spark: SparkSession, root: str, segments: list[str]) -> int:
+    """Publish a new version made of ``segments``; return its number.
+
+    The manifest is renamed into place under a name no earlier version used,
+    so it appears whole and a concurrent publisher of the same number fails.
+    """
+    for seg in segments:
+        if not is_committed(spark, seg):
+            raise RuntimeError(f"{seg} was not committed by Spark; refusing to publish it")
+    taken = versions(spark, root)
+    version = (taken[-1] + 1) if taken else 1
+    names = [seg.rsplit("/", 1)[-1] for seg in segments]
+    write_text(spark, _manifest(root, version), "\n".join(names) + "\n", overwrite=False)
+    return version
 
-    For outputs named by their inputs: a rerun after a crash finds the
-    committed copy and keeps it, while a partial copy is never committed.
+
+def write_checked_version(
+    df: DataFrame,
+    root: str,
+    check: Callable[[DataFrame], DataFrame] | None = None,
+    configure: Callable[[DataFrameWriter], DataFrameWriter] | None = None,
+    append: bool = False,
+) -> list[str]:
+    """Write ``df`` as a segment, check the written rows, then publish a version.
+
+    With ``append`` the new version is the current segments plus the new
+    one, so an append writes only the new rows; otherwise the new segment
+    replaces the table. ``check`` gets the new version's rows and returns
+    violations; any violation raises before publishing, so readers keep the
+    previous version. Returns the new version's segment paths.
     """
     spark = df.sparkSession
-    if is_committed(spark, path):
-        return path
-    if exists(spark, path):
-        raise RuntimeError(f"{path} holds an uncommitted write; write under a new attempt folder")
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    segment = write_segment(df, root, configure)
+    segments = (current_segments(spark, root) if append else []) + [segment]
+    if check is not None:
+        bad = check(spark.read.parquet(*segments))
+        if not bad.isEmpty():
+            raise ConstraintViolation(f"{root} failed its check; first violations: {bad.limit(5).collect()}")
+    publish(spark, root, segments)
+    return segments
+
+
+class ConstraintViolation(RuntimeError):
+    """Raised when rows break a declared constraint; nothing was published."""
+
+
+# ------------------------------------------------------------------ load runs
+
+
+def inputs_fingerprint(*frames: DataFrame, params: object = None) -> str:
+    """A stable id for a run over these inputs and parameters.
+
+    It combines each input's analysed plan hash with the names, sizes and
+    modification times of the files it reads, so rerunning with unchanged
+    inputs finds the earlier run, and changed inputs start a new one.
+    """
+    h = hashlib.sha1(repr(params).encode())
+    for df in frames:
+        spark = df.sparkSession
+        h.update(str(df.semanticHash()).encode())
+        for f in sorted(df.inputFiles()):
+            fs, p = _fs(spark, f)
+            st = fs.getFileStatus(p)
+            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}".encode())
+    return h.hexdigest()[:16]
+
+
+def committed_attempt(spark: SparkSession, run_root: str) -> str | None:
+    """The attempt folder a finished run committed, if any."""
+    text = read_text(spark, f"{run_root}/{RUN_COMMITTED}")
+    return None if text is None else text.strip()
+
+
+def new_attempt(run_root: str) -> str:
+    """A fresh attempt folder; outputs of stopped attempts are never read."""
+    return f"{run_root}/attempt-{uuid.uuid4().hex[:12]}"
+
+
+def commit_attempt(spark: SparkSession, run_root: str, attempt: str, outputs: list[str]) -> str:
+    """Commit a run once every output of the attempt is committed by Spark.
+
+    The marker is published by rename, so exactly one attempt wins; a losing
+    concurrent attempt returns the winner.
+    """
+    for name in outputs:
+        if not is_committed(spark, f"{attempt}/{name}"):
+            raise RuntimeError(f"{attempt}/{name} is incomplete")
+    marker = f"{run_root}/{RUN_COMMITTED}"
+    try:
+        if not exists(spark, marker):
+            write_text(spark, marker, attempt)
+    except Exception:
+        if not exists(spark, marker):
+            raise
+    return committed_attempt(spark, run_root)
