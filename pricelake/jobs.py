@@ -10,11 +10,14 @@ defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.operators import approx, conform, outliers, quality, stats, symbols
+from pricelake.plans import daily as daily_plans
+from pricelake.plans import ingest as ingest_plans
 from pricelake.plans import prices as price_plans
 from pricelake.plans import securities as security_plans
-from pricelake.sources import store
+from pricelake.sources import feeds, store
 from pricelake.sources.tables import TABLE_NAMES, read_table
 from pricelake.specs import MASTER_SCHEMA
 
@@ -375,3 +378,59 @@ def approx_heavy_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_outlier_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored bar scored for the likelihood of a bad print."""
     return outliers.price_outlier_scores(_t(spark, tables_dir, "price_history"))
+
+
+# ------------------------------------------------------------------ feeds
+
+
+def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.decode_files(_t(spark, tables_dir, "feed_archives"))
+
+
+def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every good delivered price file, zipped or plain, as exact text."""
+    decoded = _decoded(spark, tables_dir)
+    return feeds.feed_records(decoded, feeds.file_verdicts(decoded), "PRICES")
+
+
+def ticker_archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every good delivered ticker file with the 28 master columns."""
+    decoded = _decoded(spark, tables_dir)
+    return feeds.feed_records(decoded, feeds.file_verdicts(decoded), "TICKERS")
+
+
+def csv_header_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivered file's text schema from its header."""
+    return feeds.header_schemas(_decoded(spark, tables_dir))
+
+
+def archive_member_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files that cannot be staged, with the first reason found."""
+    verdicts = feeds.file_verdicts(_decoded(spark, tables_dir))
+    return verdicts.where(F.col("reason").isNotNull()).select("path", "reason")
+
+
+def ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every delivered file as text by header name; one outcome row per file."""
+    result = ingest_plans.ingest_feeds(_t(spark, tables_dir, "feed_archives"), _root(spark, tables_dir, "ingest_feeds"))
+    return result.report.select("path", "target", "status", "records")
+
+
+def staging_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every acceptable delivered price file to one text staging table."""
+    return ingest_plans.staging_append(_t(spark, tables_dir, "feed_archives"), _root(spark, tables_dir, "staging_append"))
+
+
+def incremental_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage only files not staged before; return the durable file log."""
+    return ingest_plans.incremental_ingest(
+        _t(spark, tables_dir, "feed_archives"), _root(spark, tables_dir, "incremental_feed_ingest")
+    )
+
+
+def daily_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply ticker deliveries to the master, then merge delivered prices into the history."""
+    return daily_plans.daily_feed_load(
+        _t(spark, tables_dir, "feed_archives"), _t(spark, tables_dir, "security_master"),
+        _t(spark, tables_dir, "price_history"), _root(spark, tables_dir, "daily_feed_load"),
+    )

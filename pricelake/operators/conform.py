@@ -105,15 +105,16 @@ def type_securities(staged: DataFrame, blank: str = "null", keep: tuple[str, ...
     """Type all 28 staged master columns, keeping ``_failed_fields`` and, in a
     struct column ``_staged``, the staged text of the ``keep`` columns.
 
+    ``_missing_fields`` names the required columns typing leaves NULL.
     Blanks become NULL only in the 15 nullable columns; required text stays as
     delivered (cut to width), and a blank required id or date is NULL. The
     staged text travels as one struct rather than as column aliases, which
     keeps the optimizer's constraint inference linear in the column count.
     """
-    flagged = master_field_failures(staged)
+    flagged = master_field_failures(staged).withColumn("_missing_fields", missing_required_text())
     typed = [_master_field(c, blank).alias(c.name) for c in MASTER_COLUMNS]
     extra = [F.struct(*keep).alias("_staged")] if keep else []
-    return flagged.select(*typed, *extra, "_failed_fields")
+    return flagged.select(*typed, *extra, "_failed_fields", "_missing_fields")
 
 
 def conform_securities(staged: DataFrame) -> DataFrame:
@@ -130,6 +131,26 @@ def missing_required(typed: DataFrame) -> Column:
     )
 
 
+def missing_required_text() -> Column:
+    """The same array judged from staged text, for rows whose fields all type.
+
+    Typing leaves required text NULL only when it is NULL, and a required id
+    or date NULL when its text is NULL or blank. Judging the text lets
+    filters avoid referring to the typed expressions, which keeps the
+    optimizer's constraint inference cheap.
+    """
+    def gone(spec) -> Column:
+        c = F.col(spec.name)
+        if spec.kind in ("id", "date"):
+            return c.isNull() | is_blank(c)
+        return c.isNull()
+
+    return F.filter(
+        F.array(*(F.when(gone(c), F.lit(c.name)) for c in MASTER_COLUMNS if not c.nullable)),
+        lambda x: x.isNotNull(),
+    )
+
+
 # ----------------------------------------------------------------- price typing
 
 PRICE_TEXT_FIELDS = tuple(n for n in PRICE_STAGED_NAMES if n != "ticker")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricelake.operators.conform import missing_required, type_securities, union_all
+from pricelake.operators.conform import type_securities, union_all
 from pricelake.operators.quality import audit_staged_securities
 from pricelake.sources import store
 from pricelake.specs import MASTER_KEY, MASTER_NAMES, MASTER_SCHEMA, MASTER_VALUE_NAMES
@@ -23,7 +23,7 @@ def split_security_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     distinct = staged.select(*MASTER_NAMES).dropDuplicates()
     typed = type_securities(distinct, keep=MASTER_NAMES)
-    missing = missing_required(typed)
+    missing = F.col("_missing_fields")
     reason = (
         F.when(F.size("_failed_fields") > 0, F.concat(F.lit("unparseable: "), F.array_join("_failed_fields", ",")))
         .when(F.size(missing) > 0, F.concat(F.lit("missing required: "), F.array_join(missing, ",")))
