@@ -18,7 +18,9 @@ from pricelake.plans import ingest as ingest_plans
 from pricelake.plans import prices as price_plans
 from pricelake.plans import securities as security_plans
 from pricelake.sources import feeds, store
-from pricelake.sources.tables import TABLE_NAMES, read_table
+from pricelake.sources.tables import TABLE_NAMES, read_table, table_path
+from pricelake.streaming import prices as price_streams
+from pricelake.streaming import securities as security_streams
 from pricelake.specs import MASTER_SCHEMA
 
 # Default report date for the trailing-year report and its variants.
@@ -434,3 +436,47 @@ def daily_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "feed_archives"), _t(spark, tables_dir, "security_master"),
         _t(spark, tables_dir, "price_history"), _root(spark, tables_dir, "daily_feed_load"),
     )
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _price_ingest(spark: SparkSession, tables_dir: str, job: str, as_of: str | None = None) -> tuple:
+    root = _root(spark, tables_dir, job)
+    ingest = price_streams.PriceIngest(
+        master_paths=[table_path(tables_dir, "security_master")], root=root, report_as_of=as_of
+    )
+    stream = price_streams.staged_price_stream(spark, tables_dir, file_glob="stg_prices.parquet")
+    ingest.run(stream, f"{root}/checkpoint")
+    return ingest
+
+
+def stream_price_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream staged prices into a newest-wins history with side outputs."""
+    return _price_ingest(spark, tables_dir, "stream_price_ingest").history(spark)
+
+
+def stream_trailing_stats(spark: SparkSession, tables_dir: str, as_of: str = STAGED_REPORT_DATE) -> DataFrame:
+    """Keep the trailing-year report current while staged prices stream in."""
+    ingest = _price_ingest(spark, tables_dir, "stream_trailing_stats", as_of)
+    report = ingest.report(spark)
+    if report is None:
+        return stats.trailing_price_stats(ingest.history(spark), _t(spark, tables_dir, "security_master"), as_of)
+    return report
+
+
+def stream_unmatched_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts of streamed staged rows per unknown symbol."""
+    root = _root(spark, tables_dir, "stream_unmatched_symbols")
+    stream = price_streams.staged_price_stream(spark, tables_dir, file_glob="stg_prices.parquet")
+    return price_streams.run_unmatched_symbol_counts(
+        stream, _t(spark, tables_dir, "security_master"), f"{root}/counts", f"{root}/checkpoint"
+    )
+
+
+def stream_security_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply delivered ticker files to the master in delivery order, as a stream."""
+    root = _root(spark, tables_dir, "stream_security_upserts")
+    sink = security_streams.SecurityDeliveries([table_path(tables_dir, "security_master")], root)
+    stream = security_streams.delivered_file_stream(spark, tables_dir, file_glob="feed_archives.parquet")
+    return sink.run(stream, f"{root}/checkpoint")

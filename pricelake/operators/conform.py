@@ -32,6 +32,7 @@ from pricelake.functions import (
     to_char,
     to_varchar,
 )
+from pricelake.functions import sql as _sql
 from pricelake.specs import (
     MASTER_COLUMNS,
     MASTER_NAMES,
@@ -233,3 +234,86 @@ def latest_per_key(typed: DataFrame, keys=("permaticker", "date")) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+# ------------------------------------------------------------- reference SQL
+# Plain-SQL statements of what the typing jobs return, over tables registered
+# under their own names; tests compare the jobs with them.
+
+
+_STAGED = ", ".join(f"p.{n}" for n in PRICE_STAGED_NAMES)
+_MATCH = f"{_sql.symbol_key('p.ticker')} = {_sql.symbol_key('m.ticker')}"
+
+RESOLVE_PRICE_SYMBOLS_SQL = f"""
+SELECT m.permaticker, {_STAGED}
+FROM stg_prices p JOIN security_master m ON {_MATCH}
+"""
+
+UNMATCHED_PRICE_ROWS_SQL = f"""
+SELECT {_STAGED} FROM stg_prices p
+WHERE NOT EXISTS (SELECT 1 FROM security_master m WHERE {_MATCH})
+"""
+
+DISTINCT_UNMATCHED_SYMBOLS_SQL = f"""
+SELECT DISTINCT {_sql.symbol_key('ticker')} AS ticker FROM ({UNMATCHED_PRICE_ROWS_SQL}) u
+"""
+
+
+def _typed_prices_sql(blank: str) -> str:
+    def num(src: str) -> str:
+        parsed = _sql.parse_number(f"r.{src}")
+        return f"CASE WHEN {_sql.blank(f'r.{src}')} THEN 0.0 ELSE {parsed} END" if blank == "zero" else parsed
+
+    date = _sql.parse_date("r.date")
+    ts = _sql.parse_timestamp("r.lastupdated")
+    if blank == "zero":
+        date = f"CASE WHEN {_sql.blank('r.date')} THEN DATE '1900-01-01' ELSE {date} END"
+        ts = f"CASE WHEN {_sql.blank('r.lastupdated')} THEN TIMESTAMP '1900-01-01 00:00:00' ELSE {ts} END"
+    numbers = ", ".join(f"{num(c.source)} AS {c.name}" for c in PRICE_COLUMNS if c.kind == "number")
+    failed = " OR ".join(
+        [_sql.fails("r.date", _sql.parse_date("r.date")), _sql.fails("r.lastupdated", _sql.parse_timestamp("r.lastupdated"))]
+        + [_sql.fails(f"r.{c.source}", _sql.parse_number(f"r.{c.source}")) for c in PRICE_COLUMNS if c.kind == "number"]
+    )
+    return f"""
+SELECT CAST(r.permaticker AS BIGINT) AS permaticker, {date} AS date, {numbers}, {ts} AS lastupdated
+FROM ({RESOLVE_PRICE_SYMBOLS_SQL}) r
+WHERE NOT ({failed})
+"""
+
+
+CONFORM_PRICES_SQL = _typed_prices_sql("null")
+CONFORM_PRICES_LEGACY_BLANKS_SQL = _typed_prices_sql("zero")
+
+
+def _typed_master_column(name: str, src: str = "s") -> str:
+    c = next(spec for spec in MASTER_COLUMNS if spec.name == name)
+    x = f'{src}."{c.name}"'
+    if c.kind == "id":
+        return _sql.parse_id(x)
+    if c.kind == "date":
+        return _sql.parse_date(x)
+    v = f"CASE WHEN {_sql.blank(x)} THEN NULL ELSE {x} END" if c.nullable else x
+    if c.kind == "char":
+        return f"CASE WHEN {v} = '' THEN {v} ELSE rpad(left({v}, {c.width}), {c.width}, ' ') END"
+    return f"left({v}, {c.width})"
+
+
+def _typed_master_columns(src: str = "s") -> str:
+    return ", ".join(f'{_typed_master_column(c.name, src)} AS "{c.name}"' for c in MASTER_COLUMNS)
+
+
+def _master_failed(src: str = "s") -> str:
+    parts = [_sql.fails(f"{src}.permaticker", _sql.parse_id(f"{src}.permaticker"))]
+    parts += [_sql.fails(f'{src}."{c.name}"', _sql.parse_date(f'{src}."{c.name}"')) for c in MASTER_COLUMNS if c.kind == "date"]
+    return "(" + " OR ".join(parts) + ")"
+
+
+def _master_missing(t: str = "t") -> str:
+    return "(" + " OR ".join(f'{t}."{n}" IS NULL' for n in MASTER_REQUIRED) + ")"
+
+
+_MASTER_COLS = ", ".join(f'"{n}"' for n in MASTER_NAMES)
+
+CONFORM_SECURITIES_SQL = f"""
+SELECT {_typed_master_columns()} FROM stg_tickers s WHERE NOT {_master_failed()}
+"""

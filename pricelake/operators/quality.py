@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions import sql as _sql
 from pricelake.functions import (
     id_fails,
     is_blank,
@@ -20,6 +21,10 @@ from pricelake.functions import (
     symbol_key,
 )
 from pricelake.operators.conform import (
+    CONFORM_PRICES_SQL,
+    UNMATCHED_PRICE_ROWS_SQL,
+    _master_failed,
+    _typed_master_column,
     SYMBOL,
     master_symbols,
     missing_required,
@@ -31,6 +36,7 @@ from pricelake.specs import (
     MASTER_COLUMNS,
     MASTER_DATES,
     MASTER_NAMES,
+    MASTER_REQUIRED,
     PRICE_STAGED_NAMES,
 )
 
@@ -305,3 +311,127 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), "n")
         for name, df in tables.items()
     ])
+
+
+# ------------------------------------------------------------- reference SQL
+# Plain-SQL statements of what the checks return; tests compare them.
+
+_STAGED_PRICE_COLS = ", ".join(PRICE_STAGED_NAMES)
+
+NON_NUMERIC_IDS_SQL = f"""
+SELECT 0 AS flag, permaticker FROM stg_tickers WHERE NOT {_sql.loose_numeric('permaticker')}
+"""
+
+DUPLICATE_SYMBOLS_SQL = f"""
+SELECT {_sql.symbol_key('ticker')} AS ticker, count(*) AS n FROM stg_tickers GROUP BY 1 HAVING count(*) > 1
+"""
+
+DUPLICATE_IDS_SQL = """
+SELECT permaticker, count(*) AS n FROM stg_tickers GROUP BY 1 HAVING count(*) > 1
+"""
+
+AUDIT_STAGED_SECURITIES_SQL = f"""
+SELECT 'non_numeric_id' AS "check", permaticker AS value, 1 AS n FROM ({NON_NUMERIC_IDS_SQL}) a
+UNION ALL SELECT 'repeated_symbol', ticker, n FROM ({DUPLICATE_SYMBOLS_SQL}) b
+UNION ALL SELECT 'repeated_id', permaticker, n FROM ({DUPLICATE_IDS_SQL}) c
+"""
+
+MASTER_KEY_VIOLATIONS_SQL = f"""
+WITH keyed AS (SELECT {_sql.parse_id('permaticker')} AS id, * FROM stg_tickers)
+SELECT id AS permaticker, count(*) AS n, count(DISTINCT row({", ".join(f'"{n}"' for n in MASTER_NAMES)})) AS distinct_rows
+FROM keyed WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+TRUNCATED_MASTER_VALUES_SQL = " UNION ALL ".join(
+    f"""SELECT permaticker AS permaticker_text, '{c.name}' AS column_name, CAST(length("{c.name}") AS INTEGER) AS length, {c.width} AS width
+FROM stg_tickers WHERE NOT {_sql.blank(f'"{c.name}"')} AND length("{c.name}") > {c.width}"""
+    for c in MASTER_COLUMNS if c.kind in ("text", "char")
+)
+
+MASTER_PARSE_ERRORS_SQL = " UNION ALL ".join(
+    [f"""SELECT permaticker AS permaticker_text, 'permaticker' AS field, permaticker AS value FROM stg_tickers
+WHERE {_sql.fails('permaticker', _sql.parse_id('permaticker'))}"""]
+    + [f"""SELECT permaticker, '{d}', "{d}" FROM stg_tickers WHERE {_sql.fails(f'"{d}"', _sql.parse_date(f'"{d}"'))}"""
+       for d in MASTER_DATES]
+)
+
+PRICE_PARSE_ERRORS_SQL = " UNION ALL ".join(
+    [f"SELECT {_STAGED_PRICE_COLS}, 'date' AS field FROM stg_prices WHERE {_sql.parse_date('date')} IS NULL"]
+    + [f"SELECT {_STAGED_PRICE_COLS}, '{c}' FROM stg_prices WHERE {_sql.fails(c, _sql.parse_number(c))}"
+       for c in ("open", "high", "low", "close", "volume", "closeadj", "closeunadj")]
+    + [f"SELECT {_STAGED_PRICE_COLS}, 'lastupdated' FROM stg_prices WHERE {_sql.fails('lastupdated', _sql.parse_timestamp('lastupdated'))}"]
+)
+
+PRICE_NOT_NULL_VIOLATIONS_SQL = f"""
+SELECT {", ".join("p." + n for n in PRICE_STAGED_NAMES)} FROM stg_prices p
+WHERE (p.date IS NULL OR {_sql.blank('p.date')})
+AND EXISTS (SELECT 1 FROM security_master m WHERE {_sql.symbol_key('p.ticker')} = {_sql.symbol_key('m.ticker')})
+"""
+
+PRICE_KEY_VIOLATIONS_SQL = f"""
+SELECT permaticker, date, count(*) AS n,
+       count(DISTINCT lastupdated) + max(CASE WHEN lastupdated IS NULL THEN 1 ELSE 0 END) AS versions
+FROM ({CONFORM_PRICES_SQL}) c GROUP BY permaticker, date HAVING count(*) > 1
+"""
+
+EXACT_DUPLICATE_PRICE_ROWS_SQL = f"""
+SELECT {_STAGED_PRICE_COLS}, count(*) AS copies FROM stg_prices GROUP BY ALL HAVING count(*) > 1
+"""
+
+UNMATCHED_SYMBOL_SUMMARY_SQL = f"""
+SELECT {_sql.symbol_key('ticker')} AS ticker, count(*) AS staged_rows,
+       min({_sql.parse_date('date')}) AS first_date, max({_sql.parse_date('date')}) AS last_date
+FROM ({UNMATCHED_PRICE_ROWS_SQL}) u GROUP BY 1
+"""
+
+REUSED_SYMBOLS_SQL = f"""
+WITH k AS (SELECT {_sql.symbol_key('ticker')} AS ticker, permaticker, name, isdelisted, firstpricedate, lastpricedate
+           FROM security_master WHERE ticker IS NOT NULL)
+SELECT * FROM k WHERE ticker IN (SELECT ticker FROM k GROUP BY ticker HAVING count(DISTINCT permaticker) > 1)
+"""
+
+SHARED_SYMBOL_FANOUT_SQL = f"""
+WITH s AS (SELECT {_sql.symbol_key('ticker')} AS ticker, count(*) AS securities FROM security_master
+           WHERE ticker IS NOT NULL GROUP BY 1 HAVING count(*) > 1),
+     p AS (SELECT {_sql.symbol_key('ticker')} AS ticker, count(*) AS staged_rows FROM stg_prices GROUP BY 1)
+SELECT s.ticker, s.securities, COALESCE(p.staged_rows, 0) AS staged_rows,
+       COALESCE(p.staged_rows, 0) * s.securities AS joined_rows
+FROM s LEFT JOIN p ON s.ticker = p.ticker
+"""
+
+ORPHAN_PRICES_SQL = """
+SELECT permaticker, date FROM price_history h
+WHERE permaticker IS NOT NULL AND NOT EXISTS (SELECT 1 FROM security_master m WHERE m.permaticker = h.permaticker)
+"""
+
+VALIDATE_PRICE_HISTORY_SQL = f"""
+SELECT 'not_null' AS "constraint", permaticker, date, 1 AS n FROM price_history WHERE permaticker IS NULL OR date IS NULL
+UNION ALL
+SELECT 'primary_key', permaticker, date, count(*) FROM price_history GROUP BY permaticker, date HAVING count(*) > 1
+UNION ALL
+SELECT 'foreign_key', permaticker, date, 1 FROM ({ORPHAN_PRICES_SQL}) o
+"""
+
+PRICE_COVERAGE_CHECK_SQL = """
+SELECT m.permaticker, m.firstpricedate, m.lastpricedate, s.first_seen, s.last_seen,
+       COALESCE(s.price_rows, 0) AS price_rows,
+       COALESCE(s.first_seen = m.firstpricedate AND s.last_seen = m.lastpricedate, false) AS matches
+FROM security_master m
+LEFT JOIN (SELECT permaticker, min(date) AS first_seen, max(date) AS last_seen, count(*) AS price_rows
+           FROM price_history GROUP BY permaticker) s ON s.permaticker = m.permaticker
+"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n FROM {t}"
+    for t in ("stg_tickers", "stg_prices", "security_master", "price_history", "symbol_history", "feed_archives")
+)
+
+MASTER_NOT_NULL_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"""SELECT s.permaticker AS permaticker_text, '{n}' AS column_name
+FROM stg_tickers s WHERE NOT {_master_failed()} AND {_typed_master_column(n)} IS NULL"""
+    for n in MASTER_REQUIRED
+)
+
+UNMATCHED_SYMBOL_COUNTS_SQL = f"""
+SELECT {_sql.symbol_key('ticker')} AS ticker, count(*) AS rows FROM ({UNMATCHED_PRICE_ROWS_SQL}) u GROUP BY 1
+"""

@@ -228,3 +228,86 @@ def running_year_stats(history: DataFrame) -> DataFrame:
         f"min(close_price_adjusted) {frame} AS min_price",
         f"max(close_price_adjusted) {frame} AS max_price",
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# Plain-SQL statements of what the reports return for their default
+# parameters, over tables registered under their own names.
+
+_REPORT_SELECT = """
+SELECT s.permaticker, m.ticker, m.name, s.close_price_adjusted, s.avg_price, s.min_price, s.max_price,
+       s.price_count,
+       CASE WHEN s.price_count < 250 THEN 'WARNING: Less that a year of data is available' ELSE '' END AS "Comment"
+"""
+
+
+def trailing_price_stats_sql(as_of: str, history: str = "price_history", master: str = "security_master") -> str:
+    """The trailing-year report for ``as_of`` in SQL, over named relations."""
+    return f"""
+WITH s AS (
+  SELECT permaticker, arg_max_null(close_price_adjusted, date) AS close_price_adjusted,
+         avg(close_price_adjusted) AS avg_price, min(close_price_adjusted) AS min_price,
+         max(close_price_adjusted) AS max_price, CAST(count(*) AS INTEGER) AS price_count
+  FROM {history}
+  WHERE date BETWEEN CAST(DATE '{as_of}' - INTERVAL 1 YEAR AS DATE) AND DATE '{as_of}'
+  GROUP BY permaticker)
+{_REPORT_SELECT}
+FROM s JOIN {master} m ON m.permaticker = s.permaticker
+"""
+
+
+TRAILING_PRICE_STATS_SQL = trailing_price_stats_sql("2024-12-31")
+
+PERIOD_STATS_PER_ROW_SQL = """
+SELECT permaticker, date, close_price_adjusted,
+       CAST(row_number() OVER (PARTITION BY permaticker ORDER BY date DESC) AS INTEGER) AS rn,
+       CAST(count(*) OVER (PARTITION BY permaticker) AS INTEGER) AS price_count,
+       avg(close_price_adjusted) OVER (PARTITION BY permaticker) AS avg_price,
+       min(close_price_adjusted) OVER (PARTITION BY permaticker) AS min_price,
+       max(close_price_adjusted) OVER (PARTITION BY permaticker) AS max_price
+FROM price_history
+WHERE date BETWEEN CAST(DATE '2024-12-31' - INTERVAL 1 YEAR AS DATE) AND DATE '2024-12-31'
+"""
+
+LATEST_PRICE_PER_SECURITY_SQL = """
+SELECT permaticker, date, close_price, close_price_adjusted FROM (
+  SELECT *, row_number() OVER (PARTITION BY permaticker ORDER BY date DESC) AS rn
+  FROM price_history WHERE date <= DATE '2024-06-28') t
+WHERE rn = 1
+"""
+
+PRICES_IN_PERIOD_SQL = """
+SELECT * FROM price_history WHERE date BETWEEN DATE '2023-07-01' AND DATE '2024-06-30'
+"""
+
+HISTORY_WITH_SECURITY_SQL = """
+SELECT h.permaticker, h.date, h.close_price_adjusted, m.ticker, m.name
+FROM price_history h JOIN security_master m ON m.permaticker = h.permaticker
+"""
+
+TRAILING_STATS_MONTH_ENDS_SQL = """
+WITH ends AS (
+  SELECT CAST(last_day(m) AS DATE) AS as_of
+  FROM generate_series(DATE '2017-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(m)),
+s AS (
+  SELECT e.as_of, h.permaticker, arg_max_null(h.close_price_adjusted, h.date) AS close_price_adjusted,
+         avg(h.close_price_adjusted) AS avg_price, min(h.close_price_adjusted) AS min_price,
+         max(h.close_price_adjusted) AS max_price, CAST(count(*) AS INTEGER) AS price_count
+  FROM ends e JOIN price_history h
+    ON h.date BETWEEN CAST(e.as_of - INTERVAL 1 YEAR AS DATE) AND e.as_of
+  GROUP BY e.as_of, h.permaticker)
+SELECT s.as_of, s.permaticker, m.ticker, m.name, s.close_price_adjusted, s.avg_price, s.min_price, s.max_price,
+       s.price_count,
+       CASE WHEN s.price_count < 250 THEN 'WARNING: Less that a year of data is available' ELSE '' END AS "Comment"
+FROM s JOIN security_master m ON m.permaticker = s.permaticker
+"""
+
+RUNNING_YEAR_STATS_SQL = """
+SELECT permaticker, date,
+       CAST(count(*) OVER w AS INTEGER) AS price_count,
+       avg(close_price_adjusted) OVER w AS avg_price,
+       min(close_price_adjusted) OVER w AS min_price,
+       max(close_price_adjusted) OVER w AS max_price
+FROM price_history
+WINDOW w AS (PARTITION BY permaticker ORDER BY date RANGE BETWEEN INTERVAL 1 YEAR PRECEDING AND CURRENT ROW)
+"""

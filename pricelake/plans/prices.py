@@ -14,8 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions import sql as _sql
 from pricelake.functions.parsing import INT32_MAX, INT32_MIN
 from pricelake.operators.conform import (
+    RESOLVE_PRICE_SYMBOLS_SQL,
+    UNMATCHED_PRICE_ROWS_SQL,
     distinct_unmatched_symbols,
     latest_per_key,
     resolve_symbols,
@@ -23,7 +26,8 @@ from pricelake.operators.conform import (
     union_all,
     unmatched_prices,
 )
-from pricelake.plans.securities import repeated_keys, upsert
+from pricelake.operators.stats import trailing_price_stats_sql
+from pricelake.plans.securities import LOAD_SECURITIES_SQL, repeated_keys, upsert
 from pricelake.sources import store
 from pricelake.specs import PRICE_KEY, PRICE_NAMES, PRICE_SCHEMA, PRICE_STAGED_NAMES
 
@@ -206,3 +210,80 @@ def restate_permaticker_not_null(history: DataFrame, root: str) -> DataFrame:
     stored = history.sparkSession.read.schema(PRICE_SCHEMA).parquet(*paths)
     # The not-NULL filter lets the planner declare permaticker non-nullable.
     return stored.where(pk.isNotNull())
+
+
+# ------------------------------------------------------------- reference SQL
+
+
+def _load_ready_sql(master: str = "security_master") -> str:
+    """SQL for load_prices' history: resolve, type, drop bad rows, newest per key."""
+    resolved = RESOLVE_PRICE_SYMBOLS_SQL.replace("security_master m", f"{master} m")
+    numbers = [c for c in ("open", "high", "low", "close", "volume", "closeadj", "closeunadj")]
+    names = ("open_price", "high_price", "low_price", "close_price", "volume", "close_price_adjusted", "close_price_unadjusted")
+    typed_numbers = ", ".join(f"{_sql.parse_number('r.' + s)} AS {n}" for s, n in zip(numbers, names))
+    bad = " OR ".join(
+        [f"{_sql.parse_date('r.date')} IS NULL", _sql.fails("r.lastupdated", _sql.parse_timestamp("r.lastupdated"))]
+        + [_sql.fails("r." + s, _sql.parse_number("r." + s)) for s in numbers]
+    )
+    order = ", ".join(f"{n} DESC NULLS LAST" for n in ("lastupdated",) + names)
+    return f"""
+SELECT permaticker, date, {", ".join(names)}, lastupdated FROM (
+  SELECT *, row_number() OVER (PARTITION BY permaticker, date ORDER BY {order}) AS _rn FROM (
+    SELECT CAST(r.permaticker AS BIGINT) AS permaticker, {_sql.parse_date('r.date')} AS date, {typed_numbers},
+           {_sql.parse_timestamp('r.lastupdated')} AS lastupdated
+    FROM ({resolved}) r WHERE NOT ({bad})) t) ranked
+WHERE _rn = 1
+"""
+
+
+LOAD_PRICES_SQL = _load_ready_sql()
+
+MERGE_PRICE_DELTA_SQL = f"""
+WITH src AS ({LOAD_PRICES_SQL})
+SELECT * FROM src
+UNION ALL
+SELECT h.* FROM price_history h WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.permaticker = h.permaticker AND src.date = h.date)
+"""
+
+APPEND_PRICES_CHECKED_SQL = f"""
+SELECT b.permaticker, b.date FROM ({LOAD_PRICES_SQL}) b
+WHERE EXISTS (SELECT 1 FROM price_history h WHERE h.permaticker = b.permaticker AND h.date = b.date)
+"""
+
+PRICE_RESTATEMENTS_SQL = f"""
+SELECT h.permaticker, h.date, h.close_price AS old_close, n.close_price AS new_close,
+       h.close_price_adjusted AS old_adjusted, n.close_price_adjusted AS new_adjusted
+FROM price_history h JOIN ({LOAD_PRICES_SQL}) n ON n.permaticker = h.permaticker AND n.date = h.date
+WHERE h.close_price IS DISTINCT FROM n.close_price OR h.close_price_adjusted IS DISTINCT FROM n.close_price_adjusted
+"""
+
+PRICE_LOAD_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM stg_prices) AS staged,
+       (SELECT count(*) FROM ({RESOLVE_PRICE_SYMBOLS_SQL}) r) AS matched,
+       (SELECT count(*) FROM ({UNMATCHED_PRICE_ROWS_SQL}) u) AS unmatched,
+       (SELECT count(DISTINCT {_sql.symbol_key('ticker')}) + max(CASE WHEN ticker IS NULL THEN 1 ELSE 0 END)
+          FROM ({UNMATCHED_PRICE_ROWS_SQL}) u) AS unmatched_symbols,
+       (SELECT count(*) FROM ({RESOLVE_PRICE_SYMBOLS_SQL}) r WHERE
+          {_sql.parse_date('r.date')} IS NULL
+          OR {_sql.fails('r.lastupdated', _sql.parse_timestamp('r.lastupdated'))}
+          OR {" OR ".join(_sql.fails('r.' + s, _sql.parse_number('r.' + s)) for s in ("open", "high", "low", "close", "volume", "closeadj", "closeunadj"))}
+       ) AS quarantined,
+       (SELECT count(*) FROM ({LOAD_PRICES_SQL}) w) AS written
+"""
+
+CLUSTER_PRICE_HISTORY_SQL = "SELECT *, CAST(year(date) AS INTEGER) AS year FROM price_history"
+
+RESTATE_PERMATICKER_NOT_NULL_SQL = "SELECT * FROM price_history"
+
+# The report from staged feeds: load the master, load prices against it, report.
+TRAILING_STATS_FROM_STAGING_SQL = f"""
+WITH loaded_master AS ({LOAD_SECURITIES_SQL}),
+loaded_history AS ({_load_ready_sql("loaded_master")})
+SELECT * FROM ({trailing_price_stats_sql("2025-06-30", "loaded_history", "loaded_master")}) report
+"""
+
+# The streamed report ends equal to the report over the loaded prices.
+STREAM_TRAILING_STATS_SQL = f"""
+WITH loaded_history AS ({LOAD_PRICES_SQL})
+SELECT * FROM ({trailing_price_stats_sql("2025-06-30", "loaded_history", "security_master")}) report
+"""

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricelake.operators.conform import type_securities, union_all
+from pricelake.operators.conform import (
+    CONFORM_SECURITIES_SQL,
+    _MASTER_COLS,
+    _master_failed,
+    _typed_master_columns,
+    type_securities,
+    union_all,
+)
 from pricelake.operators.quality import audit_staged_securities
 from pricelake.sources import store
-from pricelake.specs import MASTER_KEY, MASTER_NAMES, MASTER_SCHEMA, MASTER_VALUE_NAMES
+from pricelake.specs import MASTER_KEY, MASTER_NAMES, MASTER_REQUIRED, MASTER_SCHEMA, MASTER_VALUE_NAMES
 
 
 def split_security_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,3 +123,41 @@ def load_securities(staged: DataFrame, target: DataFrame, root: str) -> Security
         row_count=master.count(),
         paths=master_paths,
     )
+
+
+# ------------------------------------------------------------- reference SQL
+
+_KEPT_CTE = f"""
+d AS (SELECT DISTINCT * FROM stg_tickers),
+t AS (SELECT {_typed_master_columns('d')}, {_master_failed('d')} AS _failed FROM d),
+v AS (SELECT * FROM t WHERE NOT _failed AND NOT ({" OR ".join(f'"{n}" IS NULL' for n in MASTER_REQUIRED)})),
+kept AS (SELECT {_MASTER_COLS} FROM v WHERE permaticker IN (SELECT permaticker FROM v GROUP BY permaticker HAVING count(*) = 1))
+"""
+
+LOAD_SECURITIES_SQL = f"""
+WITH {_KEPT_CTE}
+SELECT * FROM kept
+UNION ALL
+SELECT {_MASTER_COLS} FROM security_master WHERE permaticker NOT IN (SELECT permaticker FROM kept)
+"""
+
+UPSERT_SECURITY_MASTER_SQL = f"""
+WITH src AS ({CONFORM_SECURITIES_SQL}),
+bad AS (SELECT 1 FROM src GROUP BY permaticker HAVING count(*) > 1 OR permaticker IS NULL)
+SELECT * FROM (
+  SELECT * FROM src
+  UNION ALL
+  SELECT {_MASTER_COLS} FROM security_master WHERE permaticker NOT IN (SELECT permaticker FROM src WHERE permaticker IS NOT NULL)
+) u WHERE NOT EXISTS (SELECT 1 FROM bad)
+"""
+
+MASTER_UPSERT_CHANGES_SQL = f"""
+WITH {_KEPT_CTE}
+SELECT COALESCE(k.permaticker, m.permaticker) AS permaticker,
+       CASE WHEN k.permaticker IS NOT NULL AND m.permaticker IS NOT NULL THEN 'update'
+            WHEN k.permaticker IS NOT NULL THEN 'insert' ELSE 'unchanged' END AS action,
+       CAST(CASE WHEN k.permaticker IS NOT NULL AND m.permaticker IS NOT NULL THEN
+         {" + ".join(f'CAST(k."{n}" IS DISTINCT FROM m."{n}" AS INTEGER)' for n in MASTER_VALUE_NAMES)}
+       ELSE 0 END AS INTEGER) AS changed_columns
+FROM security_master m FULL OUTER JOIN kept k ON k.permaticker = m.permaticker
+"""

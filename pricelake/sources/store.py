@@ -190,6 +190,24 @@ def write_checked_version(
     return segments
 
 
+def append_once(df: DataFrame, root: str, tag: str) -> list[str]:
+    """Append ``df`` as a segment tagged ``tag`` unless the current version
+    already holds a segment with that tag.
+
+    Streaming sinks tag segments with the micro-batch id, so a batch that is
+    replayed after a restart adds its rows once.
+    """
+    spark = df.sparkSession
+    prefix = f"seg-{tag}-"
+    current = current_segments(spark, root)
+    if any(seg.rsplit("/", 1)[-1].startswith(prefix) for seg in current):
+        return current
+    path = f"{root}/{prefix}{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    publish(spark, root, current + [path])
+    return current + [path]
+
+
 class ConstraintViolation(RuntimeError):
     """Raised when rows break a declared constraint; nothing was published."""
 
