@@ -208,8 +208,11 @@ def restate_permaticker_not_null(history: DataFrame, root: str) -> DataFrame:
         check=lambda df: df.where(F.col("permaticker").isNull()),
     )
     stored = history.sparkSession.read.schema(PRICE_SCHEMA).parquet(*paths)
-    # The not-NULL filter lets the planner declare permaticker non-nullable.
-    return stored.where(pk.isNotNull())
+    # The written version was checked to hold no NULL permaticker, so the
+    # coalesce never fires; it declares the column non-nullable to readers.
+    return stored.select(
+        F.coalesce(pk, F.lit(0).cast("bigint")).alias("permaticker"), *PRICE_NAMES[1:]
+    )
 
 
 # ------------------------------------------------------------- reference SQL
