@@ -33,6 +33,7 @@ from pricelake.functions import (
     to_varchar,
 )
 from pricelake.functions import sql as _sql
+from pricelake.sources.tables import spread_small_input
 from pricelake.specs import (
     MASTER_COLUMNS,
     MASTER_NAMES,
@@ -59,7 +60,7 @@ def resolve_symbols(staged_prices: DataFrame, master: DataFrame) -> DataFrame:
     Unknown and NULL symbols give no row; a symbol held by two securities gives
     two rows. Output: permaticker, then the ten staged columns unchanged.
     """
-    prices = staged_prices.select(*PRICE_STAGED_NAMES, symbol_key("ticker").alias(SYMBOL))
+    prices = spread_small_input(staged_prices).select(*PRICE_STAGED_NAMES, symbol_key("ticker").alias(SYMBOL))
     return prices.join(master_symbols(master), SYMBOL, "inner").select(
         "permaticker", *PRICE_STAGED_NAMES
     )
@@ -196,9 +197,17 @@ def conform_prices(resolved: DataFrame, blank: str = "null") -> DataFrame:
 
     Rows with a field that holds unreadable text are left out; blank fields
     give NULL, or zero and 1900-01-01 with ``blank="zero"``.
+
+    Each row is typed once into a struct together with its failed fields,
+    and ``inline`` over a one-element array emits the struct only when
+    nothing failed. Unlike a filter, this is not pushed below the input's
+    repartitioning, so typing runs on every core, and no field is parsed
+    twice (once to test, once to keep).
     """
-    failed = price_field_failures(resolved, require_date=False)
-    return resolved.where(F.size(failed) == 0).select(*typed_price_columns(blank))
+    failed = price_field_failures(resolved, require_date=False).alias("_failed")
+    row = F.struct(*typed_price_columns(blank), failed)
+    kept = F.filter(F.array(row), lambda r: F.size(r["_failed"]) == 0)
+    return resolved.select(F.inline(kept)).select(*PRICE_NAMES)
 
 
 def split_typed_prices(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:

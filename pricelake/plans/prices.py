@@ -11,40 +11,51 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions import sql as _sql
 from pricelake.functions.parsing import INT32_MAX, INT32_MIN
+from pricelake.functions import symbol_key
 from pricelake.operators.conform import (
     RESOLVE_PRICE_SYMBOLS_SQL,
+    SYMBOL,
     UNMATCHED_PRICE_ROWS_SQL,
     distinct_unmatched_symbols,
     latest_per_key,
-    resolve_symbols,
-    split_typed_prices,
+    master_symbols,
+    price_field_failures,
+    typed_price_columns,
     union_all,
-    unmatched_prices,
 )
 from pricelake.operators.stats import trailing_price_stats_sql
 from pricelake.plans.securities import LOAD_SECURITIES_SQL, repeated_keys, upsert
 from pricelake.sources import store
+from pricelake.sources.tables import spread_small_input
 from pricelake.specs import PRICE_KEY, PRICE_NAMES, PRICE_SCHEMA, PRICE_STAGED_NAMES
 
 LOAD_OUTPUTS = ("history", "quarantine", "unmatched", "unmatched_symbols")
 
 
-def price_load_frames(staged: DataFrame, master: DataFrame) -> dict[str, DataFrame]:
-    """The four outputs of a price load, as lazy plans.
+def classify_staged_prices(staged: DataFrame, master: DataFrame) -> DataFrame:
+    """Every staged row once per matching master security, or once with a NULL
+    permaticker when no security holds its symbol, with ``failed_fields``.
 
-    history: one typed row per (permaticker, date), the latest delivery.
-    quarantine: resolved rows with unreadable fields or no date, naming them.
-    unmatched: staged rows whose symbol no master security holds.
-    unmatched_symbols: those symbols, once each.
+    One left join to the master's symbols classifies all rows in a single
+    pass: unmatched (NULL permaticker), quarantined (matched, some field
+    unreadable or no date) and load-ready (matched, all fields readable).
     """
-    resolved = resolve_symbols(staged, master)
-    typed, bad = split_typed_prices(resolved)
-    unmatched = unmatched_prices(staged, master)
+    prices = spread_small_input(staged).select(*PRICE_STAGED_NAMES, symbol_key("ticker").alias(SYMBOL))
+    joined = prices.join(master_symbols(master), SYMBOL, "left").select("permaticker", *PRICE_STAGED_NAMES)
+    return joined.withColumn("failed_fields", price_field_failures(joined, require_date=True))
+
+
+def frames_from_classified(classified: DataFrame) -> dict[str, DataFrame]:
+    matched = F.col("permaticker").isNotNull()
+    unmatched = classified.where(~matched).select(*PRICE_STAGED_NAMES)
+    typed = classified.where(matched & (F.size("failed_fields") == 0)).select(*typed_price_columns())
+    bad = classified.where(matched & (F.size("failed_fields") > 0))
     return {
         "history": latest_per_key(typed),
         "quarantine": bad.select("permaticker", *PRICE_STAGED_NAMES, F.array_join("failed_fields", ",").alias("failed_fields")),
@@ -53,6 +64,17 @@ def price_load_frames(staged: DataFrame, master: DataFrame) -> dict[str, DataFra
     }
 
 
+def price_load_frames(staged: DataFrame, master: DataFrame) -> dict[str, DataFrame]:
+    """The four outputs of a price load, as lazy plans.
+
+    history: one typed row per (permaticker, date), the latest delivery.
+    quarantine: resolved rows with unreadable fields or no date, naming them.
+    unmatched: staged rows whose symbol no master security holds.
+    unmatched_symbols: those symbols, once each.
+    """
+    return frames_from_classified(classify_staged_prices(staged, master))
+
+
 def load_ready_prices(staged: DataFrame, master: DataFrame) -> DataFrame:
     """The history rows a price load would write, without writing them."""
     return price_load_frames(staged, master)["history"]
@@ -77,8 +99,14 @@ def load_prices(staged: DataFrame, master: DataFrame, root: str) -> PriceLoad:
     attempt = store.committed_attempt(spark, run_root)
     if attempt is None:
         attempt = store.new_attempt(run_root)
-        for name, df in price_load_frames(staged, master).items():
-            df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
+        # Classify once and keep the result on the executors (spilling to
+        # disk) for the four writes; lost blocks are recomputed from lineage.
+        classified = classify_staged_prices(staged, master).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, df in frames_from_classified(classified).items():
+                df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
+        finally:
+            classified.unpersist()
         bad = repeated_keys(spark.read.parquet(f"{attempt}/history"), list(PRICE_KEY))
         if not bad.isEmpty():
             raise store.ConstraintViolation(f"history keys repeat: {bad.limit(5).collect()}")

@@ -17,3 +17,19 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input over all cores when it arrives in fewer partitions.
+
+    A small file with a single row group is read by one task; row-by-row
+    typing then runs on one core. When the input already has at least as
+    many partitions as the cluster has cores, as any large input does, it
+    is returned unchanged and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hash all columns: no pre-sort as with round-robin, and one hot symbol
+    # still spreads over its many dates.
+    return df.repartition(cores, *df.columns)
