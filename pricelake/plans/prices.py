@@ -121,15 +121,38 @@ def load_prices(staged: DataFrame, master: DataFrame, root: str) -> PriceLoad:
     )
 
 
+def merge_into_history(
+    rows: DataFrame,
+    root: str,
+    combine,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """Merge typed rows into the year-partitioned history at ``root``.
+
+    Only the calendar years the rows touch are rewritten; the keys of the
+    rewritten years are checked before the new version is published. A
+    daily delta, which touches the current year and a few late corrections,
+    therefore rewrites a few years instead of the whole history.
+    """
+    spark = rows.sparkSession
+    paths = store.merge_partitions(
+        rows.select(*PRICE_NAMES), root, "year", F.year("date"), combine,
+        check=lambda df: repeated_keys(df, list(PRICE_KEY)),
+        initial=None if initial is None else initial.select(*PRICE_NAMES),
+    )
+    return spark.read.schema(PRICE_SCHEMA).parquet(*paths)
+
+
 def merge_price_delta(source: DataFrame, target: DataFrame, root: str) -> DataFrame:
     """Upsert load-ready rows into the history on (permaticker, date) and publish it.
 
     Source rows replace stored rows with their key, new keys are inserted and
-    nothing is deleted. The merged table's keys are checked before the switch.
+    nothing is deleted. The stored history at ``root`` is the target; when it
+    has no version yet, ``target`` seeds it.
     """
-    merged = upsert(target.select(*PRICE_NAMES), source.select(*PRICE_NAMES), list(PRICE_KEY))
-    paths = store.write_checked_version(merged, root, check=lambda df: repeated_keys(df, list(PRICE_KEY)))
-    return source.sparkSession.read.schema(PRICE_SCHEMA).parquet(*paths)
+    return merge_into_history(
+        source, root, lambda stored, rows: upsert(stored, rows, list(PRICE_KEY)), initial=target
+    )
 
 
 def colliding_keys(batch: DataFrame, target: DataFrame) -> DataFrame:

@@ -151,15 +151,19 @@ def write_segment(
 def publish(spark: SparkSession, root: str, segments: list[str]) -> int:
     """Publish a new version made of ``segments``; return its number.
 
+    A segment is a folder Spark wrote under ``root`` or a partition folder
+    inside one (``seg-<id>/year=2024``).
+
     The manifest is renamed into place under a name no earlier version used,
     so it appears whole and a concurrent publisher of the same number fails.
     """
-    for seg in segments:
-        if not is_committed(spark, seg):
-            raise RuntimeError(f"{seg} was not committed by Spark; refusing to publish it")
+    names = [seg[len(root) + 1:] if seg.startswith(root + "/") else seg.rsplit("/", 1)[-1] for seg in segments]
+    for name in names:
+        folder = f"{root}/{name.split('/', 1)[0]}"
+        if not is_committed(spark, folder):
+            raise RuntimeError(f"{folder} was not committed by Spark; refusing to publish it")
     taken = versions(spark, root)
     version = (taken[-1] + 1) if taken else 1
-    names = [seg.rsplit("/", 1)[-1] for seg in segments]
     write_text(spark, _manifest(root, version), "\n".join(names) + "\n", overwrite=False)
     return version
 
@@ -208,6 +212,69 @@ def append_once(df: DataFrame, root: str, tag: str) -> list[str]:
     return current + [path]
 
 
+def merge_partitions(
+    rows: DataFrame,
+    root: str,
+    partition: str,
+    partition_of,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    check: Callable[[DataFrame], DataFrame] | None = None,
+    initial: DataFrame | None = None,
+) -> list[str]:
+    """Merge ``rows`` into a table stored as one segment folder per partition
+    value, rewriting only the partitions the rows touch.
+
+    ``partition_of`` is the column expression giving a row's partition value
+    and ``partition`` its name; ``combine(stored, rows)`` returns the merged
+    rows of the touched partitions. When the table has no version yet, the
+    stored rows come from ``initial``. The new version lists the untouched
+    partition folders unchanged plus freshly written ones for the touched
+    values, after ``check`` found no violations in the rewritten partitions.
+    """
+    spark = rows.sparkSession
+    current = current_segments(spark, root)
+    touched = sorted(r[0] for r in rows.select(partition_of.alias("_p")).distinct().collect())
+    marker = [f"/{partition}={v}" for v in touched]
+    unsplit = [s for s in current if f"/{partition}=" not in s]
+    if unsplit:
+        # Segments written without the partition layout are folded in as the
+        # stored rows and rewritten once into partition folders.
+        initial = spark.read.schema((initial if initial is not None else rows).schema).parquet(*unsplit)
+        current = [s for s in current if s not in unsplit]
+        if current:
+            initial = initial.unionByName(spark.read.schema(initial.schema).parquet(*current))
+            current = []
+    if current:
+        stored_paths = [s for s in current if any(s.endswith(m) for m in marker)]
+        reader = spark.read.schema(rows.schema) if initial is None else spark.read.schema(initial.schema)
+        stored = reader.parquet(*stored_paths) if stored_paths else None
+        kept = [s for s in current if s not in stored_paths]
+    else:
+        stored = None if initial is None else initial.where(partition_of.isin(touched))
+        kept_source = None if initial is None else initial.where(~partition_of.isin(touched))
+        kept = []
+        if kept_source is not None and not kept_source.isEmpty():
+            kept = _write_partitions(kept_source, root, partition, partition_of)
+    if stored is None:
+        stored = spark.createDataFrame([], rows.schema)
+    merged = combine(stored, rows)
+    fresh = _write_partitions(merged, root, partition, partition_of)
+    if check is not None and fresh:
+        bad = check(spark.read.schema(merged.schema).parquet(*fresh))
+        if not bad.isEmpty():
+            raise ConstraintViolation(f"{root} failed its check; first violations: {bad.limit(5).collect()}")
+    publish(spark, root, kept + fresh)
+    return kept + fresh
+
+
+def _write_partitions(df: DataFrame, root: str, partition: str, partition_of) -> list[str]:
+    spark = df.sparkSession
+    segment = write_segment(
+        df.withColumn(partition, partition_of), root, lambda w: w.partitionBy(partition)
+    )
+    return [f"{segment}/{name}" for name in list_names(spark, segment) if name.startswith(f"{partition}=")]
+
+
 class ConstraintViolation(RuntimeError):
     """Raised when rows break a declared constraint; nothing was published."""
 

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pricelake.functions import symbol_key
 from pricelake.operators.conform import SYMBOL, latest_per_key, master_symbols
 from pricelake.operators.stats import trailing_price_stats
-from pricelake.plans.prices import price_load_frames
-from pricelake.plans.securities import repeated_keys
+from pricelake.plans.prices import merge_into_history, price_load_frames
 from pricelake.sources import store
-from pricelake.specs import PRICE_KEY, PRICE_SCHEMA, PRICE_STAGED_SCHEMA
+from pricelake.specs import PRICE_SCHEMA, PRICE_STAGED_SCHEMA
 
 
 def staged_price_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -34,13 +33,13 @@ def staged_price_stream(spark: SparkSession, folder: str, file_glob: str | None
     return reader.parquet(folder)
 
 
-def merge_newest(rows: DataFrame, root: str) -> list[str]:
-    """Merge typed rows into the history at ``root``, newest lastupdated winning."""
-    spark = rows.sparkSession
-    current = store.read_current(spark, root, PRICE_SCHEMA)
-    combined = rows if current is None else current.unionByName(rows.select(*current.columns))
-    return store.write_checked_version(
-        latest_per_key(combined), root, check=lambda df: repeated_keys(df, list(PRICE_KEY))
+def merge_newest(rows: DataFrame, root: str) -> DataFrame:
+    """Merge typed rows into the history at ``root``, newest lastupdated winning.
+
+    Only the calendar years the rows touch are rewritten.
+    """
+    return merge_into_history(
+        rows, root, lambda stored, new: latest_per_key(stored.unionByName(new.select(*stored.columns)))
     )
 
 
