@@ -54,8 +54,13 @@ def decode_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
     cloudpickle.register_pickle_by_value(csvzip)
     cols = ["path", "content"] if "content" in files.columns else ["path"]
     spread = files.select(*cols)
+    cores = files.sparkSession.sparkContext.defaultParallelism
     if partitions:
         spread = spread.repartition(partitions, "path")
+    elif spread.rdd.getNumPartitions() < cores:
+        # A listing small enough to arrive in few partitions may still name
+        # many large files: give each core its share of files, by path.
+        spread = spread.repartition(cores, "path")
     return spread.mapInArrow(decode_batches, DECODED_DDL)
 
 

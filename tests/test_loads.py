@@ -161,3 +161,23 @@ def test_restate_refuses_out_of_range_ids(spark, scratch):
     assert store.read_current(spark, f"{scratch}/h") is None
     ok = price_plans.restate_permaticker_not_null(rows.withColumn("permaticker", F.lit(5).cast("bigint")), f"{scratch}/h")
     assert not ok.schema["permaticker"].nullable
+
+
+def test_merge_rewrites_only_touched_years(spark, scratch):
+    d = dt.date
+    rows = [(1, d(y, 6, 3), None, None, None, 10.0, None, 10.0, None, None) for y in (2021, 2022, 2023)]
+    history = spark.createDataFrame(rows, price_plans.PRICE_SCHEMA)
+    root = f"{scratch}/history"
+    price_plans.merge_price_delta(history.limit(0), history, root)
+    before = store.current_segments(spark, root)
+    delta = spark.createDataFrame(
+        [(1, d(2023, 6, 3), None, None, None, 11.0, None, 11.0, None, None),
+         (1, d(2023, 6, 4), None, None, None, 12.0, None, 12.0, None, None)],
+        price_plans.PRICE_SCHEMA,
+    )
+    merged = price_plans.merge_price_delta(delta, history, root)
+    after = store.current_segments(spark, root)
+    untouched = [s for s in before if not s.endswith("year=2023")]
+    assert untouched and all(s in after for s in untouched)
+    assert not any(s in after for s in before if s.endswith("year=2023"))
+    assert sorted((r.date.year, r.close_price) for r in merged.collect()) == [(2021, 10.0), (2022, 10.0), (2023, 11.0), (2023, 12.0)]
