@@ -119,12 +119,16 @@ def period_stats_per_row(history: DataFrame, as_of) -> DataFrame:
 
 def latest_price_per_security(history: DataFrame, as_of) -> DataFrame:
     """Each security's newest row dated on or before ``as_of``."""
-    best = F.max_by(F.struct("date", "close_price", "close_price_adjusted"), "date").alias("_row")
+    # Dates are unique per security, so each max_by reads the same newest row;
+    # plain columns keep the aggregate hash-based with map-side partials.
     return (
         history.where(F.col("date") <= F.lit(as_date(as_of)))
         .groupBy("permaticker")
-        .agg(best)
-        .select("permaticker", "_row.date", "_row.close_price", "_row.close_price_adjusted")
+        .agg(
+            F.max("date").alias("date"),
+            F.max_by("close_price", "date").alias("close_price"),
+            F.max_by("close_price_adjusted", "date").alias("close_price_adjusted"),
+        )
     )
 
 
@@ -181,7 +185,8 @@ def trailing_stats_month_ends(
     partial = rows.groupBy(
         "permaticker", month.alias("month"), reaches_thirteenth.alias("reach13")
     ).agg(
-        F.max_by(F.struct("date", "close_price_adjusted"), "date").alias("latest"),
+        F.max("date").alias("latest_date"),
+        F.max_by("close_price_adjusted", "date").alias("latest_close"),
         F.sum("close_price_adjusted").alias("sum_price"),
         F.count("close_price_adjusted").alias("n_price"),
         F.min("close_price_adjusted").alias("min_price"),
@@ -195,7 +200,7 @@ def trailing_stats_month_ends(
         "*", F.last_day(F.add_months("month", F.col("_k"))).alias("as_of")
     ).where((F.col("as_of") >= F.lit(lo)) & (F.col("as_of") <= F.lit(hi)))
     stats = fanned.groupBy("as_of", "permaticker").agg(
-        F.max_by("latest.close_price_adjusted", "latest.date").alias("close_price_adjusted"),
+        F.max_by("latest_close", "latest_date").alias("close_price_adjusted"),
         F.try_divide(F.sum("sum_price"), F.sum("n_price")).alias("avg_price"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
