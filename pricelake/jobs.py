@@ -156,6 +156,11 @@ def price_coverage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.price_coverage_check(_t(spark, tables_dir, "security_master"), _t(spark, tables_dir, "price_history"))
 
 
+def price_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market dates inside each security's stored range with no stored bar."""
+    return quality.price_history_gaps(_t(spark, tables_dir, "price_history"))
+
+
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact row count of each input table."""
     return quality.row_counts({name: _t(spark, tables_dir, name) for name in TABLE_NAMES})

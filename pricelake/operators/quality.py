@@ -305,6 +305,24 @@ def price_coverage_check(master: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def price_history_gaps(history: DataFrame) -> DataFrame:
+    """Market dates inside each security's stored date range with no stored bar.
+
+    The market calendar is every date on which some security has a stored
+    bar, so exchange holidays are not reported. Each security's range is
+    expanded to its calendar days (one row per day, about 1.4 times its
+    trading days), kept where the market traded (an equi-join with the
+    calendar, which has one row per date) and compared with the stored rows
+    by an anti-join; no non-equi or cross join is needed.
+    """
+    rows = history.select("permaticker", "date").where(F.col("permaticker").isNotNull() & F.col("date").isNotNull())
+    calendar = rows.select("date").distinct()
+    spans = rows.groupBy("permaticker").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    days = spans.select("permaticker", F.explode(F.sequence("_first", "_last")).alias("date"))
+    traded = days.join(calendar, "date", "left_semi")
+    return traded.join(rows, ["permaticker", "date"], "left_anti").select("permaticker", "date")
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Exact row count of each named table, as (table_name, n)."""
     return union_all([
@@ -435,3 +453,11 @@ FROM stg_tickers s WHERE NOT {_master_failed()} AND {_typed_master_column(n)} IS
 UNMATCHED_SYMBOL_COUNTS_SQL = f"""
 SELECT {_sql.symbol_key('ticker')} AS ticker, count(*) AS rows FROM ({UNMATCHED_PRICE_ROWS_SQL}) u GROUP BY 1
 """
+
+PRICE_HISTORY_GAPS_SQL = """
+WITH cal AS (SELECT DISTINCT date FROM price_history WHERE permaticker IS NOT NULL AND date IS NOT NULL),
+spans AS (SELECT permaticker, min(date) AS f, max(date) AS l FROM price_history
+          WHERE permaticker IS NOT NULL AND date IS NOT NULL GROUP BY permaticker)
+SELECT s.permaticker, c.date FROM spans s JOIN cal c ON c.date BETWEEN s.f AND s.l
+WHERE NOT EXISTS (SELECT 1 FROM price_history h WHERE h.permaticker = s.permaticker AND h.date = c.date)
+"""

@@ -128,3 +128,18 @@ def test_latest_price_keeps_null(spark):
     history = price_rows(spark, [(1, d(2024, 1, 2), 5.0), (1, d(2024, 1, 3), None), (1, d(2024, 1, 4), 7.0)])
     row = stats.latest_price_per_security(history, "2024-01-03").collect()[0]
     assert (row.permaticker, row.date, row.close_price_adjusted) == (1, d(2024, 1, 3), None)
+
+
+def test_price_history_gaps_brute_force(spark):
+    from pricelake.operators.quality import price_history_gaps
+
+    d = dt.date
+    points = [(1, d(2024, 1, 2), 1.0), (1, d(2024, 1, 5), 1.0), (2, d(2024, 1, 2), 1.0), (2, d(2024, 1, 3), 1.0),
+              (2, d(2024, 1, 4), 1.0), (2, d(2024, 1, 5), 1.0), (3, d(2024, 1, 4), 1.0)]
+    got = {(r.permaticker, r.date) for r in price_history_gaps(price_rows(spark, points)).collect()}
+    calendar = {p[1] for p in points}
+    want = set()
+    for k in {p[0] for p in points}:
+        dates = {p[1] for p in points if p[0] == k}
+        want |= {(k, c) for c in calendar if min(dates) <= c <= max(dates) and c not in dates}
+    assert got == want == {(1, d(2024, 1, 3)), (1, d(2024, 1, 4))}
