@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.sources.store import dataset_tag
 from pricelake.sources.tables import read_table
 from pricelake.specs import SHORT_HISTORY_ROWS, SHORT_HISTORY_WARNING
 
@@ -55,8 +56,12 @@ RETURN
 
 
 def price_stats_procedure(spark: SparkSession, tables_dir: str, as_of: str = "2024-12-31") -> DataFrame:
-    """Register the dataset's tables and the routine, then call it from SQL."""
-    read_table(spark, tables_dir, "price_history").createOrReplaceTempView("price_history")
-    read_table(spark, tables_dir, "security_master").createOrReplaceTempView("security_master")
-    name = register_price_stats_routine(spark, "price_history", "security_master")
+    """Register the dataset's tables as views and the routine over them, then
+    call the routine from SQL. View names carry a tag of the dataset folder,
+    so they do not replace views of the same table names."""
+    tag = dataset_tag(tables_dir)
+    history_view, master_view = f"price_history_{tag}", f"security_master_{tag}"
+    read_table(spark, tables_dir, "price_history").createOrReplaceTempView(history_view)
+    read_table(spark, tables_dir, "security_master").createOrReplaceTempView(master_view)
+    name = register_price_stats_routine(spark, history_view, master_view)
     return spark.sql(f"SELECT * FROM {name}(DATE '{as_of}')")
