@@ -162,21 +162,28 @@ def colliding_keys(batch: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def append_prices_checked(batch: DataFrame, target: DataFrame, root: str) -> DataFrame:
-    """Append ``batch`` to the history at ``root`` only if no key collides.
+    """Append ``batch`` to the year-partitioned history at ``root`` only if no
+    key collides; return the colliding keys (empty when the batch was appended).
 
-    ``target`` is the stored history the batch is checked against; when the
-    table at ``root`` has no version yet it is first published from
-    ``target``. Returns the colliding keys (empty when the batch was
-    appended). The append adds one segment, so it costs only the batch.
+    ``target`` seeds the table when it has no version yet. Collisions are
+    checked against the stored rows of the years the batch touches only, and
+    an append publishes the current folders plus the batch's new year
+    folders, so it writes only the batch.
     """
     spark = batch.sparkSession
-    current = store.read_current(spark, root, PRICE_SCHEMA)
-    if current is None:
-        store.write_checked_version(target.select(*PRICE_NAMES), root)
-        current = store.read_current(spark, root, PRICE_SCHEMA)
-    collisions = colliding_keys(batch, current)
+    year = F.year("date")
+    rows = batch.select(*PRICE_NAMES)
+    current = store.current_segments(spark, root)
+    if not current:
+        current = store.write_partitions(target.select(*PRICE_NAMES), root, "year", year)
+        store.publish(spark, root, current)
+    years = [r[0] for r in rows.select(year.alias("_y")).distinct().collect()]
+    touched = [s for s in current if any(s.endswith(f"/year={y}") or "/year=" not in s for y in years)]
+    stored = spark.read.schema(PRICE_SCHEMA).parquet(*touched) if touched else spark.createDataFrame([], PRICE_SCHEMA)
+    collisions = colliding_keys(rows, stored)
     if collisions.isEmpty():
-        store.write_checked_version(batch.select(*PRICE_NAMES), root, append=True)
+        added = store.write_partitions(rows, root, "year", year)
+        store.publish(spark, root, current + added)
         return collisions
     return spark.read.parquet(*store.write_checked_version(collisions, f"{root}_rejected_keys"))
 

@@ -254,11 +254,11 @@ def merge_partitions(
         kept_source = None if initial is None else initial.where(~partition_of.isin(touched))
         kept = []
         if kept_source is not None and not kept_source.isEmpty():
-            kept = _write_partitions(kept_source, root, partition, partition_of)
+            kept = write_partitions(kept_source, root, partition, partition_of)
     if stored is None:
         stored = spark.createDataFrame([], rows.schema)
     merged = combine(stored, rows)
-    fresh = _write_partitions(merged, root, partition, partition_of)
+    fresh = write_partitions(merged, root, partition, partition_of)
     if check is not None and fresh:
         bad = check(spark.read.schema(merged.schema).parquet(*fresh))
         if not bad.isEmpty():
@@ -267,7 +267,8 @@ def merge_partitions(
     return kept + fresh
 
 
-def _write_partitions(df: DataFrame, root: str, partition: str, partition_of) -> list[str]:
+def write_partitions(df: DataFrame, root: str, partition: str, partition_of) -> list[str]:
+    """Write ``df`` as a new segment split by ``partition``; return its partition folders."""
     spark = df.sparkSession
     segment = write_segment(
         df.withColumn(partition, partition_of), root, lambda w: w.partitionBy(partition)
