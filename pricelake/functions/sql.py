@@ -1,8 +1,8 @@
 """The parsing rules of ``parsing`` written as plain SQL text (DuckDB dialect).
 
-Reference SQL for the jobs is built from these, so a job and its reference
-state the same rules independently: one with Spark column expressions, the
-other with SQL.
+The SQL statements of what the jobs return are built from these, so each
+rule is stated twice, independently: once with Spark column expressions and
+once in SQL, and tests compare the two.
 """
 
 from __future__ import annotations

@@ -245,7 +245,7 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- results as SQL
 # Plain-SQL statements of what the typing jobs return, over tables registered
 # under their own names; tests compare the jobs with them.
 

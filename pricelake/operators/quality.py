@@ -331,7 +331,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- results as SQL
 # Plain-SQL statements of what the checks return; tests compare them.
 
 _STAGED_PRICE_COLS = ", ".join(PRICE_STAGED_NAMES)

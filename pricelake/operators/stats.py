@@ -235,7 +235,7 @@ def running_year_stats(history: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- results as SQL
 # Plain-SQL statements of what the reports return for their default
 # parameters, over tables registered under their own names.
 

@@ -273,7 +273,7 @@ def restate_permaticker_not_null(history: DataFrame, root: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- results as SQL
 
 
 def _load_ready_sql(master: str = "security_master") -> str:

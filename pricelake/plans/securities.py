@@ -125,7 +125,7 @@ def load_securities(staged: DataFrame, target: DataFrame, root: str) -> Security
     )
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- results as SQL
 
 _KEPT_CTE = f"""
 d AS (SELECT DISTINCT * FROM stg_tickers),
