@@ -8,6 +8,7 @@ from pricelake.plans import ingest
 from pricelake.sources import feeds
 from pricelake.specs import PRICE_STAGED_NAMES
 
+# Made-up feed text for these tests; later cases also corrupt archives on purpose.
 QUIRKY = '\ufeffa,b,c\r\n1,,""\r\n2,"x ""q"", y", z\r\n\r\n3,"l1\r\nl2",NULL\r\n4,"c:\\",NA\r\n'
 EXPECTED = [["1", "", ""], ["2", 'x "q", y', " z"], ["3", "l1\r\nl2", "NULL"], ["4", "c:\\", "NA"]]
 
@@ -52,7 +53,7 @@ def test_file_verdicts_and_by_name_mapping(spark):
         ("x/4/PRICES.csv", price_csv(cols + ["extra"], [row + ["e"]]).encode()),
         ("x/5/PRICES.csv", price_csv(cols, [row, row[:-1]]).encode()),
         ("x/6/PRICES.csv", price_csv(cols, []).encode()),
-        ("x/7/PRICES.zip", zipped("PRICES.csv", price_csv(cols, [row]))[:40]),
+        ("x/7/PRICES.zip", zipped("PRICES.csv", price_csv(cols, [row]))[:40]),  # truncated on purpose
         ("x/8/PRICES.zip", zipped("prices_20250101.csv", price_csv(cols, [row]))),
         ("x/9/PRICES.csv", price_csv(cols[:2] + [cols[1]] + cols[3:], [row]).encode()),
     ])

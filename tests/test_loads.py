@@ -9,6 +9,7 @@ from pricelake.plans import securities as security_plans
 from pricelake.sources import store
 from pricelake.specs import MASTER_NAMES, MASTER_SCHEMA, MASTER_STAGED_SCHEMA, PRICE_STAGED_SCHEMA
 
+# A made-up security whose staged fields all type; tests override single fields.
 VALID = {
     "table": "SEP", "permaticker": "1", "ticker": "AAA", "name": "Alpha Inc", "exchange": "NYSE",
     "isdelisted": "N", "category": "Domestic", "currency": "USD", "lastupdated": "2024-01-02",

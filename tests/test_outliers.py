@@ -7,7 +7,7 @@ from pricelake.specs import PRICE_SCHEMA
 
 
 def test_injected_bad_prints_are_found(spark):
-    """Held-out check: a random walk with bad prints planted at known dates."""
+    """Held-out check: a made-up random walk with bad prints planted at known dates."""
     rng = random.Random(7)
     rows, planted = [], set()
     for key in (1, 2, 3):
