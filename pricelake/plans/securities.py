@@ -14,7 +14,6 @@ from pricelake.operators.conform import (
     _master_failed,
     _typed_master_columns,
     type_securities,
-    union_all,
 )
 from pricelake.operators.quality import audit_staged_securities
 from pricelake.sources import store

@@ -2,7 +2,6 @@ import datetime as dt
 import io
 import zipfile
 
-from pyspark.sql import functions as F
 
 from pricelake.plans import ingest
 from pricelake.sources import feeds
@@ -92,7 +91,7 @@ def test_incremental_ingest_stages_each_file_once(spark, scratch):
 
 
 def test_ticker_deliveries_apply_in_order(spark):
-    from pricelake.specs import MASTER_NAMES, MASTER_SCHEMA
+    from pricelake.specs import MASTER_NAMES
     from tests.test_loads import VALID, typed_master
 
     def ticker_csv(rows):

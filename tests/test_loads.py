@@ -7,7 +7,7 @@ from pricelake.operators import conform, quality
 from pricelake.plans import prices as price_plans
 from pricelake.plans import securities as security_plans
 from pricelake.sources import store
-from pricelake.specs import MASTER_NAMES, MASTER_SCHEMA, MASTER_STAGED_SCHEMA, PRICE_STAGED_SCHEMA
+from pricelake.specs import MASTER_NAMES, MASTER_STAGED_SCHEMA, PRICE_STAGED_SCHEMA
 
 # A made-up security whose staged fields all type; tests override single fields.
 VALID = {

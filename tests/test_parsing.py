@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from pricelake.functions import (
     add_years,
     blank_to_null,

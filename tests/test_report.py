@@ -2,7 +2,6 @@ import datetime as dt
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from pricelake.operators import stats
 from pricelake.specs import MASTER_SCHEMA, PRICE_SCHEMA, SHORT_HISTORY_WARNING
