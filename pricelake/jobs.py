@@ -307,8 +307,10 @@ def price_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_plans.price_restatements(_t(spark, tables_dir, "price_history"), new_rows)
 
 
-def cluster_price_history(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
-    """Rewrite the history by year, bucketed and sorted by security and date."""
+def cluster_price_history(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+    """Rewrite the history by year, bucketed and sorted by security and date.
+
+    The bucket count is sized from the input unless given."""
     return price_plans.cluster_price_history(
         _t(spark, tables_dir, "price_history"), _root(spark, tables_dir, "cluster_price_history"),
         buckets, f"price_history_clustered_{store.dataset_tag(tables_dir)}",

@@ -223,16 +223,25 @@ def load_counts(staged: DataFrame, resolved: DataFrame, load: PriceLoad) -> Data
     return counts.agg(*(F.max(F.when(F.col("metric") == name, F.col("n"))).alias(name) for name in parts))
 
 
-def cluster_price_history(history: DataFrame, root: str, buckets: int, table: str) -> DataFrame:
+def bucket_count(history: DataFrame, bytes_per_bucket: int = 512 * 2**20, most: int = 16384) -> int:
+    """Buckets for the clustered rewrite: about ``bytes_per_bucket`` of input
+    per bucket, rounded up to a power of two, at least 8."""
+    wanted = max(1, -(-store.input_bytes(history) // bytes_per_bucket))
+    return min(most, max(8, 1 << (wanted - 1).bit_length()))
+
+
+def cluster_price_history(history: DataFrame, root: str, buckets: int | None, table: str) -> DataFrame:
     """Rewrite the history split by year, bucketed by permaticker and sorted by
     (permaticker, date) within each file, and register it as ``table``.
 
     Repartitioning on permaticker into ``buckets`` partitions matches the
     writer's bucket hash, so each task writes one file per year and bucket.
+    Without a bucket count, one is sized from the input (``bucket_count``).
     Later joins and aggregations on permaticker read the buckets without a
     shuffle.
     """
     spark = history.sparkSession
+    buckets = buckets or bucket_count(history)
     rows = history.select(*PRICE_NAMES, F.year("date").alias("year")).repartition(buckets, "permaticker")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 

@@ -301,6 +301,15 @@ def inputs_fingerprint(*frames: DataFrame, params: object = None) -> str:
     return h.hexdigest()[:16]
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Total size on storage of the files ``df`` reads (file metadata only)."""
+    total = 0
+    for f in df.inputFiles():
+        fs, p = _fs(df.sparkSession, f)
+        total += int(fs.getFileStatus(p).getLen())
+    return total
+
+
 def committed_attempt(spark: SparkSession, run_root: str) -> str | None:
     """The attempt folder a finished run committed, if any."""
     text = read_text(spark, f"{run_root}/{RUN_COMMITTED}")

@@ -182,3 +182,17 @@ def test_merge_rewrites_only_touched_years(spark, scratch):
     assert untouched and all(s in after for s in untouched)
     assert not any(s in after for s in before if s.endswith("year=2023"))
     assert sorted((r.date.year, r.close_price) for r in merged.collect()) == [(2021, 10.0), (2022, 10.0), (2023, 11.0), (2023, 12.0)]
+
+
+def test_cluster_layout(spark, scratch):
+    d = dt.date
+    rows = [(k, d(y, 1, day), None, None, None, 1.0, None, 1.0, None, None)
+            for k in (1, 2, 3) for y in (2023, 2024) for day in (3, 2)]
+    history = spark.createDataFrame(rows, price_plans.PRICE_SCHEMA)
+    out = price_plans.cluster_price_history(history, f"{scratch}/clustered", 2, "clustered_layout_test")
+    assert out.count() == len(rows)
+    assert {r.year for r in out.select("year").distinct().collect()} == {2023, 2024}
+    segment = store.current_segments(spark, f"{scratch}/clustered")[0]
+    assert sorted(store.list_names(spark, segment))[-2:] == ["year=2023", "year=2024"]
+    info = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED clustered_layout_test").collect()}
+    assert info.get("Num Buckets") == "2" and "permaticker" in info.get("Bucket Columns", "")
