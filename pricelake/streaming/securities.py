@@ -27,6 +27,19 @@ def delivered_file_stream(spark: SparkSession, folder: str, file_glob: str | Non
     return reader.parquet(folder)
 
 
+def landing_file_stream(spark: SparkSession, folder: str, file_glob: str = "TICKERS.*") -> DataFrame:
+    """Raw delivered files appearing anywhere under ``folder`` as a stream of
+    (path, modified, length, content), read with the ``binaryFile`` source."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", file_glob)
+        .load(folder)
+        .select("path", F.col("modificationTime").alias("modified"), "length", "content")
+    )
+
+
 class SecurityDeliveries:
     """foreachBatch sink applying ticker files to a versioned master at ``root``."""
 

@@ -62,3 +62,30 @@ def test_unmatched_counts_stream(spark, inputs, scratch):
 
     want = unmatched.groupBy(symbol_key("ticker").alias("ticker")).count()
     assert rows(counts) == rows(want)
+
+
+def test_ticker_files_streamed_from_landing_folder(spark, scratch):
+    import os
+
+    from pricelake.specs import MASTER_NAMES
+    from pricelake.streaming.securities import SecurityDeliveries, landing_file_stream
+    from tests.test_loads import VALID, typed_master
+
+    def ticker_csv(overrides):
+        values = {n: "" for n in MASTER_NAMES}
+        values.update(VALID)
+        values.update(overrides)
+        return ",".join(MASTER_NAMES) + "\n" + ",".join(values[n] for n in MASTER_NAMES) + "\n"
+
+    landing = f"{scratch}/landing"
+    # Made-up deliveries: two days of one-record ticker files.
+    for day, name in (("20250101", "First"), ("20250102", "Second")):
+        os.makedirs(f"{landing}/{day}")
+        with open(f"{landing}/{day}/TICKERS.csv", "w") as out:
+            out.write(ticker_csv({"permaticker": "1", "name": name}))
+        os.utime(f"{landing}/{day}/TICKERS.csv", (int(day) % 100 * 1000, int(day) % 100 * 1000))
+    master_path = f"{scratch}/master"
+    typed_master(spark, {"permaticker": "1", "name": "Stored"}, {"permaticker": "2"}).write.parquet(master_path)
+    sink = SecurityDeliveries([master_path], f"{scratch}/sink")
+    result = sink.run(landing_file_stream(spark, landing), f"{scratch}/checkpoint")
+    assert {(r.permaticker, r.name) for r in result.collect()} == {(1, "Second"), (2, "Alpha Inc")}
