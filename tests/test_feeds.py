@@ -115,3 +115,21 @@ def test_ticker_deliveries_apply_in_order(spark):
     updated, aside = ingest.apply_ticker_deliveries(master, records)
     assert {(r.permaticker, r.name) for r in updated.collect()} == {(1, "Newest"), (3, "Alpha Inc")}
     assert [r.permaticker for r in aside.collect()] == ["2"]
+
+
+def test_decode_by_path_matches_decode_by_content(spark, scratch):
+    import os
+
+    folder = f"{scratch}/landing/d1"
+    os.makedirs(folder)
+    with open(f"{folder}/PRICES.zip", "wb") as out:
+        out.write(zipped("PRICES.csv", QUIRKY))
+    with_content = feeds.landing_files(spark, f"{scratch}/landing", with_content=True)
+    by_path = feeds.landing_files(spark, f"{scratch}/landing")
+    assert "content" not in by_path.columns
+
+    def records(files):
+        rows = feeds.decode_files(files).where("kind = 'record'").collect()
+        return sorted((r.record, list(r.fields)) for r in rows)
+
+    assert records(by_path) == records(with_content) == list(enumerate(EXPECTED, start=1))
