@@ -172,20 +172,23 @@ def append_prices_checked(batch: DataFrame, target: DataFrame, root: str) -> Dat
     """
     spark = batch.sparkSession
     year = F.year("date")
-    rows = batch.select(*PRICE_NAMES)
-    current = store.current_segments(spark, root)
-    if not current:
-        current = store.write_partitions(target.select(*PRICE_NAMES), root, "year", year)
-        store.publish(spark, root, current)
-    years = [r[0] for r in rows.select(year.alias("_y")).distinct().collect()]
-    touched = [s for s in current if any(s.endswith(f"/year={y}") or "/year=" not in s for y in years)]
-    stored = spark.read.schema(PRICE_SCHEMA).parquet(*touched) if touched else spark.createDataFrame([], PRICE_SCHEMA)
-    collisions = colliding_keys(rows, stored)
-    if collisions.isEmpty():
-        added = store.write_partitions(rows, root, "year", year)
-        store.publish(spark, root, current + added)
-        return collisions
-    return spark.read.parquet(*store.write_checked_version(collisions, f"{root}_rejected_keys"))
+    rows = batch.select(*PRICE_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        current = store.current_segments(spark, root)
+        if not current:
+            current = store.write_partitions(target.select(*PRICE_NAMES), root, "year", year)
+            store.publish(spark, root, current)
+        years = [r[0] for r in rows.select(year.alias("_y")).distinct().collect()]
+        touched = [s for s in current if any(s.endswith(f"/year={y}") or "/year=" not in s for y in years)]
+        stored = spark.read.schema(PRICE_SCHEMA).parquet(*touched) if touched else spark.createDataFrame([], PRICE_SCHEMA)
+        collisions = colliding_keys(rows, stored)
+        if collisions.isEmpty():
+            added = store.write_partitions(rows, root, "year", year)
+            store.publish(spark, root, current + added)
+            return collisions
+        return spark.read.parquet(*store.write_checked_version(collisions, f"{root}_rejected_keys"))
+    finally:
+        rows.unpersist()
 
 
 def price_restatements(stored: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ import re
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _VERSION = re.compile(r"^v-(\d{8})\.manifest$")
@@ -226,45 +227,46 @@ def merge_partitions(
 
     ``partition_of`` is the column expression giving a row's partition value
     and ``partition`` its name; ``combine(stored, rows)`` returns the merged
-    rows of the touched partitions. When the table has no version yet, the
-    stored rows come from ``initial``. The new version lists the untouched
-    partition folders unchanged plus freshly written ones for the touched
-    values, after ``check`` found no violations in the rewritten partitions.
+    rows of the touched partitions. When the table has no version yet, it is
+    seeded from ``initial`` in the same write. The new version lists the
+    untouched partition folders unchanged plus freshly written ones, after
+    ``check`` found no violations in the rewritten rows. ``rows`` is kept on
+    the executors while it is used twice (touched values, then the merge).
     """
     spark = rows.sparkSession
-    current = current_segments(spark, root)
-    touched = sorted(r[0] for r in rows.select(partition_of.alias("_p")).distinct().collect())
-    marker = [f"/{partition}={v}" for v in touched]
-    unsplit = [s for s in current if f"/{partition}=" not in s]
-    if unsplit:
-        # Segments written without the partition layout are folded in as the
-        # stored rows and rewritten once into partition folders.
-        initial = spark.read.schema((initial if initial is not None else rows).schema).parquet(*unsplit)
-        current = [s for s in current if s not in unsplit]
-        if current:
-            initial = initial.unionByName(spark.read.schema(initial.schema).parquet(*current))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        current = current_segments(spark, root)
+        touched = sorted(r[0] for r in rows.select(partition_of.alias("_p")).distinct().collect())
+        unsplit = [s for s in current if f"/{partition}=" not in s]
+        if unsplit:
+            # Segments written without the partition layout are read as the
+            # stored rows and rewritten once into partition folders.
+            initial = spark.read.schema((initial if initial is not None else rows).schema).parquet(*current)
             current = []
-    if current:
-        stored_paths = [s for s in current if any(s.endswith(m) for m in marker)]
-        reader = spark.read.schema(rows.schema) if initial is None else spark.read.schema(initial.schema)
-        stored = reader.parquet(*stored_paths) if stored_paths else None
-        kept = [s for s in current if s not in stored_paths]
-    else:
-        stored = None if initial is None else initial.where(partition_of.isin(touched))
-        kept_source = None if initial is None else initial.where(~partition_of.isin(touched))
-        kept = []
-        if kept_source is not None and not kept_source.isEmpty():
-            kept = write_partitions(kept_source, root, partition, partition_of)
-    if stored is None:
-        stored = spark.createDataFrame([], rows.schema)
-    merged = combine(stored, rows)
-    fresh = write_partitions(merged, root, partition, partition_of)
-    if check is not None and fresh:
-        bad = check(spark.read.schema(merged.schema).parquet(*fresh))
-        if not bad.isEmpty():
-            raise ConstraintViolation(f"{root} failed its check; first violations: {bad.limit(5).collect()}")
-    publish(spark, root, kept + fresh)
-    return kept + fresh
+        schema = (initial if initial is not None else rows).schema
+        if current:
+            stored_paths = [s for s in current if any(s.endswith(f"/{partition}={v}") for v in touched)]
+            stored = spark.read.schema(schema).parquet(*stored_paths) if stored_paths else None
+            kept = [s for s in current if s not in stored_paths]
+            untouched = None
+        else:
+            stored = None if initial is None else initial.where(partition_of.isin(touched))
+            untouched = None if initial is None else initial.where(~partition_of.isin(touched))
+            kept = []
+        if stored is None:
+            stored = spark.createDataFrame([], rows.schema)
+        merged = combine(stored, rows)
+        written = merged if untouched is None else merged.unionByName(untouched.select(*merged.columns))
+        fresh = write_partitions(written, root, partition, partition_of)
+        if check is not None and fresh:
+            bad = check(spark.read.schema(merged.schema).parquet(*fresh))
+            if not bad.isEmpty():
+                raise ConstraintViolation(f"{root} failed its check; first violations: {bad.limit(5).collect()}")
+        publish(spark, root, kept + fresh)
+        return kept + fresh
+    finally:
+        rows.unpersist()
 
 
 def write_partitions(df: DataFrame, root: str, partition: str, partition_of) -> list[str]:
