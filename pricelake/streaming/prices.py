@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions import symbol_key
 from pricelake.operators.conform import SYMBOL, latest_per_key, master_symbols
 from pricelake.operators.stats import trailing_price_stats
-from pricelake.plans.prices import merge_into_history, price_load_frames
+from pricelake.plans.prices import classify_staged_prices, frames_from_classified, merge_into_history
 from pricelake.sources import store
 from pricelake.specs import PRICE_SCHEMA, PRICE_STAGED_SCHEMA
 
@@ -61,11 +62,15 @@ class PriceIngest:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         master = self.master(spark)
-        frames = price_load_frames(batch, master)
-        tag = f"b{batch_id:010d}"
-        store.append_once(frames["unmatched"], f"{self.root}/unmatched", tag)
-        store.append_once(frames["quarantine"], f"{self.root}/quarantine", tag)
-        merge_newest(frames["history"], f"{self.root}/history")
+        classified = classify_staged_prices(batch, master).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            frames = frames_from_classified(classified)
+            tag = f"b{batch_id:010d}"
+            store.append_once(frames["unmatched"], f"{self.root}/unmatched", tag)
+            store.append_once(frames["quarantine"], f"{self.root}/quarantine", tag)
+            merge_newest(frames["history"], f"{self.root}/history")
+        finally:
+            classified.unpersist()
         if self.report_as_of is not None:
             history = store.read_current(spark, f"{self.root}/history", PRICE_SCHEMA)
             store.write_checked_version(
