@@ -335,7 +335,7 @@ def commit_attempt(spark: SparkSession, run_root: str, attempt: str, outputs: li
     marker = f"{run_root}/{RUN_COMMITTED}"
     try:
         if not exists(spark, marker):
-            write_text(spark, marker, attempt)
+            write_text(spark, marker, attempt, overwrite=False)
     except Exception:
         if not exists(spark, marker):
             raise
