@@ -54,11 +54,18 @@ def target_of(path: str) -> tuple[str | None, str | None]:
     return None, None
 
 
+# Hadoop object-store schemes and the Arrow file system that reads them.
+HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
 def _open_binary(path: str, content: bytes | None):
     if content is not None:
         return io.BytesIO(content)
     from pyarrow import fs as pafs
 
+    scheme, sep, rest = path.partition("://")
+    if sep and scheme in HADOOP_SCHEMES:
+        path = f"{HADOOP_SCHEMES[scheme]}://{rest}"
     filesystem, inner = pafs.FileSystem.from_uri(path)
     return filesystem.open_input_file(inner)
 
