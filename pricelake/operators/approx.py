@@ -32,7 +32,7 @@ def approx_period_median_price(history: DataFrame, as_of, accuracy: int = 10000)
     """Per security, the exact count and an approximate median of its non-NULL
     adjusted closes over the trailing year; the rank error is at most n/accuracy."""
     start, end = period_bounds(as_of)
-    rows = prices_in_period(history.select("permaticker", "date", "close_price_adjusted"), start, end).where(
+    rows = prices_in_period(history, start, end).select("permaticker", "date", "close_price_adjusted").where(
         F.col("close_price_adjusted").isNotNull()
     )
     return rows.groupBy("permaticker").agg(

@@ -48,10 +48,17 @@ def period_bounds(as_of) -> tuple[dt.date, dt.date]:
 
 
 def prices_in_period(history: DataFrame, start, end) -> DataFrame:
-    """History rows dated from ``start`` to ``end``, both included."""
-    return history.where(
-        (F.col("date") >= F.lit(as_date(start))) & (F.col("date") <= F.lit(as_date(end)))
-    )
+    """History rows dated from ``start`` to ``end``, both included.
+
+    When the history is stored split by a ``year`` column (the clustered
+    layout), the year bounds are added as well, so whole years outside the
+    period are pruned before any file is opened.
+    """
+    start, end = as_date(start), as_date(end)
+    cond = (F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))
+    if "year" in history.columns:
+        cond = cond & F.col("year").between(start.year, end.year)
+    return history.where(cond)
 
 
 def comment(count: Column, threshold: int = SHORT_HISTORY_ROWS, message: str = SHORT_HISTORY_WARNING) -> Column:
@@ -89,7 +96,7 @@ def trailing_price_stats(
     """
     start, end = period_bounds(as_of)
     stats = period_aggregates(
-        prices_in_period(history.select("permaticker", "date", "close_price_adjusted"), start, end),
+        prices_in_period(history, start, end).select("permaticker", "date", "close_price_adjusted"),
         ["permaticker"],
     )
     return stats.join(security_names(master), "permaticker", "inner").select(
@@ -104,7 +111,7 @@ def period_stats_per_row(history: DataFrame, as_of) -> DataFrame:
     security's whole-period count, mean, lowest and highest adjusted close.
     """
     start, end = period_bounds(as_of)
-    rows = prices_in_period(history.select("permaticker", "date", "close_price_adjusted"), start, end)
+    rows = prices_in_period(history, start, end).select("permaticker", "date", "close_price_adjusted")
     whole = Window.partitionBy("permaticker")
     newest_first = whole.orderBy(F.col("date").desc())
     return rows.select(
@@ -176,9 +183,7 @@ def trailing_stats_month_ends(
     ends = month_ends(first_month, last_month)
     lo, hi = ends[0], ends[-1]
     start_lo = years_before(lo)
-    rows = history.select("permaticker", "date", "close_price_adjusted").where(
-        (F.col("date") >= F.lit(start_lo)) & (F.col("date") <= F.lit(hi))
-    )
+    rows = prices_in_period(history, start_lo, hi).select("permaticker", "date", "close_price_adjusted")
     month = F.trunc("date", "month")
     thirteenth_end = F.last_day(F.add_months(F.col("date"), 12))
     reaches_thirteenth = F.col("date") >= F.add_months(thirteenth_end, -12)

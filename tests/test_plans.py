@@ -28,3 +28,20 @@ def test_month_end_series_has_no_window_and_prunes_columns(spark, sf001):
     plan = physical(jobs.trailing_stats_month_ends(spark, sf001))
     assert "Window" not in plan
     assert "ReadSchema: struct<permaticker:bigint,date:date,close_price_adjusted:double>" in plan
+
+
+def test_report_prunes_year_partitions_of_clustered_history(spark, sf001, scratch):
+    from pricelake.operators import stats
+    from pricelake.plans.prices import cluster_price_history
+
+    history = spark.read.parquet(f"{sf001}/price_history.parquet")
+    master = spark.read.parquet(f"{sf001}/security_master.parquet")
+    clustered = cluster_price_history(history, f"{scratch}/clustered", 4, "clustered_pruning_test")
+    plan = physical(stats.trailing_price_stats(clustered, master, "2024-12-31"))
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    def rounded(df):
+        return {tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()}
+
+    want = rounded(stats.trailing_price_stats(history, master, "2024-12-31"))
+    got = rounded(stats.trailing_price_stats(clustered, master, "2024-12-31"))
+    assert got == want
