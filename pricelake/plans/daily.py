@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.conform import union_all
 from pricelake.plans.ingest import land_records, master_from_deliveries
-from pricelake.plans.prices import merge_price_delta, price_load_frames
+from pricelake.plans.prices import classify_staged_prices, frames_from_classified, merge_price_delta
 from pricelake.sources import feeds, store
 from pricelake.specs import PRICE_STAGED_NAMES
 
@@ -26,10 +27,14 @@ def daily_feed_load(files: DataFrame, master: DataFrame, history: DataFrame, roo
     verdicts = feeds.file_verdicts(decoded)
     store.write_checked_version(verdicts.where(F.col("reason").isNotNull()).drop("header"), f"{root}/rejected_files")
     records = land_records(decoded, "PRICES", root).select(*PRICE_STAGED_NAMES)
-    frames = price_load_frames(records, new_master)
-    for name in ("quarantine", "unmatched"):
-        store.write_checked_version(frames[name], f"{root}/{name}")
-    merged = merge_price_delta(frames["history"], history, f"{root}/price_history")
+    classified = classify_staged_prices(records, new_master).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        frames = frames_from_classified(classified)
+        for name in ("quarantine", "unmatched"):
+            store.write_checked_version(frames[name], f"{root}/{name}")
+        merged = merge_price_delta(frames["history"], history, f"{root}/price_history")
+    finally:
+        classified.unpersist()
     steps = {
         "price_records": records,
         "master_rows": new_master,
