@@ -65,3 +65,39 @@ def test_feed_jobs_match_plain_reading(spark, data_root, folder):
     assert report == {
         p: ("loaded", len(recs)) if reason is None else ("rejected", 0) for p, (t, reason, recs) in expected.items()
     }
+
+
+def header_by_hand(path, content):
+    name = path.rsplit("/", 1)[-1]
+    target = name.split(".")[0]
+    raw = content
+    if name.endswith(".zip"):
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            raw = archive.read(f"{target}.csv")
+        except (zipfile.BadZipFile, KeyError, EOFError, OSError):
+            return "unreadable", None
+    rows = [r for r in csv.reader(io.StringIO(raw.decode("utf-8-sig"), newline="")) if r]
+    if not rows:
+        return "unreadable", None
+    header = rows[0]
+    if any(not h.strip() for h in header) or len(set(header)) != len(header):
+        return "bad_header", None
+    return "ok", header
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_header_schemas_match_plain_reading(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    files = pq.read_table(f"{tables}/feed_archives.parquet").to_pylist()
+    got = {}
+    for r in jobs.csv_header_schema(spark, tables).collect():
+        got.setdefault(r.path, []).append((r.position, r.column_name, r.data_type, r.status))
+    want = {}
+    for f in files:
+        status, header = header_by_hand(f["path"], f["content"])
+        if status == "ok":
+            want[f["path"]] = [(i, h, "string", "ok") for i, h in enumerate(header, start=1)]
+        else:
+            want[f["path"]] = [(0, None, None, status)]
+    assert {p: sorted(v) for p, v in got.items()} == want
