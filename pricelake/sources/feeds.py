@@ -57,9 +57,11 @@ def decode_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
     cores = files.sparkSession.sparkContext.defaultParallelism
     if partitions:
         spread = spread.repartition(partitions, "path")
-    elif spread.rdd.getNumPartitions() < cores:
-        # A listing small enough to arrive in few partitions may still name
-        # many large files: give each core its share of files, by path.
+    elif "content" not in cols and spread.rdd.getNumPartitions() < cores:
+        # A path listing small enough to arrive in few partitions may still
+        # name many large files: give each core its share of files, by path.
+        # Listings that carry content are left as read, since spreading them
+        # would move the file bytes; Spark already packs those by size.
         spread = spread.repartition(cores, "path")
     return spread.mapInArrow(decode_batches, DECODED_DDL)
 
