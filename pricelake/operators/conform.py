@@ -155,9 +155,6 @@ def missing_required_text() -> Column:
 
 # ----------------------------------------------------------------- price typing
 
-PRICE_TEXT_FIELDS = tuple(n for n in PRICE_STAGED_NAMES if n != "ticker")
-
-
 def price_field_failures(staged: DataFrame, require_date: bool) -> Column:
     """Array of staged price field names whose text cannot be typed.
 
@@ -210,18 +207,6 @@ def conform_prices(resolved: DataFrame, blank: str = "null") -> DataFrame:
     return resolved.select(F.inline(kept)).select(*PRICE_NAMES)
 
 
-def split_typed_prices(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split resolved staged rows into (typed rows, quarantined rows with ``failed_fields``).
-
-    A row is quarantined when any field holds unreadable text or the date is
-    blank. Both outputs are filters of the same flagged plan.
-    """
-    flagged = resolved.withColumn("failed_fields", price_field_failures(resolved, require_date=True))
-    good = flagged.where(F.size("failed_fields") == 0).select(*typed_price_columns())
-    bad = flagged.where(F.size("failed_fields") > 0)
-    return good, bad
-
-
 def latest_per_key(typed: DataFrame, keys=("permaticker", "date")) -> DataFrame:
     """One row per key: the one with the latest lastupdated, NULL counting oldest.
 

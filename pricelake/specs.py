@@ -61,7 +61,6 @@ MASTER_NAMES: tuple[str, ...] = tuple(c.name for c in MASTER_COLUMNS)
 MASTER_VALUE_NAMES: tuple[str, ...] = tuple(n for n in MASTER_NAMES if n != MASTER_KEY)
 MASTER_REQUIRED: tuple[str, ...] = tuple(c.name for c in MASTER_COLUMNS if not c.nullable)
 MASTER_DATES: tuple[str, ...] = tuple(c.name for c in MASTER_COLUMNS if c.kind == "date")
-MASTER_TEXT: tuple[ColumnSpec, ...] = tuple(c for c in MASTER_COLUMNS if c.kind in ("text", "char"))
 
 # Staged price columns in the order the vendor delivers them.
 PRICE_STAGED_NAMES: tuple[str, ...] = (
@@ -85,8 +84,6 @@ PRICE_COLUMNS: tuple[ColumnSpec, ...] = (
 
 PRICE_KEY: tuple[str, ...] = ("permaticker", "date")
 PRICE_NAMES: tuple[str, ...] = tuple(c.name for c in PRICE_COLUMNS)
-PRICE_VALUE_NAMES: tuple[str, ...] = tuple(n for n in PRICE_NAMES if n not in PRICE_KEY)
-PRICE_NUMBER_COLUMNS: tuple[ColumnSpec, ...] = tuple(c for c in PRICE_COLUMNS if c.kind == "number")
 
 _SPARK_TYPES = {
     "text": T.StringType(),
