@@ -7,8 +7,10 @@ listing the segments of one version. A write adds a segment, checks the
 written rows and publishes a new manifest; readers take the newest manifest.
 A crashed, killed or failing write is therefore never read, and the previous
 version stays current until the switch. An append publishes the old segments
-plus a new one, so it costs only the new rows. Nothing is deleted: superseded
-segments are left for a retention job.
+plus a new one, so it costs only the new rows. A table can also be kept as
+one folder per partition value (``seg-<id>/year=2024``); a merge then
+rewrites only the partitions its rows touch (``merge_partitions``). Nothing
+is deleted: superseded segments are left for a retention job.
 
 Loads that must survive restarts write each attempt to a fresh folder under a
 run folder named by their inputs, and commit the run with a marker naming the
