@@ -133,3 +133,17 @@ def test_decode_by_path_matches_decode_by_content(spark, scratch):
         return sorted((r.record, list(r.fields)) for r in rows)
 
     assert records(by_path) == records(with_content) == list(enumerate(EXPECTED, start=1))
+
+
+def test_interrupted_incremental_run_is_invisible(spark, scratch):
+    from pricelake.specs import PRICE_STAGED_SCHEMA
+
+    cols = list(PRICE_STAGED_NAMES)
+    row = ["AAA", "2024-01-02", "1", "2", "0.5", "1.5", "100", "1.4", "1.5", "2024-01-03"]
+    files = files_df(spark, [("e/1/PRICES.csv", price_csv(cols, [row, row, row]).encode())])
+    root = f"{scratch}/inc"
+    # A run stopped after writing its records but before publishing the log.
+    spark.createDataFrame([tuple(row)] * 5, PRICE_STAGED_SCHEMA).write.parquet(f"{root}/STG_PRICES/seg-stopped")
+    log = ingest.incremental_ingest(files, root)
+    assert [(r.path, r.status, r.records) for r in log.collect()] == [("e/1/PRICES.csv", "loaded", 3)]
+    assert ingest.staged_from_log(spark, root, "PRICES").count() == 3
