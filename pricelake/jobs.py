@@ -161,6 +161,11 @@ def price_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.price_history_gaps(_t(spark, tables_dir, "price_history"))
 
 
+def adjustment_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring stored bars whose dividend factor falls or whose split factor changes."""
+    return quality.adjustment_breaks(_t(spark, tables_dir, "price_history"))
+
+
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact row count of each input table."""
     return quality.row_counts({name: _t(spark, tables_dir, name) for name in TABLE_NAMES})

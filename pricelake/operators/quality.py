@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricelake.functions import sql as _sql
 from pricelake.functions import (
@@ -323,6 +324,67 @@ def price_history_gaps(history: DataFrame) -> DataFrame:
     return traded.join(rows, ["permaticker", "date"], "left_anti").select("permaticker", "date")
 
 
+# Relative tolerance for comparing adjustment factors of neighbouring bars.
+FACTOR_TOLERANCE = 1e-6
+
+
+def adjustment_breaks(history: DataFrame, tolerance: float = FACTOR_TOLERANCE) -> DataFrame:
+    """Neighbouring stored bars whose price adjustment factors break the rules.
+
+    Two factors are read off each bar with a non-zero close:
+    ``dividend`` = adjusted close / close and ``split`` = unadjusted close /
+    close. A fully restated history only loses dividend adjustment going
+    forward in time, so a dividend factor that falls from one stored date to
+    the next means earlier bars were not restated (``dividend_factor_fell``).
+    A split factor that changes between neighbouring dates marks a split the
+    vendor applied between them (``split_factor_changed``); each one should
+    be matched by a corporate action.
+
+    Repeated bars of one (security, date) are all kept: a date's factors are
+    summarised as their lowest and highest value, and a break is reported
+    when some bar of the date falls below, or for splits differs from, some
+    bar of the previous date that has the same factor.
+
+    The rows are hash-partitioned by security once, before the two factors
+    are split apart, so the per-date reduction and the date-ordered window
+    reuse that partitioning and the plan has a single exchange. A security's
+    stored bars are bounded by its trading days, and the window buffer spills
+    to disk.
+    """
+    close = F.col("close_price")
+    factors = (
+        history.select("permaticker", "date", "close_price", "close_price_adjusted", "close_price_unadjusted")
+        .where(F.col("permaticker").isNotNull() & F.col("date").isNotNull() & close.isNotNull() & (close != 0))
+        .repartition("permaticker")
+        .select(
+            "permaticker", "date",
+            F.explode(F.array(
+                F.struct(F.lit("dividend").alias("kind"), (F.col("close_price_adjusted") / close).alias("factor")),
+                F.struct(F.lit("split").alias("kind"), (F.col("close_price_unadjusted") / close).alias("factor")),
+            )).alias("f"),
+        )
+        .select("permaticker", "date", "f.kind", "f.factor")
+        .where(F.col("factor").isNotNull())
+    )
+    per_date = factors.groupBy("permaticker", "kind", "date").agg(
+        F.min("factor").alias("factor_low"), F.max("factor").alias("factor_high"))
+    order = Window.partitionBy("permaticker", "kind").orderBy("date")
+    paired = per_date.select(
+        "*",
+        F.lag("date").over(order).alias("prev_date"),
+        F.lag("factor_low").over(order).alias("prev_factor_low"),
+        F.lag("factor_high").over(order).alias("prev_factor_high"),
+    ).where(F.col("prev_date").isNotNull())
+    fell = F.col("factor_low") < F.col("prev_factor_high") * (1 - tolerance)
+    changed = F.greatest("factor_high", "prev_factor_high") > F.least("factor_low", "prev_factor_low") * (1 + tolerance)
+    check = (F.when((F.col("kind") == "dividend") & fell, F.lit("dividend_factor_fell"))
+             .when((F.col("kind") == "split") & changed, F.lit("split_factor_changed")))
+    return paired.select(
+        "permaticker", check.alias("check"), "prev_date", "date",
+        "prev_factor_low", "prev_factor_high", "factor_low", "factor_high",
+    ).where(F.col("check").isNotNull())
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Exact row count of each named table, as (table_name, n)."""
     return union_all([
@@ -461,3 +523,22 @@ spans AS (SELECT permaticker, min(date) AS f, max(date) AS l FROM price_history
 SELECT s.permaticker, c.date FROM spans s JOIN cal c ON c.date BETWEEN s.f AND s.l
 WHERE NOT EXISTS (SELECT 1 FROM price_history h WHERE h.permaticker = s.permaticker AND h.date = c.date)
 """
+
+ADJUSTMENT_BREAKS_SQL = f"""
+WITH bars AS (
+  SELECT permaticker, date, close_price_adjusted / close_price AS dividend, close_price_unadjusted / close_price AS split
+  FROM price_history
+  WHERE permaticker IS NOT NULL AND date IS NOT NULL AND close_price IS NOT NULL AND close_price <> 0),
+f AS (SELECT permaticker, date, 'dividend' AS kind, dividend AS factor FROM bars WHERE dividend IS NOT NULL
+      UNION ALL SELECT permaticker, date, 'split', split FROM bars WHERE split IS NOT NULL),
+d AS (SELECT permaticker, kind, date, min(factor) AS lo, max(factor) AS hi FROM f GROUP BY 1, 2, 3),
+p AS (SELECT *, lag(date) OVER w AS prev_date, lag(lo) OVER w AS prev_lo, lag(hi) OVER w AS prev_hi
+      FROM d WINDOW w AS (PARTITION BY permaticker, kind ORDER BY date))
+SELECT permaticker,
+       CASE WHEN kind = 'dividend' THEN 'dividend_factor_fell' ELSE 'split_factor_changed' END AS "check",
+       prev_date, date, prev_lo AS prev_factor_low, prev_hi AS prev_factor_high, lo AS factor_low, hi AS factor_high
+FROM p
+WHERE prev_date IS NOT NULL AND (
+  (kind = 'dividend' AND lo < prev_hi * (1 - {FACTOR_TOLERANCE!r}))
+  OR (kind = 'split' AND greatest(hi, prev_hi) > least(lo, prev_lo) * (1 + {FACTOR_TOLERANCE!r})))
+"""
