@@ -324,26 +324,32 @@ def price_history_gaps(history: DataFrame) -> DataFrame:
     return traded.join(rows, ["permaticker", "date"], "left_anti").select("permaticker", "date")
 
 
-# Relative tolerance for comparing adjustment factors of neighbouring bars.
-FACTOR_TOLERANCE = 1e-6
+# Prices are published to this many decimals; a factor is trusted only as far
+# as rounding each price by half a unit of the last decimal allows.
+PRICE_DECIMALS = 4
 
 
-def adjustment_breaks(history: DataFrame, tolerance: float = FACTOR_TOLERANCE) -> DataFrame:
+def adjustment_breaks(history: DataFrame, price_decimals: int = PRICE_DECIMALS) -> DataFrame:
     """Neighbouring stored bars whose price adjustment factors break the rules.
 
-    Two factors are read off each bar with a non-zero close:
-    ``dividend`` = adjusted close / close and ``split`` = unadjusted close /
-    close. A fully restated history only loses dividend adjustment going
-    forward in time, so a dividend factor that falls from one stored date to
-    the next means earlier bars were not restated (``dividend_factor_fell``).
-    A split factor that changes between neighbouring dates marks a split the
-    vendor applied between them (``split_factor_changed``); each one should
-    be matched by a corporate action.
-
-    Repeated bars of one (security, date) are all kept: a date's factors are
-    summarised as their lowest and highest value, and a break is reported
-    when some bar of the date falls below, or for splits differs from, some
-    bar of the previous date that has the same factor.
+    Two factors are read off each bar: ``dividend`` = adjusted close / close
+    and ``split`` = unadjusted close / close. A fully restated history only
+    loses dividend adjustment going forward in time, so a dividend factor
+    that falls from one stored date to the next means earlier bars were not
+    restated (``dividend_factor_fell``). A split factor that changes between
+    neighbouring dates marks a split the vendor applied between them
+    (``split_factor_changed``); each one should be matched by a corporate
+    action.
+
+    Published prices are rounded, so a factor f = a / c is only known to
+    within e = h * (1 + |f|) / (|c| - h), h being half a unit of the last
+    published decimal; a bar whose close is within h of zero carries no
+    factor. A change is reported only when the factors of the two dates
+    cannot be reconciled within these bounds. Repeated bars of one (security,
+    date) are all kept: a break is reported when some bar of the date is
+    below (for splits: apart from) some bar of the previous date that has the
+    same factor, beyond rounding; the result shows the lowest and highest
+    factor of both dates.
 
     The rows are hash-partitioned by security once, before the two factors
     are split apart, so the per-date reduction and the date-ordered window
@@ -351,32 +357,39 @@ def adjustment_breaks(history: DataFrame, tolerance: float = FACTOR_TOLERANCE) -
     stored bars are bounded by its trading days, and the window buffer spills
     to disk.
     """
+    half_unit = 0.5 * 10.0 ** -price_decimals
     close = F.col("close_price")
+
+    def factor(kind: str, price: str) -> Column:
+        f = F.col(price) / close
+        err = F.lit(half_unit) * (1 + F.abs(f)) / (F.abs(close) - F.lit(half_unit))
+        return F.struct(F.lit(kind).alias("kind"), f.alias("factor"), err.alias("err"))
+
     factors = (
         history.select("permaticker", "date", "close_price", "close_price_adjusted", "close_price_unadjusted")
-        .where(F.col("permaticker").isNotNull() & F.col("date").isNotNull() & close.isNotNull() & (close != 0))
+        .where(F.col("permaticker").isNotNull() & F.col("date").isNotNull() & (F.abs(close) > half_unit))
         .repartition("permaticker")
         .select(
             "permaticker", "date",
-            F.explode(F.array(
-                F.struct(F.lit("dividend").alias("kind"), (F.col("close_price_adjusted") / close).alias("factor")),
-                F.struct(F.lit("split").alias("kind"), (F.col("close_price_unadjusted") / close).alias("factor")),
-            )).alias("f"),
+            F.explode(F.array(factor("dividend", "close_price_adjusted"), factor("split", "close_price_unadjusted"))).alias("f"),
         )
-        .select("permaticker", "date", "f.kind", "f.factor")
+        .select("permaticker", "date", "f.kind", "f.factor", "f.err")
         .where(F.col("factor").isNotNull())
     )
     per_date = factors.groupBy("permaticker", "kind", "date").agg(
-        F.min("factor").alias("factor_low"), F.max("factor").alias("factor_high"))
+        F.min("factor").alias("factor_low"),
+        F.max("factor").alias("factor_high"),
+        F.min(F.col("factor") + F.col("err")).alias("_low_upper"),
+        F.max(F.col("factor") - F.col("err")).alias("_high_lower"),
+    )
     order = Window.partitionBy("permaticker", "kind").orderBy("date")
     paired = per_date.select(
         "*",
-        F.lag("date").over(order).alias("prev_date"),
-        F.lag("factor_low").over(order).alias("prev_factor_low"),
-        F.lag("factor_high").over(order).alias("prev_factor_high"),
+        *[F.lag(c).over(order).alias(f"prev{c}" if c.startswith("_") else f"prev_{c}")
+          for c in ("date", "factor_low", "factor_high", "_low_upper", "_high_lower")],
     ).where(F.col("prev_date").isNotNull())
-    fell = F.col("factor_low") < F.col("prev_factor_high") * (1 - tolerance)
-    changed = F.greatest("factor_high", "prev_factor_high") > F.least("factor_low", "prev_factor_low") * (1 + tolerance)
+    fell = F.col("_low_upper") < F.col("prev_high_lower")
+    changed = F.greatest("_high_lower", "prev_high_lower") > F.least("_low_upper", "prev_low_upper")
     check = (F.when((F.col("kind") == "dividend") & fell, F.lit("dividend_factor_fell"))
              .when((F.col("kind") == "split") & changed, F.lit("split_factor_changed")))
     return paired.select(
@@ -526,19 +539,23 @@ WHERE NOT EXISTS (SELECT 1 FROM price_history h WHERE h.permaticker = s.permatic
 
 ADJUSTMENT_BREAKS_SQL = f"""
 WITH bars AS (
-  SELECT permaticker, date, close_price_adjusted / close_price AS dividend, close_price_unadjusted / close_price AS split
+  SELECT permaticker, date, close_price AS c, close_price_adjusted / close_price AS dividend,
+         close_price_unadjusted / close_price AS split
   FROM price_history
-  WHERE permaticker IS NOT NULL AND date IS NOT NULL AND close_price IS NOT NULL AND close_price <> 0),
-f AS (SELECT permaticker, date, 'dividend' AS kind, dividend AS factor FROM bars WHERE dividend IS NOT NULL
-      UNION ALL SELECT permaticker, date, 'split', split FROM bars WHERE split IS NOT NULL),
-d AS (SELECT permaticker, kind, date, min(factor) AS lo, max(factor) AS hi FROM f GROUP BY 1, 2, 3),
-p AS (SELECT *, lag(date) OVER w AS prev_date, lag(lo) OVER w AS prev_lo, lag(hi) OVER w AS prev_hi
+  WHERE permaticker IS NOT NULL AND date IS NOT NULL AND abs(close_price) > {0.5 * 10.0 ** -PRICE_DECIMALS!r}),
+f AS (SELECT permaticker, date, 'dividend' AS kind, dividend AS factor, c FROM bars WHERE dividend IS NOT NULL
+      UNION ALL SELECT permaticker, date, 'split', split, c FROM bars WHERE split IS NOT NULL),
+e AS (SELECT *, {0.5 * 10.0 ** -PRICE_DECIMALS!r} * (1 + abs(factor)) / (abs(c) - {0.5 * 10.0 ** -PRICE_DECIMALS!r}) AS err FROM f),
+d AS (SELECT permaticker, kind, date, min(factor) AS lo, max(factor) AS hi,
+             min(factor + err) AS lo_up, max(factor - err) AS hi_down FROM e GROUP BY 1, 2, 3),
+p AS (SELECT *, lag(date) OVER w AS prev_date, lag(lo) OVER w AS prev_lo, lag(hi) OVER w AS prev_hi,
+             lag(lo_up) OVER w AS prev_lo_up, lag(hi_down) OVER w AS prev_hi_down
       FROM d WINDOW w AS (PARTITION BY permaticker, kind ORDER BY date))
 SELECT permaticker,
        CASE WHEN kind = 'dividend' THEN 'dividend_factor_fell' ELSE 'split_factor_changed' END AS "check",
        prev_date, date, prev_lo AS prev_factor_low, prev_hi AS prev_factor_high, lo AS factor_low, hi AS factor_high
 FROM p
 WHERE prev_date IS NOT NULL AND (
-  (kind = 'dividend' AND lo < prev_hi * (1 - {FACTOR_TOLERANCE!r}))
-  OR (kind = 'split' AND greatest(hi, prev_hi) > least(lo, prev_lo) * (1 + {FACTOR_TOLERANCE!r})))
+  (kind = 'dividend' AND lo_up < prev_hi_down)
+  OR (kind = 'split' AND greatest(hi_down, prev_hi_down) > least(lo_up, prev_lo_up)))
 """

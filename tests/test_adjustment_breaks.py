@@ -1,6 +1,6 @@
 import datetime as dt
 
-from pricelake.operators.quality import FACTOR_TOLERANCE, adjustment_breaks
+from pricelake.operators.quality import PRICE_DECIMALS, adjustment_breaks
 from pricelake.specs import PRICE_SCHEMA
 
 
@@ -10,24 +10,31 @@ def bars(spark, points):
     return spark.createDataFrame(rows, PRICE_SCHEMA)
 
 
-def brute_force(points, tol=FACTOR_TOLERANCE):
-    """Pair each date with the previous date that has the factor, by plain loops."""
+def brute_force(points, decimals=PRICE_DECIMALS):
+    """Pair each date with the previous date that has the factor, by plain loops.
+
+    Each factor a / c carries the rounding bound h * (1 + |f|) / (|c| - h).
+    """
+    h = 0.5 * 10.0 ** -decimals
     want = set()
     for kind, pos in (("dividend", 3), ("split", 4)):
         per_date = {}
         for p in points:
             k, d, c = p[0], p[1], p[2]
-            if k is None or d is None or c is None or c == 0 or p[pos] is None:
+            if k is None or d is None or c is None or abs(c) <= h or p[pos] is None:
                 continue
-            per_date.setdefault((k, d), []).append(p[pos] / c)
+            f = p[pos] / c
+            per_date.setdefault((k, d), []).append((f, h * (1 + abs(f)) / (abs(c) - h)))
         for k in {key for key, _ in per_date}:
             dates = sorted(d for kk, d in per_date if kk == k)
             for prev, cur in zip(dates, dates[1:]):
                 a, b = per_date[(k, prev)], per_date[(k, cur)]
-                if kind == "dividend" and min(b) < max(a) * (1 - tol):
-                    want.add((k, "dividend_factor_fell", prev, cur, min(a), max(a), min(b), max(b)))
-                if kind == "split" and max(a + b) > min(a + b) * (1 + tol):
-                    want.add((k, "split_factor_changed", prev, cur, min(a), max(a), min(b), max(b)))
+                shown = (min(f for f, _ in a), max(f for f, _ in a), min(f for f, _ in b), max(f for f, _ in b))
+                if kind == "dividend" and any(fb + eb < fa - ea for fa, ea in a for fb, eb in b):
+                    want.add((k, "dividend_factor_fell", prev, cur, *shown))
+                both = a + b
+                if kind == "split" and any(fx - ex > fy + ey for fx, ex in both for fy, ey in both):
+                    want.add((k, "split_factor_changed", prev, cur, *shown))
     return want
 
 
@@ -44,6 +51,11 @@ def test_adjustment_breaks_brute_force(spark):
         (3, d(2024, 1, 8), 10.0, 10.0, 10.0),
         # NULL key and NULL date rows are left out
         (None, d(2024, 1, 2), 1.0, 0.5, 1.0), (4, None, 1.0, 0.5, 1.0), (4, d(2024, 1, 2), 1.0, 1.0, 1.0),
+        # prices rounded to 4 decimals: factors that differ only by rounding are not breaks
+        (5, d(2016, 1, 4), 32.0246, 32.0246, 96.0739), (5, d(2016, 1, 5), 31.6267, 31.6266, 94.8801),
+        # a small fall far beyond rounding, and a close within rounding of zero that carries no factor
+        (6, d(2024, 1, 2), 100.0, 99.0, 100.0), (6, d(2024, 1, 3), 100.0, 98.99, 100.0),
+        (6, d(2024, 1, 4), 0.00004, 1.0, 1.0), (6, d(2024, 1, 5), 100.0, 99.0, 100.0),
     ]
     got = {tuple(r) for r in adjustment_breaks(bars(spark, points)).collect()}
     want = brute_force(points)
@@ -52,6 +64,7 @@ def test_adjustment_breaks_brute_force(spark):
         (2, "dividend_factor_fell", d(2024, 1, 5)),
         (2, "split_factor_changed", d(2024, 1, 8)),
         (3, "dividend_factor_fell", d(2024, 1, 3)),
+        (6, "dividend_factor_fell", d(2024, 1, 3)),
     }
 
 
