@@ -161,6 +161,11 @@ def price_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.price_history_gaps(_t(spark, tables_dir, "price_history"))
 
 
+def bar_consistency_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars with a non-positive price, low above high, open or close outside the range, or negative volume."""
+    return quality.bar_consistency_violations(_t(spark, tables_dir, "price_history"))
+
+
 def adjustment_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighbouring stored bars whose dividend factor falls or whose split factor changes."""
     return quality.adjustment_breaks(_t(spark, tables_dir, "price_history"))

@@ -398,6 +398,27 @@ def adjustment_breaks(history: DataFrame, price_decimals: int = PRICE_DECIMALS)
     ).where(F.col("check").isNotNull())
 
 
+def bar_consistency_violations(history: DataFrame) -> DataFrame:
+    """One row per stored bar and broken bar rule, as (permaticker, date, rule).
+
+    The rules: every price is positive, the low is not above the high, the
+    open and the close lie within [low, high], and the volume is not
+    negative. A NULL value breaks no rule. Each bar is judged on its own, so
+    the check is a filter over the scan with no shuffle.
+    """
+    o, h, lo, c = (F.col(n) for n in ("open_price", "high_price", "low_price", "close_price"))
+    rules = [
+        ("non_positive_price", (o <= 0) | (h <= 0) | (lo <= 0) | (c <= 0) | (F.col("close_price_adjusted") <= 0)
+         | (F.col("close_price_unadjusted") <= 0)),
+        ("low_above_high", lo > h),
+        ("open_outside_range", (o < lo) | (o > h)),
+        ("close_outside_range", (c < lo) | (c > h)),
+        ("negative_volume", F.col("volume") < 0),
+    ]
+    checks = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]
+    return history.select("permaticker", "date", _explode_named(checks).alias("rule"))
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Exact row count of each named table, as (table_name, n)."""
     return union_all([
@@ -559,3 +580,14 @@ WHERE prev_date IS NOT NULL AND (
   (kind = 'dividend' AND lo_up < prev_hi_down)
   OR (kind = 'split' AND greatest(hi_down, prev_hi_down) > least(lo_up, prev_lo_up)))
 """
+
+BAR_CONSISTENCY_VIOLATIONS_SQL = """
+SELECT permaticker, date, rule FROM (
+  SELECT permaticker, date, 'non_positive_price' AS rule FROM price_history
+  WHERE open_price <= 0 OR high_price <= 0 OR low_price <= 0 OR close_price <= 0
+     OR close_price_adjusted <= 0 OR close_price_unadjusted <= 0
+  UNION ALL SELECT permaticker, date, 'low_above_high' FROM price_history WHERE low_price > high_price
+  UNION ALL SELECT permaticker, date, 'open_outside_range' FROM price_history WHERE open_price < low_price OR open_price > high_price
+  UNION ALL SELECT permaticker, date, 'close_outside_range' FROM price_history WHERE close_price < low_price OR close_price > high_price
+  UNION ALL SELECT permaticker, date, 'negative_volume' FROM price_history WHERE volume < 0)
+"""

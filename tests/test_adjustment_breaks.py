@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 from pricelake.operators.quality import PRICE_DECIMALS, adjustment_breaks
 from pricelake.specs import PRICE_SCHEMA
@@ -72,3 +73,38 @@ def test_adjustment_breaks_shuffles_once(spark):
     points = [(k, dt.date(2024, 1, 1) + dt.timedelta(days=i), 10.0, 9.0 + i / 10, 10.0) for k in range(4) for i in range(5)]
     plan = adjustment_breaks(bars(spark, points))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_bar_consistency_violations_brute_force(spark):
+    from pricelake.operators.quality import bar_consistency_violations
+
+    d = dt.date
+    rows = [
+        (1, d(2024, 1, 2), 10.0, 11.0, 9.0, 10.5, 100.0, 10.5, 10.5, None),  # a valid bar
+        (1, d(2024, 1, 3), 12.0, 11.0, 9.0, 8.0, -1.0, 8.0, 8.0, None),  # open above high, close below low, negative volume
+        (2, d(2024, 1, 2), 0.0, 1.0, 2.0, 1.5, 5.0, 1.5, 1.5, None),  # zero open, low above high, open and close below low
+        (2, d(2024, 1, 3), None, None, None, None, None, None, None, None),  # all NULL: no rule broken
+        (2, d(2024, 1, 3), 1.0, None, 1.0, 1.0, None, -1.0, 1.0, None),  # repeated key, negative adjusted close
+        (None, None, 5.0, 4.0, 3.0, 3.5, 1.0, 3.5, 3.5, None),  # NULL key still checked
+    ]
+    got = Counter(tuple(r) for r in bar_consistency_violations(spark.createDataFrame(rows, PRICE_SCHEMA)).collect())
+
+    def broken(r):
+        _, _, o, h, lo, c, v, a, u, _ = r
+        gt = lambda x, y: x is not None and y is not None and x > y
+        out = []
+        if any(x is not None and x <= 0 for x in (o, h, lo, c, a, u)):
+            out.append("non_positive_price")
+        if gt(lo, h):
+            out.append("low_above_high")
+        if gt(lo, o) or gt(o, h):
+            out.append("open_outside_range")
+        if gt(lo, c) or gt(c, h):
+            out.append("close_outside_range")
+        if v is not None and v < 0:
+            out.append("negative_volume")
+        return [(r[0], r[1], rule) for rule in out]
+
+    want = Counter(x for r in rows for x in broken(r))
+    assert got == want
+    assert sum(want.values()) == 9
