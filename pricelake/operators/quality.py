@@ -351,11 +351,11 @@ def adjustment_breaks(history: DataFrame, price_decimals: int = PRICE_DECIMALS)
     same factor, beyond rounding; the result shows the lowest and highest
     factor of both dates.
 
-    The rows are hash-partitioned by security once, before the two factors
-    are split apart, so the per-date reduction and the date-ordered window
-    reuse that partitioning and the plan has a single exchange. A security's
-    stored bars are bounded by its trading days, and the window buffer spills
-    to disk.
+    Bars are reduced per (security, factor, date) with map-side partial
+    aggregation before the first exchange, so repeated copies of a bar are
+    folded where they are read; the date-ordered window then shuffles one row
+    per security, factor and date, bounded by the trading calendar however
+    many copies a security's bars have.
     """
     half_unit = 0.5 * 10.0 ** -price_decimals
     close = F.col("close_price")
@@ -368,7 +368,6 @@ def adjustment_breaks(history: DataFrame, price_decimals: int = PRICE_DECIMALS)
     factors = (
         history.select("permaticker", "date", "close_price", "close_price_adjusted", "close_price_unadjusted")
         .where(F.col("permaticker").isNotNull() & F.col("date").isNotNull() & (F.abs(close) > half_unit))
-        .repartition("permaticker")
         .select(
             "permaticker", "date",
             F.explode(F.array(factor("dividend", "close_price_adjusted"), factor("split", "close_price_unadjusted"))).alias("f"),

@@ -69,10 +69,12 @@ def test_adjustment_breaks_brute_force(spark):
     }
 
 
-def test_adjustment_breaks_shuffles_once(spark):
+def test_adjustment_breaks_reduces_before_shuffling(spark):
     points = [(k, dt.date(2024, 1, 1) + dt.timedelta(days=i), 10.0, 9.0 + i / 10, 10.0) for k in range(4) for i in range(5)]
     plan = adjustment_breaks(bars(spark, points))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    first_exchange = plan.rindex("Exchange hashpartitioning")
+    assert "partial_min" in plan[first_exchange:], plan
+    assert plan.count("Exchange hashpartitioning") == 2, plan
 
 
 def test_bar_consistency_violations_brute_force(spark):
