@@ -403,7 +403,8 @@ def bar_consistency_violations(history: DataFrame) -> DataFrame:
     The rules: every price is positive, the low is not above the high, the
     open and the close lie within [low, high], and the volume is not
     negative. A NULL value breaks no rule. Each bar is judged on its own, so
-    the check is a filter over the scan with no shuffle.
+    the check is a filter over the scan with no shuffle; a bar that breaks
+    no rule leaves at the filter.
     """
     o, h, lo, c = (F.col(n) for n in ("open_price", "high_price", "low_price", "close_price"))
     rules = [
@@ -414,8 +415,13 @@ def bar_consistency_violations(history: DataFrame) -> DataFrame:
         ("close_outside_range", (c < lo) | (c > h)),
         ("negative_volume", F.col("volume") < 0),
     ]
-    checks = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]
-    return history.select("permaticker", "date", _explode_named(checks).alias("rule"))
+    broken = [F.coalesce(cond, F.lit(False)) for _, cond in rules]
+    any_broken = broken[0]
+    for b in broken[1:]:
+        any_broken = any_broken | b
+    checks = [F.when(b, F.lit(name)) for (name, _), b in zip(rules, broken)]
+    # Valid bars are dropped by a plain filter, so only broken ones are exploded.
+    return history.where(any_broken).select("permaticker", "date", _explode_named(checks).alias("rule"))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
