@@ -166,6 +166,11 @@ def bar_consistency_violations(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.bar_consistency_violations(_t(spark, tables_dir, "price_history"))
 
 
+def repeated_bar_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive stored bars that repeat the bar before them, as a stale feed leaves."""
+    return quality.repeated_bar_runs(_t(spark, tables_dir, "price_history"))
+
+
 def adjustment_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighbouring stored bars whose dividend factor falls or whose split factor changes."""
     return quality.adjustment_breaks(_t(spark, tables_dir, "price_history"))

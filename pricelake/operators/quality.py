@@ -424,6 +424,50 @@ def bar_consistency_violations(history: DataFrame) -> DataFrame:
     return history.where(any_broken).select("permaticker", "date", _explode_named(checks).alias("rule"))
 
 
+_BAR_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
+
+
+def repeated_bar_runs(history: DataFrame) -> DataFrame:
+    """Runs of consecutive stored bars that repeat the bar before them.
+
+    A feed that re-sends yesterday's bar leaves a run of dates with the same
+    open, high, low, close and volume. Bars are compared in date order per
+    security (distinct bars of one date ordered by their values, exact copies
+    counted once); a run is reported as (permaticker, first_date, last_date,
+    bars, close_price) when it holds at least two bars. Bars without a close
+    are not compared.
+
+    Exact copies are removed with map-side partial aggregation before the
+    first exchange; the window and the per-run grouping share the
+    partitioning by security.
+    """
+    bars = (
+        history.select("permaticker", "date", *_BAR_VALUES)
+        .where(F.col("permaticker").isNotNull() & F.col("date").isNotNull() & F.col("close_price").isNotNull())
+        .distinct()
+    )
+    order = Window.partitionBy("permaticker").orderBy("date", *_BAR_VALUES)
+    same = F.lag("date").over(order).isNotNull()
+    for c in _BAR_VALUES:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(order))
+    flagged = bars.select("permaticker", "date", *_BAR_VALUES, (~same).cast("int").alias("_starts"))
+    runs = flagged.select(
+        "permaticker", "date", "close_price",
+        F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"),
+    )
+    return (
+        runs.groupBy("permaticker", "_run")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count(F.lit(1)).alias("bars"),
+            F.first("close_price").alias("close_price"),
+        )
+        .where(F.col("bars") > 1)
+        .select("permaticker", "first_date", "last_date", "bars", "close_price")
+    )
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Exact row count of each named table, as (table_name, n)."""
     return union_all([
@@ -596,3 +640,19 @@ SELECT permaticker, date, rule FROM (
   UNION ALL SELECT permaticker, date, 'close_outside_range' FROM price_history WHERE close_price < low_price OR close_price > high_price
   UNION ALL SELECT permaticker, date, 'negative_volume' FROM price_history WHERE volume < 0)
 """
+
+REPEATED_BAR_RUNS_SQL = """
+WITH b AS (SELECT DISTINCT permaticker, date, open_price, high_price, low_price, close_price, volume FROM price_history
+           WHERE permaticker IS NOT NULL AND date IS NOT NULL AND close_price IS NOT NULL),
+l AS (SELECT *, CASE WHEN lag(date) OVER w IS NOT NULL
+                      AND open_price IS NOT DISTINCT FROM lag(open_price) OVER w
+                      AND high_price IS NOT DISTINCT FROM lag(high_price) OVER w
+                      AND low_price IS NOT DISTINCT FROM lag(low_price) OVER w
+                      AND close_price IS NOT DISTINCT FROM lag(close_price) OVER w
+                      AND volume IS NOT DISTINCT FROM lag(volume) OVER w THEN 0 ELSE 1 END AS starts
+      FROM b WINDOW w AS (PARTITION BY permaticker ORDER BY date, open_price, high_price, low_price, close_price, volume)),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY permaticker ORDER BY date, open_price, high_price, low_price, close_price, volume
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM l)
+SELECT permaticker, min(date) AS first_date, max(date) AS last_date, count(*) AS bars, min(close_price) AS close_price
+FROM r GROUP BY permaticker, run HAVING count(*) > 1
+"""

@@ -110,3 +110,42 @@ def test_bar_consistency_violations_brute_force(spark):
     want = Counter(x for r in rows for x in broken(r))
     assert got == want
     assert sum(want.values()) == 9
+
+
+def test_repeated_bar_runs_brute_force(spark):
+    from pricelake.operators.quality import repeated_bar_runs
+
+    d = dt.date
+
+    def bar(k, day, c, v=100.0, o=1.0):
+        return (k, d(2024, 1, day), o, 5.0, 0.5, c, v, c, c, None)
+
+    rows = [
+        bar(1, 2, 2.0), bar(1, 3, 2.0), bar(1, 4, 2.0), bar(1, 5, 3.0), bar(1, 8, 3.0),  # runs 2-4 and 5-8
+        bar(1, 8, 3.0),  # an exact copy counts once
+        bar(2, 2, 2.0), bar(2, 3, 2.0, v=101.0), bar(2, 4, 2.0),  # volume differs: no run
+        bar(3, 2, 4.0), bar(3, 2, 4.0, o=2.0), bar(3, 3, 4.0, o=2.0),  # two bars on one date, the second repeated
+        bar(4, 2, None), bar(4, 3, None),  # no close: not compared
+        bar(None, 2, 1.0), bar(None, 3, 1.0),  # NULL key left out
+    ]
+    got = {tuple(r) for r in repeated_bar_runs(spark.createDataFrame(rows, PRICE_SCHEMA)).collect()}
+
+    want = set()
+    usable = sorted({r[:7] for r in rows if r[0] is not None and r[1] is not None and r[5] is not None})
+    for k in {r[0] for r in usable}:
+        seq = [r for r in usable if r[0] == k]
+        run = [seq[0]]
+        for prev, cur in zip(seq, seq[1:]):
+            if cur[2:] == prev[2:]:
+                run.append(cur)
+            else:
+                if len(run) > 1:
+                    want.add((k, run[0][1], run[-1][1], len(run), run[0][5]))
+                run = [cur]
+        if len(run) > 1:
+            want.add((k, run[0][1], run[-1][1], len(run), run[0][5]))
+    assert got == want == {
+        (1, d(2024, 1, 2), d(2024, 1, 4), 3, 2.0),
+        (1, d(2024, 1, 5), d(2024, 1, 8), 2, 3.0),
+        (3, d(2024, 1, 2), d(2024, 1, 3), 2, 4.0),
+    }
