@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import fingerprints, language, lengths, mixing, neighbours, ngram_join, packing, toxicity
+from pricelake.llm import attention_lm, fingerprints, language, lengths, mixing, neighbours, ngram_join, packing, repeats, toxicity
 from pricelake.llm.tokens import tokenizer_file
 
 
@@ -64,3 +64,14 @@ def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least 0.85 of their 4-word shingles."""
     return ngram_join.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages that also occur elsewhere."""
+    found = repeats.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc.doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under an attention model and a word baseline; a seventh is held out."""
+    return attention_lm.score_documents(table(spark, tables_dir, "documents"), split_of(7) == 2, tokenizer_file())

@@ -155,7 +155,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample_per_class: int = 5
     return fit_severity(pairs, np.array(rows["toxic"].to_pylist()))
 
 
-def grade_toxicity(docs: DataFrame, model: SeverityModel, reject_from: float = 0.5) -> DataFrame:
+def grade_toxicity(docs: DataFrame, model: SeverityModel, reject_from: float = 0.2) -> DataFrame:
     """All columns of ``docs`` in a struct ``doc``, with expected_severity (0 to 3) and toxic.
 
     ``toxic`` is true where a grade above 0 has at least the chance
