@@ -25,17 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.llm.shared import in_map, membership_map, written
 from pricelake.llm.text import text_slices
 
 #: Bytes of the grams that anchors are chosen by.
 GRAM = 24
 #: String starts handled at once.
 STEP = 1 << 19
-#: Bits of the map of undecided units; more of them than bits only make rounds slower.
-MAP_BITS = 27
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
-UNIT = "row long, start long, stop long, core long, hull long"
+UNIT = "row long, start int, stop int, core long, hull long"
 
 
 @lru_cache(maxsize=1)
@@ -105,8 +104,7 @@ def units(data: np.ndarray, starts: np.ndarray, length: int, widths: tuple[int,
             if level == len(undecided):
                 yield start[first] + begin, start[last] + begin, core, stretches.hashes(start[first], start[last] + length)
                 break
-            slot = (core & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
-            keep = np.repeat((undecided[level][slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0, last - first + 1)
+            keep = np.repeat(in_map(undecided[level], core), last - first + 1)
             start, anchor = start[keep], anchor[keep]
             if not len(start):
                 break
@@ -127,34 +125,25 @@ def corpus_units(rows: DataFrame, length: int, widths: tuple[int, ...], undecide
             for first, last, core, hull in units(data, starts, length, widths, shared.value):
                 doc = np.searchsorted(ends, first, side="right")
                 before = ends[doc] - np.array([len(t) for t in texts])[doc]
-                yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(doc)), pa.array(first - before), pa.array(last + length - before),
+                yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(doc)), pa.array((first - before).astype(np.int32)), pa.array((last + length - before).astype(np.int32)),
                                                   pa.array(core.view(np.int64)), pa.array(hull.view(np.int64))], names=["row", "start", "stop", "core", "hull"])
 
     return rows.mapInArrow(cut, UNIT)
 
 
-def bitmap(cores: DataFrame) -> np.ndarray:
-    """A bit for each ``core``, by its low MAP_BITS bits: of fixed size, whatever the number of rows."""
-    slot = F.col("core").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
-    words = cores.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(1 << (MAP_BITS - 6), dtype="<i8")
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out.view(np.uint8)
-
-
-def repeated_ranges(rows: DataFrame, length: int, cell: int = 32) -> DataFrame:
+def repeated_ranges(rows: DataFrame, length: int, cells: tuple[int, ...] = (48, 8)) -> DataFrame:
     """(row, start, stop) byte ranges, overlapping, that cover exactly the strings found more than once."""
-    widths = (length - GRAM + 1, *([cell] if length - GRAM + 1 > 2 * cell else []), 1)
+    widths = (length - GRAM + 1, *(c for c in cells if 2 * c < length - GRAM + 1), 1)
     undecided: list[np.ndarray] = []
     ranges = []
     for level in range(len(widths)):
-        found = corpus_units(rows, length, widths[: level + 1], list(undecided)).checkpoint()
+        found = corpus_units(rows, length, widths[: level + 1], list(undecided))
+        found = written(found, f"repeat-units-{widths[level]}")
         groups = found.groupBy("core").agg(F.count("*").alias("n"), F.min("hull").alias("low"), F.max("hull").alias("high")).where("n > 1")
         settled = groups.where("low = high").select("core")
         ranges.append(found.join(settled, "core").select("row", "start", "stop"))
         if level < len(widths) - 1:
-            undecided.append(bitmap(groups.where("low != high")))
+            undecided.append(membership_map(groups.where("low != high"), "core"))
     out = ranges[0]
     for more in ranges[1:]:
         out = out.unionByName(more)
@@ -189,10 +178,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool =
                 out.append((len(data), removed, [{"start": a, "stop": b} for a, b in spans], kept))
             sizes, removed, spans, kept = zip(*out)
             yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                                              pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), pa.array(kept, pa.binary())],
+                                              pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))), pa.array(kept, pa.binary())],
                                              names=["doc", "n_bytes", "n_removed", "spans", "kept"])
 
-    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
+    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, n_bytes long, n_removed long, spans array<struct<start: int, stop: int>>, kept binary"
     return joined.mapInArrow(cut, schema)
 
 
