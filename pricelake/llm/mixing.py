@@ -93,9 +93,11 @@ def mix_sources(docs: DataFrame, weigh=cycling_weights, epochs: float = 3.0, see
             .join(ends.drop("left"), F.col("s").eqNullSafe(F.col("end_source")), "left")
             .join(last, F.col("s").eqNullSafe(F.col("last_source")), "left")
             .select("s", "source_size", "target", "passes", "end_range", "end_drawn"))
+    # A row per hash range, so that a large source's documents are dealt out.
+    plan = (counted.select("source", F.col("range").alias("r")).join(plan, F.col("source").eqNullSafe(F.col("s"))).drop("source"))
     partial = (F.col("range") < F.col("end_range")) | ((F.col("range") == F.col("end_range")) & (F.col("drawn") <= F.col("end_drawn")))
     copies = F.col("passes") + F.coalesce(partial, F.lit(False)).cast("long")
-    return (rows.join(plan, F.col("source").eqNullSafe(F.col("s")))
+    return (rows.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
             .select("doc", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")))
 
 
