@@ -17,9 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.llm.shared import in_map, membership_map, written
 from pricelake.llm.text import bounded_sample, text_slices
 from pricelake.operators.components import connected_components
 
@@ -140,6 +141,23 @@ def ngram_profiles(docs: DataFrame, rule: Similarity) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, n_shingles long, digest binary, early array<long>")
 
 
+def only_shared(sets: DataFrame) -> DataFrame:
+    """Leave out early n-grams that no other set has among its own; ``places`` keeps where the rest were."""
+    counts = sets.select(F.explode("early").alias("gram")).groupBy("gram").count().where("count > 1")
+    shared = sets.sparkSession.sparkContext.broadcast(membership_map(counts, "gram"))
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, ends = batch.column("early").flatten().to_numpy(), np.cumsum(batch.column("early").value_lengths().to_numpy())
+            place = np.arange(len(grams)) - np.repeat(np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0)) if len(ends) else np.arange(0)
+            keep = in_map(shared.value, grams.view(np.uint64))
+            offsets = pa.array(np.concatenate([[0], np.concatenate([[0], np.cumsum(keep)])[ends]]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_shingles"), pa.ListArray.from_arrays(offsets, pa.array(grams[keep])),
+                                              pa.ListArray.from_arrays(offsets, pa.array(place[keep].astype(np.int32)))], names=["id", "n_shingles", "early", "places"])
+
+    return sets.select("id", "n_shingles", "early").mapInArrow(reduce, "id long, n_shingles long, early array<long>, places array<int>")
+
+
 def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id that links reach) for every document.
 
@@ -149,22 +167,28 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     count and get no component. An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = ngram_profiles(docs, rule).checkpoint()
+    profiles = written(ngram_profiles(docs, rule), "ngram-profiles")
     own = profiles.where("n_shingles > 0 and doc_id is not null")
     distinct = own.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    kept = own.select(F.col("doc_id").alias("id"), "n_shingles", "early").join(distinct.select("id"), "id", "left_semi").checkpoint()
+    kept = own.withColumnRenamed("doc_id", "id").join(distinct.select("id"), "id", "left_semi")
+    kept = written(only_shared(kept), "ngram-sets")
 
-    # Blocks: sets that share one of their two first n-grams.
+    # Blocks: sets that share one of their two first shared n-grams and have another set of a fitting size there.
     keyed = kept.select("id", "n_shingles", F.explode(F.slice("early", 1, 2)).alias("key"))
-    shared = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("grams")).where("n > 1")
-              .select("key", F.ceil(F.col("grams") / BLOCK_NGRAMS).cast("int").alias("cuts")))
-    placed = keyed.join(shared, "key").groupBy("id").agg(F.collect_set(F.struct("key", F.pmod(F.xxhash64("id", "key"), "cuts").alias("cut"))).alias("blocks"))
-    links = block_links(docs, placed, rule).checkpoint()
+    by_size = Window.partitionBy("key").orderBy("n_shingles", "id")
+    fits = lambda small, large: F.coalesce(100 * small >= rule.percent * large, F.lit(False))
+    size = F.col("n_shingles")
+    keyed = (keyed.withColumn("smaller", F.lag("n_shingles").over(by_size)).withColumn("larger", F.lead("n_shingles").over(by_size))
+             .where(fits(F.col("smaller"), size) | fits(size, F.col("larger"))).select("id", "n_shingles", "key"))
+    cuts = keyed.groupBy("key").agg(F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS).cast("int").alias("cuts"))
+    placed = keyed.join(cuts, "key").groupBy("id").agg(F.collect_set(F.struct("key", F.pmod(F.xxhash64("id", "key"), "cuts").alias("cut"))).alias("blocks"))
+    links = written(block_links(docs, placed, rule), "ngram-links")
     groups = connected_components(links, "a", "b").checkpoint()
 
     # What is left: pairs of different groups that share an early n-gram.
-    grouped = kept.join(groups, F.col("id") == F.col("node"), "left").select("id", "n_shingles", "early", F.coalesce("component", "id").alias("part"))
-    postings = grouped.select(F.posexplode("early").alias("place", "gram"), "id", "part", "n_shingles")
+    grouped = kept.join(groups, F.col("id") == F.col("node"), "left").select("id", "n_shingles", "early", "places", F.coalesce("component", "id").alias("part"))
+    postings = (grouped.select(F.explode(F.arrays_zip("early", "places")).alias("x"), "id", "part", "n_shingles")
+                .select(F.col("x.early").alias("gram"), F.col("x.places").alias("place"), "id", "part", "n_shingles"))
     mixed = (postings.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("gram"))
     mixed = postings.join(mixed, "gram")
     a, b = mixed.alias("a"), mixed.alias("b")
