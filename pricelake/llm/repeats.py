@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.shared import in_map, membership_map, written
+from pricelake.llm.shared import in_map, membership_map, only_mapped, written
 from pricelake.llm.text import text_slices
 
 #: Bytes of the grams that anchors are chosen by.
@@ -141,7 +141,9 @@ def repeated_ranges(rows: DataFrame, length: int, cells: tuple[int, ...] = (48,
         found = written(found, f"repeat-units-{widths[level]}")
         groups = found.groupBy("core").agg(F.count("*").alias("n"), F.min("hull").alias("low"), F.max("hull").alias("high")).where("n > 1")
         settled = groups.where("low = high").select("core")
-        ranges.append(found.join(settled, "core").select("row", "start", "stop"))
+        settled = written(settled, "repeat-cores")
+        ranges.append(only_mapped(found.select("row", "start", "stop", "core"), "core", membership_map(settled, "core"))
+                      .join(settled, "core").select("row", "start", "stop"))
         if level < len(widths) - 1:
             undecided.append(membership_map(groups.where("low != high"), "core"))
     out = ranges[0]

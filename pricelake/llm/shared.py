@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,15 @@ def in_map(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which of the unsigned 64-bit ``values`` may be in the map; never false for one that is."""
     slot = (values & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+
+
+def only_mapped(rows: DataFrame, column: str, bits: np.ndarray) -> DataFrame:
+    """Rows whose long ``column`` may be in the map: a filter before a join, so that the join moves little else."""
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(column)
+            yield batch.filter(pa.array(in_map(shared.value, values.fill_null(0).to_numpy().view(np.uint64)) & ~values.is_null().to_numpy(zero_copy_only=False)))
+
+    return rows.mapInArrow(keep, rows.schema)
