@@ -6,8 +6,8 @@ that holds for all sets; how few follows from the set's size. Sets that share
 an early n-gram meet in blocks, where a sparse document by n-gram incidence
 matrix times its transpose accumulates their overlaps, and pairs below the
 overlap that their sizes require are discarded. Links found there join most
-groups of near copies. Whatever pairs of different groups still share one of
-those first n-grams are then compared one by one, so no link is lost.
+groups of near copies. Documents of different groups that still share one of
+those first n-grams then meet in further blocks, so no link is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.shared import in_map, membership_map, written
+from pricelake.llm.shared import in_map, membership_map, only_mapped, written
 from pricelake.llm.text import bounded_sample, text_slices
 from pricelake.operators.components import connected_components
 
@@ -28,6 +28,8 @@ ODD = [np.uint64(x | 1) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D0
                                   0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
 #: n-grams that the documents of one block hold together, about.
 BLOCK_NGRAMS = 400_000
+#: And the most documents, about.
+BLOCK_DOCUMENTS = 2000
 
 
 class WordHashes(dict):
@@ -142,20 +144,19 @@ def ngram_profiles(docs: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def only_shared(sets: DataFrame) -> DataFrame:
-    """Leave out early n-grams that no other set has among its own; ``places`` keeps where the rest were."""
+    """Leave out early n-grams that no other set has among its own."""
     counts = sets.select(F.explode("early").alias("gram")).groupBy("gram").count().where("count > 1")
     shared = sets.sparkSession.sparkContext.broadcast(membership_map(counts, "gram"))
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, ends = batch.column("early").flatten().to_numpy(), np.cumsum(batch.column("early").value_lengths().to_numpy())
-            place = np.arange(len(grams)) - np.repeat(np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0)) if len(ends) else np.arange(0)
             keep = in_map(shared.value, grams.view(np.uint64))
             offsets = pa.array(np.concatenate([[0], np.concatenate([[0], np.cumsum(keep)])[ends]]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_shingles"), pa.ListArray.from_arrays(offsets, pa.array(grams[keep])),
-                                              pa.ListArray.from_arrays(offsets, pa.array(place[keep].astype(np.int32)))], names=["id", "n_shingles", "early", "places"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_shingles"), pa.ListArray.from_arrays(offsets, pa.array(grams[keep]))],
+                                             names=["id", "n_shingles", "early"])
 
-    return sets.select("id", "n_shingles", "early").mapInArrow(reduce, "id long, n_shingles long, early array<long>, places array<int>")
+    return sets.select("id", "n_shingles", "early").mapInArrow(reduce, "id long, n_shingles long, early array<long>")
 
 
 def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -173,32 +174,22 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     kept = own.withColumnRenamed("doc_id", "id").join(distinct.select("id"), "id", "left_semi")
     kept = written(only_shared(kept), "ngram-sets")
 
-    # Blocks: sets that share one of their two first shared n-grams and have another set of a fitting size there.
+    # Sets that share one of their two first shared n-grams meet, in one part of a large block.
     keyed = kept.select("id", "n_shingles", F.explode(F.slice("early", 1, 2)).alias("key"))
-    by_size = Window.partitionBy("key").orderBy("n_shingles", "id")
-    fits = lambda small, large: F.coalesce(100 * small >= rule.percent * large, F.lit(False))
-    size = F.col("n_shingles")
-    keyed = (keyed.withColumn("smaller", F.lag("n_shingles").over(by_size)).withColumn("larger", F.lead("n_shingles").over(by_size))
-             .where(fits(F.col("smaller"), size) | fits(size, F.col("larger"))).select("id", "n_shingles", "key"))
-    cuts = keyed.groupBy("key").agg(F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS).cast("int").alias("cuts"))
-    placed = keyed.join(cuts, "key").groupBy("id").agg(F.collect_set(F.struct("key", F.pmod(F.xxhash64("id", "key"), "cuts").alias("cut"))).alias("blocks"))
-    links = written(block_links(docs, placed, rule), "ngram-links")
-    groups = connected_components(links, "a", "b").checkpoint()
-
-    # What is left: pairs of different groups that share an early n-gram.
-    grouped = kept.join(groups, F.col("id") == F.col("node"), "left").select("id", "n_shingles", "early", "places", F.coalesce("component", "id").alias("part"))
-    postings = (grouped.select(F.explode(F.arrays_zip("early", "places")).alias("x"), "id", "part", "n_shingles")
-                .select(F.col("x.early").alias("gram"), F.col("x.places").alias("place"), "id", "part", "n_shingles"))
-    mixed = (postings.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("gram"))
-    mixed = postings.join(mixed, "gram")
-    a, b = mixed.alias("a"), mixed.alias("b")
-    room = F.least(F.col("a.n_shingles") - F.col("a.place"), F.col("b.n_shingles") - F.col("b.place"))
-    possible = (100 + rule.percent) * room >= rule.percent * (F.col("a.n_shingles") + F.col("b.n_shingles"))
-    pairs = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.part") != F.col("b.part")) & possible)
-             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().checkpoint())
-    pair = F.struct(F.xxhash64("a", "b").alias("key"), F.col("a").alias("cut"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id"), pair.alias("block")).groupBy("id").agg(F.collect_set("block").alias("blocks"))
-    more = block_links(docs, wanted, rule)
+    blocks = keyed.groupBy("key").agg(block_cuts()).where("block.n > 1").select("key", "block.cuts")
+    one = F.pmod(F.xxhash64("id", "key"), "cuts")
+    links = written(block_links(docs, fitting(keyed, rule).join(blocks, "key").select("id", F.struct("key", one.alias("a"), one.alias("b")).alias("block")), rule), "ngram-links")
+    groups = written(connected_components(links, "a", "b"), "ngram-groups")
+
+    # What is left: sets of different groups that share any early n-gram. Every two parts of a block meet,
+    # and of n-grams with the same sets only one is used.
+    keyed = (kept.join(groups, F.col("id") == F.col("node"), "left")
+             .select("id", "n_shingles", F.coalesce("component", "id").alias("part"), F.explode("early").alias("key")))
+    blocks = (keyed.groupBy("key").agg(block_cuts(), F.min("part").alias("low"), F.max("part").alias("high"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"))
+              .where("low != high").select("key", "block.*", "ids").dropDuplicates(["n", "ids"]).select("key", "cuts"))
+    rest = fitting(keyed.join(blocks, "key"), rule).withColumn("own", F.pmod(F.xxhash64("id"), "cuts"))
+    rest = rest.select("id", "key", "own", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("other"))
+    more = block_links(docs, rest.select("id", F.struct("key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).alias("block")), rule)
     groups = connected_components(links.unionByName(more), "a", "b")
 
     parts = distinct.join(groups, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("part"))
@@ -207,20 +198,30 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
             .select("doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("component_id")))
 
 
-def block_links(docs: DataFrame, placed: DataFrame, rule: Similarity) -> DataFrame:
-    """Links (a, b) within blocks; ``placed`` lists the (key, cut) blocks of each id."""
+def block_cuts():
+    """Number of parts that keep a block's documents and n-grams within bounds, next to its size ``n``."""
+    cuts = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_NGRAMS, F.count("*") / BLOCK_DOCUMENTS)).cast("int")
+    return F.struct(F.count("*").alias("n"), cuts.alias("cuts")).alias("block")
+
+
+def fitting(keyed: DataFrame, rule: Similarity) -> DataFrame:
+    """Leave out sets for which no other set with the same key has a size that allows a link."""
+    by_size = Window.partitionBy("key").orderBy("n_shingles", "id")
+    fits = lambda small, large: F.coalesce(100 * small >= rule.percent * large, F.lit(False))
+    size = F.col("n_shingles")
+    return (keyed.withColumn("smaller", F.lag("n_shingles").over(by_size)).withColumn("larger", F.lead("n_shingles").over(by_size))
+            .where(fits(F.col("smaller"), size) | fits(size, F.col("larger"))).drop("smaller", "larger"))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordHashes()
-        for part in text_slices(batches):
-            found = [ngram_set(t, rule.n, words).tobytes() for t in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("blocks"), pa.array(found, pa.binary())], names=["id", "blocks", "grams"])
+
+def block_links(docs: DataFrame, placed: DataFrame, rule: Similarity) -> DataFrame:
+    """Links (a, b) between documents of the same block; ``placed`` holds an (id, block) row for each place of a document."""
+    placed = written(placed.groupBy("id").agg(F.collect_set("block").alias("blocks")), "ngram-blocks")
 
     def join(block: pa.Table) -> pa.Table:
-        found = links_in_block(block["id"].to_numpy(), [np.frombuffer(g, np.uint64) for g in block["grams"].to_pylist()], rule)
+        words = WordHashes()
+        found = links_in_block(block["id"].to_numpy(), [ngram_set(t, rule.n, words) for t in block["text"].to_pylist()], rule)
         return pa.table([pa.array([p[0] for p in found], pa.int64()), pa.array([p[1] for p in found], pa.int64())], names=["a", "b"])
 
-    texts = docs.join(placed, F.col("doc_id") == F.col("id")).select("id", "blocks", "text")
-    schema = f"id long, blocks {texts.schema['blocks'].dataType.simpleString()}, grams binary"
-    return (texts.mapInArrow(sets, schema).select("id", "grams", F.explode("blocks").alias("block"))
-            .groupBy("block.key", "block.cut").applyInArrow(join, "a long, b long").distinct())
+    texts = only_mapped(docs, "doc_id", membership_map(placed, "id")).join(placed, F.col("doc_id") == F.col("id"))
+    return (texts.select("id", "text", F.explode("blocks").alias("block")).select("id", "text", "block.*")
+            .groupBy("key", "a", "b").applyInArrow(join, "a long, b long").distinct())
