@@ -87,6 +87,7 @@ def search_blocks(index: DataFrame, queries: DataFrame, size: int, k: int) -> Da
     A bucket of either side is cut into blocks of about BLOCK_ROWS rows, and
     every pair of blocks is a group of its own, so no bucket is too large.
     """
+    queries = queries.toDF(*queries.columns)  # its columns stay apart where both sides come from one table
     parts = lambda n: F.ceil(F.col(n) / BLOCK_ROWS).cast("int")
     sizes = (index.groupBy("bucket").agg(F.count("*").alias("n")).join(queries.groupBy("bucket").agg(F.count("*").alias("m")), "bucket")
              .select("bucket", parts("n").alias("n"), parts("m").alias("m")))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of a membership map; more values than bits only make it less selective.
+#: Most bits of a membership map, as a power of two; more values only make it less selective.
 MAP_BITS = 27
 
 
@@ -26,18 +26,19 @@ def written(rows: DataFrame, name: str) -> DataFrame:
 
 
 def membership_map(rows: DataFrame, column: str) -> np.ndarray:
-    """A bitmap (16 MB) in which every value of a long column is found, and few others are."""
+    """A bitmap of at most 16 MB in which every value of a long column is found, and few others are."""
     slot = F.col(column).bitwiseAND(F.lit((1 << MAP_BITS) - 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
     words = rows.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(1 << (MAP_BITS - 6), dtype="<i8")
     out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out.view(np.uint8)
+    words_kept = 1 << min(MAP_BITS - 6, max(4, int(words.num_rows).bit_length() - 1))
+    return np.bitwise_or.reduce(out.reshape(-1, words_kept), axis=0).view(np.uint8)
 
 
 def in_map(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which of the unsigned 64-bit ``values`` may be in the map; never false for one that is."""
-    slot = (values & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
+    slot = (values & np.uint64(8 * len(bits) - 1)).astype(np.int64)
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
 
 
