@@ -21,7 +21,7 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     if not shared:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = f"{shared}/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
