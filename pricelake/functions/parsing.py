@@ -22,8 +22,10 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 LOOSE_NUMBER_PATTERN = r"^\$?[+-]?([0-9][0-9,]*\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Accepted date layouts, as datetime patterns: yyyy-mm-dd, yyyymmdd and m/d/yyyy.
 DATE_FORMATS = ("yyyy-MM-dd", "yyyyMMdd", "M/d/yyyy")
+# Their texts have four-digit years, from 0001 on.
+DATE_PATTERN = r"^(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}|[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4})$"
 # A date in one of those layouts, optionally followed by a time of day.
-DATE_TIME = r"^([^ T]+)(?:[ T]([0-9]{1,2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?))?$"
+DATE_TIME = r"^([^ T]+)(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?))?$"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -78,7 +80,7 @@ def id_fails(c: ColumnOrName) -> Column:
 
 def _date_from_text(t: Column) -> Column:
     # Each layout is parsed strictly, so 2019-02-30 or 2023-5-30 give NULL.
-    return F.coalesce(*(F.try_to_date(t, fmt) for fmt in DATE_FORMATS))
+    return F.when(t.rlike(DATE_PATTERN), F.coalesce(*(F.try_to_date(t, fmt) for fmt in DATE_FORMATS)))
 
 
 def parse_date(c: ColumnOrName, blank: str = "null") -> Column:

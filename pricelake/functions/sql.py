@@ -9,7 +9,7 @@ from __future__ import annotations
 
 NUMBER_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 LOOSE_RE = r"\$?[+-]?([0-9][0-9,]*\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-DATE_TIME_RE = r"^([^ T]+)(?:[ T]([0-9]{1,2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?))?$"
+DATE_TIME_RE = r"^([^ T]+)(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?))?$"
 
 
 def symbol_key(x: str) -> str:

@@ -232,6 +232,17 @@ def _root(spark: SparkSession, tables_dir: str, job: str) -> str:
     return store.job_root(spark, tables_dir, job)
 
 
+def _kept_for(spark: SparkSession, tables_dir: str, job: str, *tables: str) -> str:
+    """A job's folder for tables that carry on from these inputs; replaced inputs get a new one."""
+    return f"{_root(spark, tables_dir, job)}/of-{store.inputs_fingerprint(*(_t(spark, tables_dir, name) for name in tables))}"
+
+
+def _streamed(spark: SparkSession, tables_dir: str, name: str) -> dict:
+    """Where a file stream finds a table that is one file or a folder of files."""
+    path = table_path(tables_dir, name)
+    return {"folder": path} if store.is_folder(spark, path) else {"folder": tables_dir, "file_glob": f"{name}.parquet"}
+
+
 def unmatched_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged price rows with an unknown symbol, kept as a stored result.
 
@@ -304,7 +315,7 @@ def merge_price_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert load-ready staged bars into the stored history."""
     source = price_plans.load_ready_prices(_t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"))
     return price_plans.merge_price_delta(
-        source, _t(spark, tables_dir, "price_history"), _root(spark, tables_dir, "merge_price_delta")
+        source, _t(spark, tables_dir, "price_history"), _kept_for(spark, tables_dir, "merge_price_delta", "price_history")
     )
 
 
@@ -312,7 +323,7 @@ def append_prices_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the load-ready batch unless a key collides; return colliding keys."""
     batch = price_plans.load_ready_prices(_t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"))
     return price_plans.append_prices_checked(
-        batch, _t(spark, tables_dir, "price_history"), _root(spark, tables_dir, "append_prices_checked")
+        batch, _t(spark, tables_dir, "price_history"), _kept_for(spark, tables_dir, "append_prices_checked", "price_history")
     )
 
 
@@ -322,10 +333,8 @@ def price_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_plans.price_restatements(_t(spark, tables_dir, "price_history"), new_rows)
 
 
-def cluster_price_history(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
-    """Rewrite the history by year, bucketed and sorted by security and date.
-
-    The bucket count is sized from the input unless given."""
+def cluster_price_history(spark: SparkSession, tables_dir: str, buckets: int = price_plans.HISTORY_BUCKETS) -> DataFrame:
+    """Rewrite the history by year, bucketed and sorted by security and date."""
     return price_plans.cluster_price_history(
         _t(spark, tables_dir, "price_history"), _root(spark, tables_dir, "cluster_price_history"),
         buckets, f"price_history_clustered_{store.dataset_tag(tables_dir)}",
@@ -456,7 +465,7 @@ def daily_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply ticker deliveries to the master, then merge delivered prices into the history."""
     return daily_plans.daily_feed_load(
         _t(spark, tables_dir, "feed_archives"), _t(spark, tables_dir, "security_master"),
-        _t(spark, tables_dir, "price_history"), _root(spark, tables_dir, "daily_feed_load"),
+        _t(spark, tables_dir, "price_history"), _kept_for(spark, tables_dir, "daily_feed_load", "price_history", "security_master", "feed_archives"),
     )
 
 
@@ -464,11 +473,11 @@ def daily_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _price_ingest(spark: SparkSession, tables_dir: str, job: str, as_of: str | None = None) -> tuple:
-    root = _root(spark, tables_dir, job)
+    root = _kept_for(spark, tables_dir, job, "stg_prices", "security_master")
     ingest = price_streams.PriceIngest(
         master_paths=[table_path(tables_dir, "security_master")], root=root, report_as_of=as_of
     )
-    stream = price_streams.staged_price_stream(spark, tables_dir, file_glob="stg_prices.parquet")
+    stream = price_streams.staged_price_stream(spark, **_streamed(spark, tables_dir, "stg_prices"))
     ingest.run(stream, f"{root}/checkpoint")
     return ingest
 
@@ -489,8 +498,8 @@ def stream_trailing_stats(spark: SparkSession, tables_dir: str, as_of: str = STA
 
 def stream_unmatched_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of streamed staged rows per unknown symbol."""
-    root = _root(spark, tables_dir, "stream_unmatched_symbols")
-    stream = price_streams.staged_price_stream(spark, tables_dir, file_glob="stg_prices.parquet")
+    root = _kept_for(spark, tables_dir, "stream_unmatched_symbols", "stg_prices", "security_master")
+    stream = price_streams.staged_price_stream(spark, **_streamed(spark, tables_dir, "stg_prices"))
     return price_streams.run_unmatched_symbol_counts(
         stream, _t(spark, tables_dir, "security_master"), f"{root}/counts", f"{root}/checkpoint"
     )
@@ -498,7 +507,7 @@ def stream_unmatched_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_security_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply delivered ticker files to the master in delivery order, as a stream."""
-    root = _root(spark, tables_dir, "stream_security_upserts")
+    root = _kept_for(spark, tables_dir, "stream_security_upserts", "feed_archives", "security_master")
     sink = security_streams.SecurityDeliveries([table_path(tables_dir, "security_master")], root)
-    stream = security_streams.delivered_file_stream(spark, tables_dir, file_glob="feed_archives.parquet")
+    stream = security_streams.delivered_file_stream(spark, **_streamed(spark, tables_dir, "feed_archives"))
     return sink.run(stream, f"{root}/checkpoint")

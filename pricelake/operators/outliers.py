@@ -29,7 +29,8 @@ def price_outlier_scores(history: DataFrame, threshold: float = 6.0, min_returns
 
     Columns: permaticker, date, close_price_adjusted, log_return, z_in,
     z_out, spike_score, bad_geometry, score (0 to 1), is_outlier.
-    Securities with fewer than ``min_returns`` returns get no z-scores.
+    Securities with fewer than ``min_returns`` returns, or without any spread
+    in them, are judged by the median and spread of all securities' returns.
     """
     w = Window.partitionBy("permaticker").orderBy("date")
     px = F.col("close_price_adjusted")
@@ -38,7 +39,9 @@ def price_outlier_scores(history: DataFrame, threshold: float = 6.0, min_returns
         "permaticker", "date", "open_price", "high_price", "low_price", "close_price", "close_price_adjusted",
     ).withColumn("_px", F.when(usable, px))
     prev_px = F.last("_px", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    next_px = F.first("_px", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+    # The next price is the last one before it in reverse order: a running frame, which takes one pass.
+    back = Window.partitionBy("permaticker").orderBy(F.desc("date"))
+    next_px = F.last("_px", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
     with_returns = bars.select(
         "*",
         F.log(F.col("_px") / prev_px).alias("log_return"),
@@ -59,11 +62,14 @@ def price_outlier_scores(history: DataFrame, threshold: float = 6.0, min_returns
         .agg(F.percentile_approx(F.abs(F.col("log_return") - F.col("_median")), 0.5).alias("_mad"))
     )
     scored = with_returns.join(model, "permaticker", "left").join(deviations, "permaticker", "left")
-    scale = F.when(
-        (F.col("_n") >= min_returns) & (F.col("_mad") > 0), F.col("_mad") * MAD_SCALE
-    )
-    z_in = (F.col("log_return") - F.col("_median")) / scale
-    z_out = (F.col("_next_return") - F.col("_median")) / scale
+    returns = with_returns.where(F.col("log_return").isNotNull())
+    median = returns.agg(F.percentile_approx("log_return", 0.5)).first()[0] or 0.0
+    spread = returns.agg(F.percentile_approx(F.abs(F.col("log_return") - median), 0.5)).first()[0]
+    own = (F.col("_n") >= min_returns) & (F.col("_mad") > 0)
+    center = F.when(own, F.col("_median")).otherwise(median)
+    scale = F.when(own, F.col("_mad")).otherwise(F.lit(spread or None).cast("double")) * MAD_SCALE
+    z_in = (F.col("log_return") - center) / scale
+    z_out = (F.col("_next_return") - center) / scale
     geometry = (
         (F.col("low_price") > F.col("high_price"))
         | (F.col("close_price") > F.col("high_price"))

@@ -174,17 +174,18 @@ def append_prices_checked(batch: DataFrame, target: DataFrame, root: str) -> Dat
     year = F.year("date")
     rows = batch.select(*PRICE_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        base = store.newest_version(spark, root)
         current = store.current_segments(spark, root)
         if not current:
             current = store.write_partitions(target.select(*PRICE_NAMES), root, "year", year)
-            store.publish(spark, root, current)
+            base = store.publish(spark, root, current, base)
         years = [r[0] for r in rows.select(year.alias("_y")).distinct().collect()]
         touched = [s for s in current if any(s.endswith(f"/year={y}") or "/year=" not in s for y in years)]
         stored = spark.read.schema(PRICE_SCHEMA).parquet(*touched) if touched else spark.createDataFrame([], PRICE_SCHEMA)
         collisions = colliding_keys(rows, stored)
         if collisions.isEmpty():
             added = store.write_partitions(rows, root, "year", year)
-            store.publish(spark, root, current + added)
+            store.publish(spark, root, current + added, base)
             return collisions
         return spark.read.parquet(*store.write_checked_version(collisions, f"{root}_rejected_keys"))
     finally:
@@ -226,27 +227,21 @@ def load_counts(staged: DataFrame, resolved: DataFrame, load: PriceLoad) -> Data
     return counts.agg(*(F.max(F.when(F.col("metric") == name, F.col("n"))).alias(name) for name in parts))
 
 
-def bucket_count(history: DataFrame, bytes_per_bucket: int = 512 * 2**20, most: int = 16384) -> int:
-    """Buckets for the clustered rewrite: about ``bytes_per_bucket`` of input
-    per bucket, rounded up to a power of two, at least 8."""
-    wanted = max(1, -(-store.input_bytes(history) // bytes_per_bucket))
-    return min(most, max(8, 1 << (wanted - 1).bit_length()))
+#: Buckets of a clustered history. A table keeps its number for life, so joins with it stay free of shuffles.
+HISTORY_BUCKETS = 64
 
 
-def cluster_price_history(history: DataFrame, root: str, buckets: int | None, table: str) -> DataFrame:
+def cluster_price_history(history: DataFrame, root: str, buckets: int, table: str) -> DataFrame:
     """Rewrite the history split by year, bucketed by permaticker and sorted by
     (permaticker, date) within each file, and register it as ``table``.
 
     Repartitioning on permaticker into ``buckets`` partitions matches the
     writer's bucket hash, so each task writes one file per year and bucket.
-    Without a bucket count, one is sized from the input (``bucket_count``).
     Later joins and aggregations on permaticker read the buckets without a
     shuffle.
     """
     spark = history.sparkSession
-    buckets = buckets or bucket_count(history)
     rows = history.select(*PRICE_NAMES, F.year("date").alias("year")).repartition(buckets, "permaticker")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
 
     def configure(writer):
         return (
@@ -255,8 +250,11 @@ def cluster_price_history(history: DataFrame, root: str, buckets: int | None, ta
             .sortBy("permaticker", "date")
         )
 
-    segment = f"{root}/seg-{uuid.uuid4().hex[:16]}"
-    configure(rows.write.mode("errorifexists").format("parquet")).option("path", segment).saveAsTable(table)
+    segment, fresh = f"{root}/seg-{uuid.uuid4().hex[:16]}", f"{table}_{uuid.uuid4().hex[:8]}"
+    configure(rows.write.mode("errorifexists").format("parquet")).option("path", segment).saveAsTable(fresh)
+    # The earlier table stays until the new one is complete.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
     store.publish(spark, root, [segment])
     return spark.table(table).select(*PRICE_NAMES, F.col("year").cast("int").alias("year"))
 

@@ -22,6 +22,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -70,6 +71,10 @@ def _open_binary(path: str, content: bytes | None):
     return filesystem.open_input_file(inner)
 
 
+# What reading a damaged, encrypted or unusually compressed archive, or text that is no CSV, raises.
+BAD_FILE = (zipfile.BadZipFile, zlib.error, EOFError, ValueError, RuntimeError, csv.Error)
+
+
 class _Batcher:
     def __init__(self) -> None:
         self.cols: dict[str, list] = {f.name: [] for f in DECODED_SCHEMA}
@@ -100,7 +105,7 @@ def _decode_one(path: str, content: bytes | None, out: _Batcher) -> Iterator[pa.
         if member is not None:
             try:
                 archive = zipfile.ZipFile(raw)
-            except (zipfile.BadZipFile, OSError, EOFError, ValueError):
+            except BAD_FILE:
                 out.add(path, "end", 0, None, "unreadable")
                 return
             names = [info.filename for info in archive.infolist()]
@@ -126,7 +131,11 @@ def _decode_one(path: str, content: bytes | None, out: _Batcher) -> Iterator[pa.
                 yield out.flush()
         if header is None:
             detail = detail or "unreadable"
-    except (zipfile.BadZipFile, OSError, EOFError, ValueError, UnicodeDecodeError, csv.Error):
+    except BAD_FILE:
+        detail = "unreadable"
+    except OSError:
+        if content is None:
+            raise  # the storage failed, not the file: Spark tries the task again
         detail = "unreadable"
     out.add(path, "end", records, None, detail)
 

@@ -27,9 +27,11 @@ import hashlib
 import re
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote, urlsplit
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v-(\d{8})\.manifest$")
 RUN_COMMITTED = "_COMMITTED"
@@ -63,6 +65,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -151,9 +158,17 @@ def write_segment(
     return path
 
 
-def publish(spark: SparkSession, root: str, segments: list[str]) -> int:
+def newest_version(spark: SparkSession, root: str) -> int:
+    """Number of the newest published version; 0 if there is none."""
+    return max(versions(spark, root), default=0)
+
+
+def publish(spark: SparkSession, root: str, segments: list[str], based_on: int | None = None) -> int:
     """Publish a new version made of ``segments``; return its number.
 
+    With ``based_on``, the version whose segments the new one builds on, it
+    refuses when another writer has published since.
+
     A segment is a folder Spark wrote under ``root`` or a partition folder
     inside one (``seg-<id>/year=2024``).
 
@@ -167,6 +182,8 @@ def publish(spark: SparkSession, root: str, segments: list[str]) -> int:
             raise RuntimeError(f"{folder} was not committed by Spark; refusing to publish it")
     taken = versions(spark, root)
     version = (taken[-1] + 1) if taken else 1
+    if based_on is not None and version != based_on + 1:
+        raise ConflictingWrite(f"{root} is at version {version - 1}, not {based_on}; read it again and repeat the write")
     write_text(spark, _manifest(root, version), "\n".join(names) + "\n", overwrite=False)
     return version
 
@@ -187,13 +204,13 @@ def write_checked_version(
     previous version. Returns the new version's segment paths.
     """
     spark = df.sparkSession
-    segment = write_segment(df, root, configure)
-    segments = (current_segments(spark, root) if append else []) + [segment]
+    base = newest_version(spark, root) if append else None
+    segments = (current_segments(spark, root) if append else []) + [write_segment(df, root, configure)]
     if check is not None:
         bad = check(spark.read.parquet(*segments))
         if not bad.isEmpty():
             raise ConstraintViolation(f"{root} failed its check; first violations: {bad.limit(5).collect()}")
-    publish(spark, root, segments)
+    publish(spark, root, segments, base)
     return segments
 
 
@@ -206,12 +223,13 @@ def append_once(df: DataFrame, root: str, tag: str) -> list[str]:
     """
     spark = df.sparkSession
     prefix = f"seg-{tag}-"
+    base = newest_version(spark, root)
     current = current_segments(spark, root)
     if any(seg.rsplit("/", 1)[-1].startswith(prefix) for seg in current):
         return current
     path = f"{root}/{prefix}{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    publish(spark, root, current + [path])
+    publish(spark, root, current + [path], base)
     return current + [path]
 
 
@@ -238,6 +256,7 @@ def merge_partitions(
     spark = rows.sparkSession
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        base = newest_version(spark, root)
         current = current_segments(spark, root)
         touched = sorted(r[0] for r in rows.select(partition_of.alias("_p")).distinct().collect())
         unsplit = [s for s in current if f"/{partition}=" not in s]
@@ -254,7 +273,7 @@ def merge_partitions(
             untouched = None
         else:
             stored = None if initial is None else initial.where(partition_of.isin(touched))
-            untouched = None if initial is None else initial.where(~partition_of.isin(touched))
+            untouched = None if initial is None else initial.where(~F.coalesce(partition_of.isin(touched), F.lit(False)))
             kept = []
         if stored is None:
             stored = spark.createDataFrame([], rows.schema)
@@ -265,7 +284,7 @@ def merge_partitions(
             bad = check(spark.read.schema(merged.schema).parquet(*fresh))
             if not bad.isEmpty():
                 raise ConstraintViolation(f"{root} failed its check; first violations: {bad.limit(5).collect()}")
-        publish(spark, root, kept + fresh)
+        publish(spark, root, kept + fresh, base)
         return kept + fresh
     finally:
         rows.unpersist()
@@ -280,6 +299,10 @@ def write_partitions(df: DataFrame, root: str, partition: str, partition_of) ->
     return [f"{segment}/{name}" for name in list_names(spark, segment) if name.startswith(f"{partition}=")]
 
 
+class ConflictingWrite(RuntimeError):
+    """Raised when another writer published a version first; nothing was published."""
+
+
 class ConstraintViolation(RuntimeError):
     """Raised when rows break a declared constraint; nothing was published."""
 
@@ -290,30 +313,24 @@ class ConstraintViolation(RuntimeError):
 def inputs_fingerprint(*frames: DataFrame, params: object = None) -> str:
     """A stable id for a run over these inputs and parameters.
 
-    It combines each input's analysed plan hash with the names, sizes and
-    modification times of the files it reads, so rerunning with unchanged
-    inputs finds the earlier run, and changed inputs start a new one.
+    It combines the names, sizes and modification times of the files that
+    the inputs read, so a rerun with unchanged inputs finds the earlier run,
+    also from a new driver process, and changed inputs start a new one. Files
+    are listed by folder.
     """
     h = hashlib.sha1(repr(params).encode())
     for df in frames:
         spark = df.sparkSession
-        h.update(str(df.semanticHash()).encode())
-        for f in sorted(df.inputFiles()):
-            fs, p = _fs(spark, f)
-            st = fs.getFileStatus(p)
-            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}".encode())
+        files = {unquote(urlsplit(f).path) for f in df.inputFiles()}
+        h.update(f"{sorted(df.dtypes)}".encode())
+        for folder in sorted({f.rsplit("/", 1)[0] for f in df.inputFiles()}):
+            fs, p = _fs(spark, unquote(folder))
+            for st in sorted(fs.listStatus(p), key=lambda st: st.getPath().getName()):
+                if (name := st.getPath().toUri().getPath()) in files:
+                    h.update(f"{name}|{st.getLen()}|{st.getModificationTime()}".encode())
     return h.hexdigest()[:16]
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size on storage of the files ``df`` reads (file metadata only)."""
-    total = 0
-    for f in df.inputFiles():
-        fs, p = _fs(df.sparkSession, f)
-        total += int(fs.getFileStatus(p).getLen())
-    return total
-
-
 def committed_attempt(spark: SparkSession, run_root: str) -> str | None:
     """The attempt folder a finished run committed, if any."""
     text = read_text(spark, f"{run_root}/{RUN_COMMITTED}")
