@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.llm.shared import written
 from pricelake.llm.text import text_slices
 from pricelake.llm.tokens import word_ids
 
@@ -37,8 +38,8 @@ def context_limit_counts(lengths: DataFrame, block: int = 1024) -> DataFrame:
 
     Lengths are summed within blocks first, so no task sorts all of them.
     """
-    counts = (lengths.groupBy(F.col("tokens").alias("context_limit")).agg(F.count("*").alias("documents"))
-              .withColumn("block", F.floor(F.col("context_limit") / block)))
+    counts = lengths.groupBy(F.col("tokens").alias("context_limit")).agg(F.count("*").alias("documents"))
+    counts = written(counts, "length-counts").withColumn("block", F.floor(F.col("context_limit") / block))  # used twice, measured once
     tokens = F.col("documents") * F.col("context_limit")
     blocks = counts.groupBy("block").agg(F.sum("documents").alias("d"), F.sum(tokens).alias("t"))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
