@@ -43,4 +43,6 @@ def bounded_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
     if total <= most:
         return rows
     scale = 1 << 30
-    return rows.where(F.pmod(F.xxhash64(F.lit(11), key), F.lit(scale)) < int(scale * most / total)).limit(2 * most)
+    picked = rows.where(F.pmod(F.xxhash64(F.lit(11), key), F.lit(scale)) < int(scale * most / total))
+    # A limit sends its rows through one task, so only a key with very many rows gets one.
+    return picked if picked.count() <= 2 * most else picked.limit(2 * most)
