@@ -70,46 +70,62 @@ class Similarity:
         return 100 * overlap >= self.percent * (size_a + size_b - overlap)
 
 
-def overlaps(sets: list[np.ndarray], columns_at_once: int = 4096) -> np.ndarray:
-    """Overlap counts of all pairs: the incidence matrix times its transpose, summed over blocks of n-grams."""
-    grams, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    shared = count[column] > 1  # others add nothing off the diagonal
-    place = np.cumsum(count > 1) - 1
-    row, column = row[shared], place[column[shared]]
+def overlaps(sets: list[np.ndarray], rows: np.ndarray, columns_at_once: int = 4096) -> np.ndarray:
+    """Overlap counts of the sets numbered in ``rows`` with all sets.
+
+    Those rows of the incidence matrix times the whole matrix's transpose, summed over blocks of n-grams.
+    """
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = np.full(len(sets), -1)
+    place[rows] = np.arange(len(rows))
+    wanted = place[owner] >= 0
+    seen = (np.bincount(column) > 1) & (np.bincount(column[wanted], minlength=int(column.max()) + 1) > 0)  # others add nothing between two sets
+    owner, column = owner[seen[column]], (np.cumsum(seen) - 1)[column[seen[column]]]
     order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    total = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, columns_at_once):
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(rows), len(sets)), dtype=np.float32)
+    for first in range(0, int(seen.sum()), columns_at_once):
         a, b = np.searchsorted(column, [first, first + columns_at_once])
-        part = np.zeros((len(sets), min(columns_at_once, int(column[-1]) + 1 - first)), dtype=np.float32)
-        part[row[a:b], column[a:b] - first] = 1
-        total += part @ part.T
+        part = np.zeros((len(sets), min(columns_at_once, int(seen.sum()) - first)), dtype=np.float32)
+        part[owner[a:b], column[a:b] - first] = 1
+        total += part[rows] @ part.T
     return total
 
 
-def links_in_block(ids: np.ndarray, sets: list[np.ndarray], rule: Similarity) -> list[tuple[int, int]]:
-    """Pairs that join the block's linked documents, one less than each group has (not every link of it)."""
+def links_in_block(ids: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, rule: Similarity) -> list[tuple[int, int]]:
+    """Pairs that join the block's linked documents, at most two for each (not every link of it).
+
+    Documents with equal ``parts`` are known to be joined, so those of the
+    block's largest part are compared only with the others.
+    """
+    _, part, members = np.unique(parts, return_inverse=True, return_counts=True)
+    largest = part == members.argmax()
+    rows = np.flatnonzero(~largest)
+    if not len(rows):
+        return []
     sizes = np.array([len(s) for s in sets], dtype=np.float64)
-    near = rule.linked(overlaps(sets).astype(np.float64), sizes[:, None], sizes[None, :])
-    left, pairs = np.ones(len(ids), bool), []
-    for start in range(len(ids)):
+    near = rule.linked(overlaps(sets, rows).astype(np.float64), sizes[rows, None], sizes[None, :])
+    within, across = near[:, rows], near[:, largest]
+    pairs = [(int(ids[rows[x]]), int(ids[largest][across[x].argmax()])) for x in np.flatnonzero(across.any(1))]
+    left = np.ones(len(rows), bool)
+    for start in range(len(rows)):
         if not left[start]:
             continue
         left[start], reached = False, [start]
         while reached:
             at = reached.pop()
-            found = np.flatnonzero(near[at] & left)
+            found = np.flatnonzero(within[at] & left)
             left[found] = False
             reached.extend(found)
-            pairs.extend((int(ids[at]), int(ids[x])) for x in found)
+            pairs.extend((int(ids[rows[at]]), int(ids[rows[x]])) for x in found)
     return pairs
 
 
 def ngram_profiles(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Per row: doc_id, n_shingles, a digest of the whole set, and its first n-grams.
 
-    The order puts n-grams that are frequent in a bounded sample last, so that
+    The order puts n-grams that are frequent in a sample last, so that
     passages common to many documents do not bring them together. Any order
     gives the same links; a better one gives fewer comparisons.
     """
@@ -178,7 +194,7 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     keyed = kept.select("id", "n_shingles", F.explode(F.slice("early", 1, 2)).alias("key"))
     blocks = keyed.groupBy("key").agg(block_cuts()).where("block.n > 1").select("key", "block.cuts")
     one = F.pmod(F.xxhash64("id", "key"), "cuts")
-    links = written(block_links(docs, fitting(keyed, rule).join(blocks, "key").select("id", F.struct("key", one.alias("a"), one.alias("b")).alias("block")), rule), "ngram-links")
+    links = written(block_links(docs, fitting(keyed, rule).join(blocks, "key").select("id", F.col("id").alias("part"), F.struct("key", one.alias("a"), one.alias("b")).alias("block")), rule), "ngram-links")
     groups = written(connected_components(links, "a", "b"), "ngram-groups")
 
     # What is left: sets of different groups that share any early n-gram. Every two parts of a block meet,
@@ -188,8 +204,8 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     blocks = (keyed.groupBy("key").agg(block_cuts(), F.min("part").alias("low"), F.max("part").alias("high"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"))
               .where("low != high").select("key", "block.*", "ids").dropDuplicates(["n", "ids"]).select("key", "cuts"))
     rest = fitting(keyed.join(blocks, "key"), rule).withColumn("own", F.pmod(F.xxhash64("id"), "cuts"))
-    rest = rest.select("id", "key", "own", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("other"))
-    more = block_links(docs, rest.select("id", F.struct("key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).alias("block")), rule)
+    rest = rest.select("id", "part", "key", "own", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("other"))
+    more = block_links(docs, rest.select("id", "part", F.struct("key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).alias("block")), rule)
     groups = connected_components(links.unionByName(more), "a", "b")
 
     parts = distinct.join(groups, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("part"))
@@ -214,14 +230,14 @@ def fitting(keyed: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def block_links(docs: DataFrame, placed: DataFrame, rule: Similarity) -> DataFrame:
-    """Links (a, b) between documents of the same block; ``placed`` holds an (id, block) row for each place of a document."""
-    placed = written(placed.groupBy("id").agg(F.collect_set("block").alias("blocks")), "ngram-blocks")
+    """Links (a, b) between documents of the same block; ``placed`` holds an (id, part, block) row for each place of a document."""
+    placed = written(placed.groupBy("id", "part").agg(F.collect_set("block").alias("blocks")), "ngram-blocks")
 
     def join(block: pa.Table) -> pa.Table:
         words = WordHashes()
-        found = links_in_block(block["id"].to_numpy(), [ngram_set(t, rule.n, words) for t in block["text"].to_pylist()], rule)
+        found = links_in_block(block["id"].to_numpy(), [ngram_set(t, rule.n, words) for t in block["text"].to_pylist()], block["part"].to_numpy(), rule)
         return pa.table([pa.array([p[0] for p in found], pa.int64()), pa.array([p[1] for p in found], pa.int64())], names=["a", "b"])
 
     texts = only_mapped(docs, "doc_id", membership_map(placed, "id")).join(placed, F.col("doc_id") == F.col("id"))
-    return (texts.select("id", "text", F.explode("blocks").alias("block")).select("id", "text", "block.*")
+    return (texts.select("id", "part", "text", F.explode("blocks").alias("block")).select("id", "part", "text", "block.*")
             .groupBy("key", "a", "b").applyInArrow(join, "a long, b long").distinct())
