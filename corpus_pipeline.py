@@ -18,6 +18,8 @@ from pricelake.llm.tokens import tokenizer_file
 
 #: Near copies share at least 80 % of their runs of five words.
 NEAR_COPIES = ngram_join.Similarity(n=5, percent=80)
+#: Repeated passages of over 50 words are cut out.
+PASSAGE_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the 400-byte passages that occur more than once; a document may end up empty."""
-    found = repeats.remove_repeats(docs, whole_characters=True).select("doc.*", F.col("kept").cast("string").alias("kept_text"))
+    """Documents without the passages of over 50 words, or of 400 bytes, that occur more than once; a document may end up empty."""
+    found = repeats.remove_repeats(docs, whole_characters=True, words=PASSAGE_WORDS).select("doc.*", F.col("kept").cast("string").alias("kept_text"))
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return found.select([changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])

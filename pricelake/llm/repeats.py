@@ -3,7 +3,8 @@
 A passage is any string of ``length`` bytes. Its bytes are removed wherever
 an equal string also starts somewhere else. Suffixes are not sorted: they are
 put into intervals with a common prefix, and a round refines only intervals
-that are still undecided.
+that are still undecided. Passages can also be measured in words: each word is then
+one symbol, its hash, and takes the place of a byte in what follows.
 
 Each string belongs to one anchor inside it, the place with the lowest hash
 of a few bytes; equal strings have their anchors at the same place. The
@@ -25,11 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.llm.ngram_join import WordHashes
 from pricelake.llm.shared import in_map, membership_map, only_mapped, written
 from pricelake.llm.text import text_slices
 
 #: Bytes of the grams that anchors are chosen by.
 GRAM = 24
+#: Words of the grams that anchors are chosen by where words are the symbols.
+WORD_GRAM = 8
+BLANKS = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
 #: String starts handled at once.
 STEP = 1 << 19
 BASE = 0x9E3779B97F4A7C15
@@ -50,11 +55,12 @@ def powers(base: int, count: int) -> np.ndarray:
 
 
 class Stretches:
-    """Hashes of any stretches of a byte buffer, from one running sum."""
+    """Hashes of any stretches of a buffer of bytes or 64-bit symbols, from one running sum."""
 
     def __init__(self, data: np.ndarray, most: int) -> None:
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(byte_values()[data] * powers(BASE, most)[: len(data)], out=self.sums[1:])
+        values = byte_values()[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * powers(BASE, most)[: len(data)], out=self.sums[1:])
         self.back = powers(pow(BASE, -1, 1 << 64), most + 1)
 
     def hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -75,11 +81,11 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(onward[:count], upto[width - 1 : width - 1 + count])
 
 
-def units(data: np.ndarray, starts: np.ndarray, length: int, widths: tuple[int, ...],
+def units(data: np.ndarray, starts: np.ndarray, length: int, gram: int, widths: tuple[int, ...],
           undecided: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
     """(first start, last start, core, hull) of the smallest units that ``widths`` cut a buffer's strings into.
 
-    ``starts`` marks where a string of ``length`` bytes may start. Of each
+    ``starts`` marks where a string of ``length`` symbols may start. Of each
     larger unit's smaller ones, only those are made whose core is in the
     bitmap of undecided ones for that width.
     """
@@ -89,11 +95,11 @@ def units(data: np.ndarray, starts: np.ndarray, length: int, widths: tuple[int,
         if not len(start):
             continue
         stretches = Stretches(part, STEP + length)
-        place = np.arange(len(part) - GRAM + 1)
+        place = np.arange(len(part) - gram + 1)
         # Of equal grams the last one wins: places count down in the low bits.
         low = (1 << 24) - 1
-        ranked = (stretches.hashes(place, place + GRAM) & np.uint64(MASK ^ low)) | (low - place).astype(np.uint64)
-        anchor = low - (window_minima(ranked, length - GRAM + 1)[start] & np.uint64(low)).astype(np.int64)
+        ranked = (stretches.hashes(place, place + gram) & np.uint64(MASK ^ low)) | (low - place).astype(np.uint64)
+        anchor = low - (window_minima(ranked, length - gram + 1)[start] & np.uint64(low)).astype(np.int64)
         for level, width in enumerate(widths):
             cell = (anchor - start) // width
             new = (start[1:] != start[:-1] + 1) | (anchor[1:] != anchor[:-1]) | (cell[1:] != cell[:-1])
@@ -110,34 +116,51 @@ def units(data: np.ndarray, starts: np.ndarray, length: int, widths: tuple[int,
                 break
 
 
-def corpus_units(rows: DataFrame, length: int, widths: tuple[int, ...], undecided: list[np.ndarray]) -> DataFrame:
+def text_symbols(text: bytes, words: WordHashes | None) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+    """A text's bytes or, given ``words``, its words' hashes and the byte ranges (from, to) of the words."""
+    data = np.frombuffer(text, np.uint8)
+    if words is None:
+        return data, None, None
+    if len(words) > 300_000:
+        words.clear()
+    edges = np.flatnonzero(np.diff(BLANKS[data], prepend=True, append=True))
+    return np.frombuffer(b"".join(map(words.__getitem__, text.split())), dtype=">u8").astype(np.uint64), edges[::2], edges[1::2]
+
+
+def corpus_units(rows: DataFrame, length: int, gram: int, widths: tuple[int, ...], undecided: list[np.ndarray], by_words: bool) -> DataFrame:
     """The units of all texts of ``rows`` (row, text), as byte ranges of their text."""
     shared = rows.sparkSession.sparkContext.broadcast(undecided)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordHashes() if by_words else None
         for part in text_slices(batches):
-            texts = [t.encode() if t else b"" for t in part.column("text").to_pylist()]
-            ends = np.cumsum([len(t) for t in texts])
-            data = np.frombuffer(b"".join(texts), np.uint8)
+            symbols, opens, closes = zip(*(text_symbols(t.encode() if t else b"", words) for t in part.column("text").to_pylist()))
+            sizes = np.array([len(x) for x in symbols])
+            ends = np.cumsum(sizes)
+            data = np.concatenate(symbols)
             starts = np.ones(len(data), bool)
-            for end, text in zip(ends, texts):
-                starts[max(end - length + 1, end - len(text)) : end] = False
-            for first, last, core, hull in units(data, starts, length, widths, shared.value):
+            for end, size in zip(ends, sizes):
+                starts[max(end - length + 1, end - size) : end] = False
+            if by_words:
+                opens, closes = np.concatenate(opens), np.concatenate(closes)
+            for first, last, core, hull in units(data, starts, length, gram, widths, shared.value):
                 doc = np.searchsorted(ends, first, side="right")
-                before = ends[doc] - np.array([len(t) for t in texts])[doc]
-                yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(doc)), pa.array((first - before).astype(np.int32)), pa.array((last + length - before).astype(np.int32)),
+                before = (ends - sizes)[doc]
+                start, stop = (opens[first], closes[last + length - 1]) if by_words else (first - before, last + length - before)
+                yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(doc)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
                                                   pa.array(core.view(np.int64)), pa.array(hull.view(np.int64))], names=["row", "start", "stop", "core", "hull"])
 
     return rows.mapInArrow(cut, UNIT)
 
 
-def repeated_ranges(rows: DataFrame, length: int, cells: tuple[int, ...] = (48, 8)) -> DataFrame:
-    """(row, start, stop) byte ranges, overlapping, that cover exactly the strings found more than once."""
-    widths = (length - GRAM + 1, *(c for c in cells if 2 * c < length - GRAM + 1), 1)
+def repeated_ranges(rows: DataFrame, length: int, by_words: bool = False, cells: tuple[int, ...] = (48, 8)) -> DataFrame:
+    """(row, start, stop) byte ranges, overlapping, that cover exactly the strings of ``length`` bytes or words found more than once."""
+    gram = min(WORD_GRAM, length) if by_words else GRAM
+    widths = (length - gram + 1, *(c for c in cells if 2 * c < length - gram + 1), 1)
     undecided: list[np.ndarray] = []
     ranges = []
     for level in range(len(widths)):
-        found = corpus_units(rows, length, widths[: level + 1], list(undecided))
+        found = corpus_units(rows, length, gram, widths[: level + 1], list(undecided), by_words)
         found = written(found, f"repeat-units-{widths[level]}")
         groups = found.groupBy("core").agg(F.count("*").alias("n"), F.min("hull").alias("low"), F.max("hull").alias("high")).where("n > 1")
         settled = groups.where("low = high").select("core")
@@ -152,20 +175,24 @@ def repeated_ranges(rows: DataFrame, length: int, cells: tuple[int, ...] = (48,
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = False, words: int | None = None) -> DataFrame:
     """Every row of ``docs`` as a struct ``doc``, with n_bytes, n_removed, spans and the ``kept`` bytes of its UTF-8 text.
 
-    ``length`` (at least 24) is in bytes. ``spans`` lists the removed runs as
+    ``length`` (at least 24) is in bytes. With ``words``, runs of so many words
+    found more than once go as well, however few bytes they have and whatever
+    white space parts them. ``spans`` lists the removed runs as
     (start, stop). All strings are judged on the input, so every occurrence
     goes, also the first; repeated rows are removed whole. A null text counts
-    as empty; texts shorter than ``length`` stay as they are. With
+    as empty; texts shorter than both measures stay as they are. With
     ``whole_characters``, ``kept`` leaves out characters that a run cut through.
     """
     if length < GRAM:
         raise ValueError(f"length must be at least {GRAM}")
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"), "text")
-    ranges = (repeated_ranges(rows.select("row", "text"), length)
-              .groupBy(F.col("row").alias("of")).agg(F.collect_set(F.struct("start", "stop")).alias("ranges")))
+    ranges = repeated_ranges(rows.select("row", "text"), length)
+    if words is not None:
+        ranges = ranges.unionByName(repeated_ranges(rows.select("row", "text"), words, by_words=True))
+    ranges = ranges.groupBy(F.col("row").alias("of")).agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
     joined = rows.join(ranges, F.col("row") == F.col("of"), "left").select("doc", "text", "ranges.start", "ranges.stop")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pricelake.llm import attention_lm, fingerprints, language, lengths, mixing, neighbours, ngram_join, packing, repeats, toxicity
 from pricelake.llm.tokens import WordIds, tokenizer_file
 
@@ -71,6 +72,27 @@ def test_repeats_equal_brute_force(docs):
         assert row.n == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
+def test_repeats_in_words_equal_brute_force(docs):
+    size, texts = 12, {k: t.encode() for k, t in texts_of(docs).items()}
+    seen = collections.Counter(tuple(w[i : i + size]) for w in (t.split() for t in texts.values()) for i in range(len(w) - size + 1))
+    for row in repeats.remove_repeats(docs, 1 << 18, words=size).select("doc.doc_id", "kept").collect():
+        own, gone = texts[row.doc_id].split(), set()
+        for i in range(len(own) - size + 1):
+            if seen[tuple(own[i : i + size])] > 1:
+                gone.update(range(i, i + size))
+        assert bytes(row.kept).split() == [w for i, w in enumerate(own) if i not in gone]
+
+
+def test_corpus_loses_short_passages_of_over_50_words(spark):
+    rng = random.Random(8)
+    own = lambda: " ".join(words(rng, 30))
+    passage, short = (" ".join(f"{chr(97 + i % 26)}{i}" for i in range(first, first + n)) for first, n in ((0, 51), (100, 50)))
+    rows = [(i, f"{own()} {passage} {own()} {short.replace(' ', blank)} {own()}") for i, blank in enumerate((" ", "  "))]
+    kept = [r.text for r in corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()]
+    assert len(passage) < 400 and len(kept) == 2
+    assert not any("a0 " in t or "y50" in t for t in kept) and all(short.split()[0] in t and short.split()[-1] in t for t in kept)
+
+
 def test_ngram_join_equals_brute_force(docs):
     sets = {}
     for k, text in texts_of(docs).items():
