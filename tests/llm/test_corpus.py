@@ -210,6 +210,22 @@ def test_each_id_is_scored_in_one_window():
     assert {k: v for k, v in seen.items()} == {i: [*t, attention_lm.END] for i, t in enumerate(texts)}
 
 
+def test_attention_model_learns_from_every_partition(spark):
+    rng = np.random.default_rng(4)
+    # Made-up ids: the sample never holds 500 to 519, where each id is followed by the next one.
+    sampled = [rng.integers(0, 20, 300) for _ in range(4)]
+    others = [500 + (np.arange(300) + i) % 20 for i in range(200)]
+    rows = spark.createDataFrame([(bytearray(t.astype("<u2").tobytes()),) for t in sampled + others], "ids binary").repartition(3)
+    counts = np.bincount(np.concatenate(sampled + others), minlength=attention_lm.IDS).astype(float)
+    counts[attention_lm.END] = len(sampled + others)
+    before = attention_lm.preceding_counts(rows, counts)
+    assert before.sum() == counts.sum() and (before.sum(1) == counts).all()
+    first = attention_lm.first_model(counts, before, sampled, steps=50)
+    assert len(set(first.group[500:520])) == 20
+    trained = attention_lm.train_everywhere(rows, first, batch=16)
+    assert trained.score(others[:1])[0] > first.score(others[:1])[0] + 100
+
+
 def test_word_baseline_counts_all_training_documents(docs):
     held_out = F.col("doc_id") % 7 == 2
     rows = attention_lm.score_documents(docs, held_out, tokenizer_file()).collect()
