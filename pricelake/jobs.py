@@ -234,7 +234,7 @@ def _root(spark: SparkSession, tables_dir: str, job: str) -> str:
 
 def _kept_for(spark: SparkSession, tables_dir: str, job: str, *tables: str) -> str:
     """A job's folder for tables that carry on from these inputs; replaced inputs get a new one."""
-    return f"{_root(spark, tables_dir, job)}/of-{store.inputs_fingerprint(*(_t(spark, tables_dir, name) for name in tables))}"
+    return f"{_root(spark, tables_dir, job)}/of-{store.inputs_fingerprint(*(_t(spark, tables_dir, name) for name in tables), whole_tables=True)}"
 
 
 def _streamed(spark: SparkSession, tables_dir: str, name: str) -> dict:

@@ -310,19 +310,31 @@ class ConstraintViolation(RuntimeError):
 # ------------------------------------------------------------------ load runs
 
 
-def inputs_fingerprint(*frames: DataFrame, params: object = None) -> str:
+def content_digest(df: DataFrame) -> str:
+    """The number of rows and a sum of their hashes: equal for equal rows in any order."""
+    columns = [F.col(f"`{name}`") for name in df.columns]
+    # Hashing skips nulls, so where they are is hashed as well.
+    row = F.xxhash64(*columns, *(c.isNull() for c in columns))
+    return "{}|{}".format(*df.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first())
+
+
+def inputs_fingerprint(*frames: DataFrame, params: object = None, whole_tables: bool = False) -> str:
     """A stable id for a run over these inputs and parameters.
 
     It combines the names, sizes and modification times of the files that
     the inputs read, so a rerun with unchanged inputs finds the earlier run,
     also from a new driver process, and changed inputs start a new one. Files
-    are listed by folder.
+    are listed by folder. Filtered and in-memory inputs are told apart by a
+    digest of their rows, which reads them once; ``whole_tables`` says that the
+    inputs are all rows of their files, and leaves it out.
     """
     h = hashlib.sha1(repr(params).encode())
     for df in frames:
         spark = df.sparkSession
         files = {unquote(urlsplit(f).path) for f in df.inputFiles()}
         h.update(f"{sorted(df.dtypes)}".encode())
+        if not whole_tables:
+            h.update(content_digest(df).encode())
         for folder in sorted({f.rsplit("/", 1)[0] for f in df.inputFiles()}):
             fs, p = _fs(spark, unquote(folder))
             for st in sorted(fs.listStatus(p), key=lambda st: st.getPath().getName()):

@@ -152,6 +152,16 @@ def test_price_load_restarts_cleanly(spark, scratch):
     assert first.history.count() == 1 and first.unmatched.count() == 1
 
 
+def test_price_loads_of_other_rows_are_runs_of_their_own(spark, scratch):
+    master = typed_master(spark, {"permaticker": "1", "ticker": "AAA"})
+    staged_prices(spark, ("AAA", "2024-01-02", "1", ""), ("AAA", "2024-01-03", "1", "")).write.parquet(f"{scratch}/stg")
+    stored = spark.read.parquet(f"{scratch}/stg")
+    inputs = [stored.where(f"date = '2024-01-0{n}'") for n in (2, 3)] + [staged_prices(spark, ("AAA", f"2024-01-0{n}", "1", "")) for n in (4, 5)]
+    loads = [price_plans.load_prices(staged, master, f"{scratch}/load") for staged in inputs]
+    assert [[r.date.day for r in load.history.collect()] for load in loads] == [[2], [3], [4], [5]]
+    assert price_plans.load_prices(inputs[0], master, f"{scratch}/load").attempt == loads[0].attempt
+
+
 def test_restate_refuses_out_of_range_ids(spark, scratch):
     rows = spark.createDataFrame(
         [(2**31, dt.date(2024, 1, 2), None, None, None, None, None, 1.0, None, None)],
