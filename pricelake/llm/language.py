@@ -3,9 +3,10 @@
 Overlapping pieces of a text's lower-cased bytes (three and four bytes long,
 anything but letters read as a blank) are hashed to embeddings; a document is
 their average, and a linear softmax over it gives the languages. Training is
-stochastic gradient descent in numpy on a bounded sample; the scores are then
-calibrated with a temperature on documents kept out of the training, which
-also sets the score below which a prediction should be rejected.
+stochastic gradient descent in numpy on a bounded sample of each language; the
+scores are then calibrated with a temperature on documents kept out of the
+training, and weighed by how common the languages are. The documents kept out
+also set the score below which a prediction should be rejected.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.text import bounded_sample, text_slices
+from pricelake.llm.text import text_slices
 
 BUCKETS = 1 << 15
 #: Bytes as training and prediction see them: lower case, blanks for ASCII other than letters.
@@ -61,9 +62,12 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(1, keepdims=True)
 
 
-def fit_language(pieces: list[tuple[np.ndarray, np.ndarray]], languages: list[str], width: int = 12, epochs: int = 6,
+def fit_language(pieces: list[tuple[np.ndarray, np.ndarray]], languages: list[str], totals: dict[str, int], width: int = 12, epochs: int = 6,
                  rate: float = 20.0, seed: int = 5) -> LanguageModel:
-    """Train on documents' (buckets, shares) and their languages; every tenth document calibrates."""
+    """Train on documents' (buckets, shares) and their languages; every tenth document calibrates.
+
+    ``totals`` has each language's number of documents where these were sampled from.
+    """
     names = tuple(sorted(set(languages)))
     if not names:
         raise ValueError("no labelled documents to learn languages from")
@@ -87,22 +91,39 @@ def fit_language(pieces: list[tuple[np.ndarray, np.ndarray]], languages: list[st
     logits = np.array([shares @ table[buckets] + bias for buckets, shares in (pieces[i] for i in kept_out)])
     losses = [(-np.log(softmax(logits / t)[np.arange(len(kept_out)), truth[kept_out]] + 1e-12).mean(), t) for t in np.geomspace(0.05, 20, 60)]
     temperature = min(losses)[1]
-    best = softmax(logits / temperature)
+    # A document of the sample stands for so many of its language.
+    stands_for = np.array([totals[n] for n in names]) / np.bincount(truth, minlength=len(names))
+    more = temperature * np.log(stands_for / stands_for.max())
+    best = softmax((logits + more) / temperature)
     right = best.argmax(1) == truth[kept_out]
-    return LanguageModel(names, table.astype(np.float32), bias, temperature, rejection_score(best.max(1), right))
+    return LanguageModel(names, table.astype(np.float32), bias + more, temperature, rejection_score(best.max(1), right, stands_for[truth[kept_out]]))
 
 
-def rejection_score(scores: np.ndarray, right: np.ndarray, precision: float = 0.99) -> float:
-    """The lowest score from which on at least ``precision`` of the predictions are right."""
+def rejection_score(scores: np.ndarray, right: np.ndarray, weight: np.ndarray, precision: float = 0.99) -> float:
+    """The lowest score from which on at least ``precision`` of the predictions are right, each counted by its weight."""
     order = np.argsort(-scores)
-    share = np.cumsum(right[order]) / np.arange(1, len(order) + 1)
+    share = np.cumsum((right * weight)[order]) / np.cumsum(weight[order])
     good = np.flatnonzero(share >= precision)
     return float(scores[order[good[-1]]]) if len(good) else 1.0
 
 
-def train_language(docs: DataFrame, use: Column, sample: int = 3000) -> LanguageModel:
-    """Learn from ``text`` and non-null ``lang`` of about ``sample`` documents for which ``use`` holds."""
-    rows = bounded_sample(docs.where(use & F.col("lang").isNotNull() & F.col("text").isNotNull()), F.col("doc_id"), sample)
+def sample_languages(rows: DataFrame, totals: dict[str, int], most: int) -> DataFrame:
+    """About ``most`` different documents of each language, picked by a hash; all of a language that has no more."""
+    scale = 1 << 62
+    limits = rows.sparkSession.createDataFrame([(k, min(scale, scale * most // n)) for k, n in totals.items()], "lang string, below long")
+    picked = rows.withColumn("pick", F.xxhash64(F.lit(11), "doc_id", "text")).join(F.broadcast(limits), "lang")
+    return picked.where(F.col("pick").bitwiseAND(F.lit(scale - 1)) < F.col("below")).dropDuplicates(["lang", "pick"])
+
+
+def train_language(docs: DataFrame, use: Column, sample: int = 4000, least: int = 200) -> LanguageModel:
+    """Learn from ``text`` and non-null ``lang`` of documents for which ``use`` holds.
+
+    Each language has an equal part of about ``sample`` documents, but at
+    least ``least``, or all it has; so rare languages are learned as well.
+    """
+    rows = docs.where(use & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
+    rows = sample_languages(rows, totals, max(least, sample // max(1, len(totals))))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -118,7 +139,7 @@ def train_language(docs: DataFrame, use: Column, sample: int = 3000) -> Language
 
     found = rows.select("lang", "text").mapInArrow(pieces, "lang string, b binary, s binary").toArrow().sort_by([("lang", "ascending"), ("b", "ascending")])
     pairs = [(np.frombuffer(b, "<u4"), np.frombuffer(s, "<f4").astype(float)) for b, s in zip(found["b"].to_pylist(), found["s"].to_pylist())]
-    return fit_language(pairs, found["lang"].to_pylist())
+    return fit_language(pairs, found["lang"].to_pylist(), totals)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, unknown: str = "und") -> DataFrame:

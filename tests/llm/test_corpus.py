@@ -201,6 +201,16 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert found == {i: ("und" if i >= 500 else "x" if i % 2 else "y") for i in found}
 
 
+def test_rare_language_is_learned_from_a_large_table(spark):
+    rng, stems = random.Random(6), {"x": ("lorem", "dolor", "amet"), "y": ("über", "straße", "nicht"), "z": ("việt", "người", "được")}
+    names = ["z" if i % 500 == 7 else "xy"[i % 2] for i in range(6000)]
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 30, stems[n])), n) for i, n in enumerate(names)], "doc_id long, text string, lang string")
+    model = language.train_language(docs, F.col("doc_id") < 5000, sample=200)
+    assert model.languages == ("x", "y", "z")
+    found = {r.doc_id: r.lang_pred for r in language.predict_language(docs.where("doc_id >= 5000"), model).collect()}
+    assert found == {i: names[i] for i in range(5000, 6000)}
+
+
 def test_each_id_is_scored_in_one_window():
     texts = [np.arange(n, dtype="<u4") + 1 for n in (0, 1, 47, 48, 200)]
     seen = collections.defaultdict(list)
