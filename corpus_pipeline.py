@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import mixing, ngram_join, packing, repeats, toxicity
+from pricelake.llm.shared import written
 from pricelake.llm.tokens import tokenizer_file
 
 #: Near copies share at least 80 % of their runs of five words.
@@ -29,9 +30,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies, and all that have none."""
-    copies = ngram_join.similar_documents(docs, NEAR_COPIES).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, the one with the smallest doc_id, and all rows that have none.
+
+    Rows are told apart by a number of their own, as a doc_id may be null or repeat.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    groups = ngram_join.similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"), NEAR_COPIES)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    groups = written(groups, "near-copies")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(groups.join(kept, "row", "left_anti").select("row"), "row", "left_anti").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

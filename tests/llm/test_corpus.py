@@ -93,6 +93,14 @@ def test_corpus_loses_short_passages_of_over_50_words(spark):
     assert not any("a0 " in t or "y50" in t for t in kept) and all(short.split()[0] in t and short.split()[-1] in t for t in kept)
 
 
+def test_one_row_stays_of_copies_with_null_or_repeated_ids(spark):
+    rng = random.Random(9)
+    a, b, c = (" ".join(words(rng, 80)) for _ in range(3))
+    rows = [(None, a), (4, a), (1, a), (2, b), (2, b), (None, c), (None, c), (3, None), (None, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter([(1, a), (2, b), (None, c), (3, None), (None, None)])
+
+
 def test_ngram_join_equals_brute_force(docs):
     sets = {}
     for k, text in texts_of(docs).items():
