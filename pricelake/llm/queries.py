@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import attention_lm, fingerprints, language, lengths, mixing, neighbours, ngram_join, packing, repeats, toxicity
+from pricelake.llm import attention_lm, fingerprints, infill, language, lengths, mixing, neighbours, ngram_join, packing, repeats, token_pairs, toxicity
 from pricelake.llm.tokens import tokenizer_file
 
 
@@ -75,3 +75,19 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under an attention model and a word baseline; a seventh is held out."""
     return attention_lm.score_documents(table(spark, tables_dir, "documents"), split_of(7) == 2, tokenizer_file())
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rewritten so that its middle comes last, with digests of the output and of the text rebuilt from it."""
+    found = infill.fill_in_middle(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select("doc.doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                        digest(infill.restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer go together in every document."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = token_pairs.align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    groups = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return found.select("doc.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))
