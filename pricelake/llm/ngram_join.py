@@ -3,16 +3,16 @@
 Documents with equal sets are one row from the start. Two sets can only be
 similar if they share one of the first few of their n-grams, in any order
 that holds for all sets; how few follows from the set's size. Sets that share
-an early n-gram meet in blocks, where a sparse document by n-gram incidence
-matrix times its transpose accumulates their overlaps, and pairs below the
-overlap that their sizes require are discarded. Links found there join most
-groups of near copies. Documents of different groups that still share one of
-those first n-grams then meet in further blocks, so no link is lost.
+an early n-gram meet in blocks, where a document by n-gram incidence matrix
+times its transpose gives their overlaps, and pairs below the overlap that
+their sizes require are discarded. That is done twice: first with n-grams
+folded into a few columns, which bounds every overlap from above and moves
+only short bitmaps, then with the texts of the documents that are left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.llm.blocks import linked_by_key, spanning_pairs
 from pricelake.llm.shared import in_map, membership_map, only_mapped, written
 from pricelake.llm.text import bounded_sample, text_slices
 from pricelake.operators.components import connected_components
@@ -28,8 +29,6 @@ ODD = [np.uint64(x | 1) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D0
                                   0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
 #: n-grams that the documents of one block hold together, about.
 BLOCK_NGRAMS = 400_000
-#: And the most documents, about.
-BLOCK_DOCUMENTS = 2000
 
 
 class WordHashes(dict):
@@ -93,6 +92,40 @@ def overlaps(sets: list[np.ndarray], rows: np.ndarray, columns_at_once: int = 40
     return total
 
 
+def folded_row(grams: np.ndarray) -> bytes:
+    """A set's row of the incidence matrix with its columns folded into 2 to 4 bits for each n-gram, and 64 at least."""
+    columns = 1 << max(6, (2 * len(grams) - 1).bit_length())
+    row = np.zeros(columns, dtype=bool)
+    row[(grams & np.uint64(columns - 1)).astype(np.int64)] = True
+    return np.packbits(row, bitorder="little").tobytes()
+
+
+def may_link(rows: list[bytes], sizes: np.ndarray, rule: Similarity, columns_at_once: int = 4096) -> np.ndarray:
+    """Which pairs of sets their folded rows allow to link; true for every pair that does.
+
+    An n-gram in a column that the other set leaves empty isn't shared, so
+    overlaps are at most the set's size less the number of such columns.
+    Linked sets differ so little in size that one is folded once more at most.
+    """
+    near = np.zeros((len(rows), len(rows)), dtype=bool)
+    widths = np.array([len(r) for r in rows])
+    for width in np.unique(widths):
+        own, wider = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        both = np.concatenate([own, wider])
+        packed = np.frombuffer(b"".join(rows[i] for i in both), np.uint8)
+        packed = np.concatenate([packed[: len(own) * width].reshape(-1, width), np.bitwise_or(*packed[len(own) * width :].reshape(-1, 2, width).transpose(1, 0, 2))])
+        shared = np.zeros((len(own), len(both)), dtype=np.float32)
+        for first in range(0, width, columns_at_once // 8):
+            part = np.unpackbits(packed[:, first : first + columns_at_once // 8], axis=1).astype(np.float32)
+            shared += part[: len(own)] @ part.T
+        filled = np.bitwise_count(packed).sum(axis=1, dtype=np.float32)
+        a, b = sizes[own, None], sizes[None, both]
+        found = rule.linked(np.minimum(a - filled[: len(own), None], b - filled[None, :]) + shared, a, b)
+        near[np.ix_(own, both)] |= found
+        near[np.ix_(both, own)] |= found.T
+    return near
+
+
 def links_in_block(ids: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, rule: Similarity) -> list[tuple[int, int]]:
     """Pairs that join the block's linked documents, at most two for each (not every link of it).
 
@@ -100,30 +133,17 @@ def links_in_block(ids: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, r
     block's largest part are compared only with the others.
     """
     _, part, members = np.unique(parts, return_inverse=True, return_counts=True)
-    largest = part == members.argmax()
-    rows = np.flatnonzero(~largest)
+    rows = np.flatnonzero(part != members.argmax())
     if not len(rows):
         return []
     sizes = np.array([len(s) for s in sets], dtype=np.float64)
-    near = rule.linked(overlaps(sets, rows).astype(np.float64), sizes[rows, None], sizes[None, :])
-    within, across = near[:, rows], near[:, largest]
-    pairs = [(int(ids[rows[x]]), int(ids[largest][across[x].argmax()])) for x in np.flatnonzero(across.any(1))]
-    left = np.ones(len(rows), bool)
-    for start in range(len(rows)):
-        if not left[start]:
-            continue
-        left[start], reached = False, [start]
-        while reached:
-            at = reached.pop()
-            found = np.flatnonzero(within[at] & left)
-            left[found] = False
-            reached.extend(found)
-            pairs.extend((int(ids[rows[at]]), int(ids[rows[x]])) for x in found)
-    return pairs
+    near = np.zeros((len(sets), len(sets)), dtype=bool)
+    near[rows] = rule.linked(overlaps(sets, rows).astype(np.float64), sizes[rows, None], sizes[None, :])
+    return spanning_pairs(ids, near, parts)
 
 
 def ngram_profiles(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Per row: doc_id, n_shingles, a digest of the whole set, and its first n-grams.
+    """Per row: doc_id, n_shingles, a digest of the whole set, its first n-grams and its folded row.
 
     The order puts n-grams that are frequent in a sample last, so that
     passages common to many documents do not bring them together. Any order
@@ -144,35 +164,52 @@ def ngram_profiles(docs: DataFrame, rule: Similarity) -> DataFrame:
 
         words, late = WordHashes(), frequent.value
         for part in text_slices(batches):
-            sizes, digests, firsts = [], [], []
+            sizes, digests, firsts, folded = [], [], [], []
             for text in part.column("text").to_pylist():
                 found = ngram_set(text, rule.n, words)
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
+                folded.append(folded_row(found))
                 if len(late):
                     common = late[np.minimum(np.searchsorted(late, found), len(late) - 1)] == found
                     found = np.concatenate([found[~common], found[common]])
                 firsts.append(found[: rule.early(len(found)) if len(found) else 0].view(np.int64))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                                              pa.array(firsts, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "digest", "early"])
+                                              pa.array(firsts, pa.list_(pa.int64())), pa.array(folded, pa.binary())], names=["doc_id", "n_shingles", "digest", "early", "folded"])
 
-    return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, n_shingles long, digest binary, early array<long>")
+    return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, n_shingles long, digest binary, early array<long>, folded binary")
 
 
-def only_shared(sets: DataFrame) -> DataFrame:
-    """Leave out early n-grams that no other set has among its own."""
-    counts = sets.select(F.explode("early").alias("gram")).groupBy("gram").count().where("count > 1")
-    shared = sets.sparkSession.sparkContext.broadcast(membership_map(counts, "gram"))
+def only_shared(sets: DataFrame, column: str = "early") -> DataFrame:
+    """(id, n_shingles, ``column``) with only those of the column's values that another set has among its own."""
+    counts = sets.select(F.explode(column).alias("value")).groupBy("value").count().where("count > 1")
+    shared = sets.sparkSession.sparkContext.broadcast(membership_map(counts, "value"))
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, ends = batch.column("early").flatten().to_numpy(), np.cumsum(batch.column("early").value_lengths().to_numpy())
-            keep = in_map(shared.value, grams.view(np.uint64))
+            values, ends = batch.column(column).flatten().to_numpy(), np.cumsum(batch.column(column).value_lengths().to_numpy())
+            keep = in_map(shared.value, values.view(np.uint64))
             offsets = pa.array(np.concatenate([[0], np.concatenate([[0], np.cumsum(keep)])[ends]]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_shingles"), pa.ListArray.from_arrays(offsets, pa.array(grams[keep]))],
-                                             names=["id", "n_shingles", "early"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_shingles"), pa.ListArray.from_arrays(offsets, pa.array(values[keep]))],
+                                             names=["id", "n_shingles", column])
+
+    return sets.select("id", "n_shingles", column).mapInArrow(reduce, f"id long, n_shingles long, {column} array<long>")
 
-    return sets.select("id", "n_shingles", "early").mapInArrow(reduce, "id long, n_shingles long, early array<long>")
+
+def distinct_sets(profiles: DataFrame) -> DataFrame:
+    """The profiles with n-grams and an id, one for each distinct set, under the smallest ``id`` that has it."""
+    own = profiles.where("n_shingles > 0 and doc_id is not null")
+    return own.withColumnRenamed("doc_id", "id").join(own.groupBy("digest").agg(F.min("doc_id").alias("id")).select("id"), "id", "left_semi")
+
+
+def with_components(profiles: DataFrame, links: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id for every profile, from links between distinct sets."""
+    groups = connected_components(links, "a", "b")
+    own = profiles.where("n_shingles > 0 and doc_id is not null")
+    parts = own.groupBy("digest").agg(F.min("doc_id").alias("id")).join(groups, F.col("id") == F.col("node"), "left")
+    found = own.select("doc_id", "digest").join(parts.select("digest", F.coalesce("component", "id").alias("part")), "digest")
+    return (profiles.select("doc_id", "n_shingles").join(found.select(F.col("doc_id").alias("own_id"), "part"), F.col("doc_id") == F.col("own_id"), "left")
+            .select("doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("component_id")))
 
 
 def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -185,59 +222,51 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = written(ngram_profiles(docs, rule), "ngram-profiles")
-    own = profiles.where("n_shingles > 0 and doc_id is not null")
-    distinct = own.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    kept = own.withColumnRenamed("doc_id", "id").join(distinct.select("id"), "id", "left_semi")
-    kept = written(only_shared(kept), "ngram-sets")
-
-    # Sets that share one of their two first shared n-grams meet, in one part of a large block.
-    keyed = kept.select("id", "n_shingles", F.explode(F.slice("early", 1, 2)).alias("key"))
-    blocks = keyed.groupBy("key").agg(block_cuts()).where("block.n > 1").select("key", "block.cuts")
-    one = F.pmod(F.xxhash64("id", "key"), "cuts")
-    links = written(block_links(docs, fitting(keyed, rule).join(blocks, "key").select("id", F.col("id").alias("part"), F.struct("key", one.alias("a"), one.alias("b")).alias("block")), rule), "ngram-links")
-    groups = written(connected_components(links, "a", "b"), "ngram-groups")
-
-    # What is left: sets of different groups that share any early n-gram. Every two parts of a block meet,
-    # and of n-grams with the same sets only one is used.
-    keyed = (kept.join(groups, F.col("id") == F.col("node"), "left")
-             .select("id", "n_shingles", F.coalesce("component", "id").alias("part"), F.explode("early").alias("key")))
-    blocks = (keyed.groupBy("key").agg(block_cuts(), F.min("part").alias("low"), F.max("part").alias("high"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"))
-              .where("low != high").select("key", "block.*", "ids").dropDuplicates(["n", "ids"]).select("key", "cuts"))
-    rest = fitting(keyed.join(blocks, "key"), rule).withColumn("own", F.pmod(F.xxhash64("id"), "cuts"))
-    rest = rest.select("id", "part", "key", "own", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("other"))
-    more = block_links(docs, rest.select("id", "part", F.struct("key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).alias("block")), rule)
-    groups = connected_components(links.unionByName(more), "a", "b")
-
-    parts = distinct.join(groups, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("part"))
-    found = own.select("doc_id", "digest").join(parts, "digest").select(F.col("doc_id").alias("own_id"), "part")
-    return (profiles.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("own_id"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("component_id")))
+    rows = profiles.where("doc_id is not null").select(F.col("doc_id").alias("id"), F.struct("folded", "n_shingles").alias("held"))
+    kept = written(only_shared(distinct_sets(profiles)), "ngram-sets")
 
+    # First by two shared n-grams of each set, which joins most groups of near copies; then what their other early n-grams bring together.
+    compare = lambda placed: compared(placed, rows, lambda ids, held, parts: spanning_pairs(
+        ids, may_link([h["folded"] for h in held], np.array([h["n_shingles"] for h in held], dtype=np.float64), rule), parts))
+    sets = kept.select("id", F.col("id").alias("part"), F.col("n_shingles").alias("weight"), F.explode(F.slice("early", 1, 2)).alias("key"))
+    near = linked_by_key(fitting(sets, rule), compare)
+    sets = (kept.join(connected_components(near, "a", "b"), F.col("id") == F.col("node"), "left")
+            .select("id", F.coalesce("component", "id").alias("part"), F.col("n_shingles").alias("weight"), F.explode("early").alias("key")))
+    apart = sets.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key")
+    near = near.unionByName(linked_by_key(fitting(written(sets.join(apart, "key", "left_semi"), "early-ngrams"), rule), compare))
+    return with_components(profiles, verified_links(docs, near, profiles, rule))
 
-def block_cuts():
-    """Number of parts that keep a block's documents and n-grams within bounds, next to its size ``n``."""
-    cuts = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_NGRAMS, F.count("*") / BLOCK_DOCUMENTS)).cast("int")
-    return F.struct(F.count("*").alias("n"), cuts.alias("cuts")).alias("block")
+
+def verified_links(docs: DataFrame, near: DataFrame, sizes: DataFrame, rule: Similarity) -> DataFrame:
+    """Links between documents that the pairs (a, b) of ``near`` connect, judged on their whole sets; they join all that link.
+
+    ``sizes`` has doc_id and n_shingles. A document's text moves to one block, unless its group fills several.
+    """
+    keyed = connected_components(near, "a", "b").join(sizes, F.col("node") == F.col("doc_id"))
+    keyed = written(keyed.select(F.col("node").alias("id"), F.col("node").alias("part"), F.col("n_shingles").alias("weight"), F.col("component").alias("key")), "near-groups")
+    words = WordHashes()
+    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").alias("held"))
+    return linked_by_key(keyed, lambda placed: compared(placed, texts, lambda ids, held, parts: links_in_block(
+        ids, [ngram_set(text, rule.n, words) for text in held], parts, rule)), BLOCK_NGRAMS)
 
 
 def fitting(keyed: DataFrame, rule: Similarity) -> DataFrame:
     """Leave out sets for which no other set with the same key has a size that allows a link."""
-    by_size = Window.partitionBy("key").orderBy("n_shingles", "id")
+    by_size = Window.partitionBy("key").orderBy("weight", "id")
     fits = lambda small, large: F.coalesce(100 * small >= rule.percent * large, F.lit(False))
-    size = F.col("n_shingles")
-    return (keyed.withColumn("smaller", F.lag("n_shingles").over(by_size)).withColumn("larger", F.lead("n_shingles").over(by_size))
+    size = F.col("weight")
+    return (keyed.withColumn("smaller", F.lag("weight").over(by_size)).withColumn("larger", F.lead("weight").over(by_size))
             .where(fits(F.col("smaller"), size) | fits(size, F.col("larger"))).drop("smaller", "larger"))
 
 
-def block_links(docs: DataFrame, placed: DataFrame, rule: Similarity) -> DataFrame:
-    """Links (a, b) between documents of the same block; ``placed`` holds an (id, part, block) row for each place of a document."""
-    placed = written(placed.groupBy("id", "part").agg(F.collect_set("block").alias("blocks")), "ngram-blocks")
+def compared(placed: DataFrame, held: DataFrame, pairs: Callable[[np.ndarray, list, np.ndarray], list[tuple[int, int]]]) -> DataFrame:
+    """Links (a, b) that ``pairs`` finds in each block of ``placed`` (id, part, block) between what ``held`` (id, held) has of its members."""
+    placed = written(placed.groupBy("id", "part").agg(F.collect_set("block").alias("blocks")), "placed")
 
     def join(block: pa.Table) -> pa.Table:
-        words = WordHashes()
-        found = links_in_block(block["id"].to_numpy(), [ngram_set(t, rule.n, words) for t in block["text"].to_pylist()], block["part"].to_numpy(), rule)
+        found = pairs(block["id"].to_numpy(), block["held"].to_pylist(), block["part"].to_numpy())
         return pa.table([pa.array([p[0] for p in found], pa.int64()), pa.array([p[1] for p in found], pa.int64())], names=["a", "b"])
 
-    texts = only_mapped(docs, "doc_id", membership_map(placed, "id")).join(placed, F.col("doc_id") == F.col("id"))
-    return (texts.select("id", "part", "text", F.explode("blocks").alias("block")).select("id", "part", "text", "block.*")
-            .groupBy("key", "a", "b").applyInArrow(join, "a long, b long").distinct())
+    rows = only_mapped(held, "id", membership_map(placed, "id")).join(placed, "id")
+    return (rows.select("id", "part", "held", F.explode("blocks").alias("block")).select("id", "part", "held", "block.*")
+            .groupBy("key", "i", "j").applyInArrow(join, "a long, b long").distinct())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import attention_lm, fingerprints, infill, language, lengths, mixing, neighbours, ngram_join, packing, repeats, token_pairs, toxicity
+from pricelake.llm import attention_lm, fingerprints, infill, language, lengths, mixing, neighbours, ngram_join, packing, repeats, sketch_join, token_pairs, toxicity
 from pricelake.llm.tokens import tokenizer_file
 
 
@@ -91,3 +91,8 @@ def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = token_pairs.align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     groups = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     return found.select("doc.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near copies by their 3-word shingles, and the one document of each that stays."""
+    return sketch_join.near_duplicates(table(spark, tables_dir, "documents"), ngram_join.Similarity(n=3, percent=85))
