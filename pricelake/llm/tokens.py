@@ -2,12 +2,14 @@
 
 The tokenizer used here drops white space and never joins characters across
 it, so a text's ids are its words' ids in a row. Most words repeat, so each
-Python worker keeps the ids of the words it has met, within a bound.
+Python worker keeps the ids of the words it has met, within a bound; when that
+is reached, it forgets those that came up only once.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -16,28 +18,38 @@ import numpy as np
 class WordIds:
     """Encodes texts word by word; ``held_chars`` bounds the remembered words."""
 
-    def __init__(self, path: str, held_chars: int = 3_000_000) -> None:
+    def __init__(self, path: str, held_chars: int = 8_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        self.again: set[str] = set()
         self.held, self.held_chars = 0, held_chars
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """One little-endian unsigned 32-bit id array per text; empty for null."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        distinct = set().union(*split)
         if self.held > self.held_chars:
-            self.known, self.held = {"": b""}, 0
+            self.forget()
         known = self.known
-        new = [word for word in set().union(*split) if word not in known]
+        met = distinct & known.keys()
+        self.again |= met
+        new = list(distinct - met)
         for start in range(0, len(new), 4096):
             words = new[start : start + 4096]
             for word, encoded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+                known[word] = array("I", encoded.ids).tobytes()
                 self.held += len(word)
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4") for words in split]
 
+    def forget(self) -> None:
+        """Keep the words met again since the last time, or none if they fill most of the bound themselves."""
+        kept = self.again if 2 * sum(map(len, self.again)) < self.held_chars else set()
+        self.known = {"": b""} | {word: self.known[word] for word in kept}
+        self.held, self.again = sum(map(len, kept)), set()
+
 
 @lru_cache(maxsize=2)
 def word_ids(path: str) -> WordIds:
