@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -182,8 +183,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool =
     found more than once go as well, however few bytes they have and whatever
     white space parts them. ``spans`` lists the removed runs as
     (start, stop). All strings are judged on the input, so every occurrence
-    goes, also the first; repeated rows are removed whole. A null text counts
-    as empty; texts shorter than both measures stay as they are. With
+    goes, also the first; repeated rows are removed whole. An empty table
+    gives no rows. A null text counts as empty; texts shorter than both measures stay as they are. With
     ``whole_characters``, ``kept`` leaves out characters that a run cut through.
     """
     if length < GRAM:
@@ -193,10 +194,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool =
     if words is not None:
         ranges = ranges.unionByName(repeated_ranges(rows.select("row", "text"), words, by_words=True))
     ranges = ranges.groupBy(F.col("row").alias("of")).agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    joined = rows.join(ranges, F.col("row") == F.col("of"), "left").select("doc", "text", "ranges.start", "ranges.stop")
+    # Only ``doc`` carries the text through the join.
+    joined = rows.select("doc", "row").join(ranges, F.col("row") == F.col("of"), "left").select("doc", "ranges.start", "ranges.stop")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        with_text = (pa.RecordBatch.from_arrays([*b.columns, pc.struct_field(b.column("doc"), "text")], names=["doc", "start", "stop", "text"]) for b in batches)
+        for part in text_slices(with_text):
             out = []
             for text, start, stop in zip(*(part.column(c).to_pylist() for c in ("text", "start", "stop"))):
                 data, spans = (text or "").encode(), merged(start, stop) if start else []
