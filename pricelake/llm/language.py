@@ -70,7 +70,7 @@ def fit_language(pieces: list[tuple[np.ndarray, np.ndarray]], languages: list[st
     """
     names = tuple(sorted(set(languages)))
     if not names:
-        raise ValueError("no labelled documents to learn languages from")
+        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0, 1.0)
     truth = np.array([names.index(x) for x in languages])
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.1, (BUCKETS, width))
@@ -120,6 +120,7 @@ def train_language(docs: DataFrame, use: Column, sample: int = 4000, least: int
 
     Each language has an equal part of about ``sample`` documents, but at
     least ``least``, or all it has; so rare languages are learned as well.
+    Without labelled documents the model knows no language.
     """
     rows = docs.where(use & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
@@ -145,8 +146,8 @@ def train_language(docs: DataFrame, use: Column, sample: int = 4000, least: int
 def predict_language(docs: DataFrame, model: LanguageModel, unknown: str = "und") -> DataFrame:
     """doc_id, lang_pred, score and rejected for every document's whole text.
 
-    Only ``text`` is an input. A text that is null or has no letter gets
-    ``unknown`` with score 0 and is rejected; ``rejected`` otherwise marks
+    Only ``text`` is an input. A text that is null or has no letter, and any
+    text where the model knows no language, gets ``unknown`` with score 0 and is rejected; ``rejected`` otherwise marks
     scores below the model's calibrated limit. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -156,7 +157,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, unknown: str = "und"
         for part in text_slices(batches):
             names, scores = [], []
             for text in part.column("text").to_pylist():
-                if text and any(map(str.isalpha, text)):
+                if known.languages and text and any(map(str.isalpha, text)):
                     chances = known.chances(text)
                     names.append(known.languages[int(chances.argmax())])
                     scores.append(float(chances.max()))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -30,7 +31,7 @@ TABLE_PAIRS = 1 << 22
 #: Counts that travel in one row while vectors are summed.
 CHUNK = 1 << 15
 #: Bytes of token ids that a Python task aligns at once.
-SLICE_IDS = 1 << 20
+SLICE_IDS = 1 << 19
 #: Links of one group from which on equal tokens are counted instead of listed.
 LARGE_GROUP = 1 << 10
 #: A blank after white space, where a text can't be cut without changing its tokens.
@@ -92,7 +93,7 @@ class TokenPairCodec:
                 data = (" " + piece).encode()
                 if b"".join(map(self.a_bytes.__getitem__, a.ids)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
                     self.changed.add(piece)
-                self.known_a[piece], self.known_b[piece] = np.array(a.ids, dtype="<u4").tobytes(), np.array(b, dtype="<u4").tobytes()
+                self.known_a[piece], self.known_b[piece] = array("I", a.ids).tobytes(), array("I", b).tobytes()
                 self.held += len(piece)
 
     def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
@@ -221,7 +222,7 @@ def encoded(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame
     """Every row's other columns as a struct ``doc``, with both tokenizers' ids of its text."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = codec(byte_level_file, piece_file)
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=2 << 20):
             a, b = tokens.encode(part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["doc", "a", "b"])
 

@@ -264,3 +264,48 @@ def test_empty_tables_give_empty_results(docs):
                    packing.pack_documents(none, path), lengths.context_limit_counts(lengths.token_lengths(none, path)),
                    attention_lm.score_documents(none, F.lit(False), path)):
         assert result.count() == 0
+
+
+def test_every_job_takes_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    model = language.train_language(docs, F.lit(True))
+    for out in (mixing.mix_sources(docs), repeats.remove_repeats(docs), neighbours.nearest_neighbours(vectors, lambda i: i % 50 == 0),
+                toxicity.grade_toxicity(docs, toxicity.train_severity(docs, labels)), language.predict_language(docs, model),
+                packing.pack_documents(docs, tokenizer_file()), ngram_join.similar_documents(docs)):
+        assert out.count() == 0
+
+
+def test_no_labelled_text_gives_no_language(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
+    model = language.train_language(docs, F.lit(True))
+    assert {tuple(r) for r in language.predict_language(docs, model).collect()} == {(1, "und", 0.0, True), (2, "und", 0.0, True)}
+
+
+def test_pipeline_stages_keep_clashing_columns(spark, tmp_path):
+    rng = random.Random(31)
+    clashing = ["kept", "kept_text", "row", "doc", "copies", "spans", "id", "part", "a", "size"]
+    rows = [(i, " ".join(words(rng, 60)), "ab"[i % 2], "en", *clashing) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, " + ", ".join(f"{c} string" for c in clashing))
+    spark.createDataFrame([(i, 1, int(i % 9 == 0)) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns and {tuple(r)[4:] for r in out.collect()} <= {tuple(clashing)}, name
+
+
+def test_pipeline_runs_from_end_to_end(spark, tmp_path):
+    rng = random.Random(32)
+    rows = [(i, " ".join(words(rng, 60)), "ab"[i % 2], "en") for i in range(60)]
+    rows += [(60, rows[1][1], "a", "en"), (61, None, None, None), (62, "", "b", "en")]
+    schema = "doc_id long, text string, source string, lang string"
+    for name, table in (("documents", spark.createDataFrame(rows, schema)), ("labels", spark.createDataFrame([(i, 1, int(i % 9 == 0)) for i in range(60)], "doc_id long, quality int, toxic int"))):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    filled = collections.defaultdict(list)
+    for piece in packed:
+        filled[piece.sequence_id].append((piece.offset, piece.length))
+    for parts in filled.values():
+        ends = [0, *(a + n for a, n in sorted(parts))]
+        assert ends[:-1] == [a for a, _ in sorted(parts)] and ends[-1] <= 2048
+    assert len({p.doc_id for p in packed}) > 40 and 60 not in {p.doc_id for p in packed}
