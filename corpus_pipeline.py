@@ -45,10 +45,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of over 50 words, or of 400 bytes, that occur more than once; a document may end up empty."""
-    found = repeats.remove_repeats(docs, whole_characters=True, words=PASSAGE_WORDS).select("doc.*", F.col("kept").cast("string").alias("kept_text"))
-    text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
+    found = repeats.remove_repeats(docs, whole_characters=True, words=PASSAGE_WORDS)
+    text = F.when(F.col("doc.text").isNotNull(), F.col("kept").cast("string"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return found.select([changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
+    return found.select([changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
