@@ -156,9 +156,8 @@ def to_varchar(c: ColumnOrName, width: int) -> Column:
 
 
 def to_char(c: ColumnOrName, width: int) -> Column:
-    """Cut or space-pad text to exactly ``width`` characters; empty text stays empty."""
-    c = _col(c)
-    return F.when(c == F.lit(""), c).otherwise(F.rpad(c, width, " "))
+    """Cut or space-pad text to exactly ``width`` characters; empty text becomes blanks."""
+    return F.rpad(_col(c), width, " ")
 
 
 def add_years(d: ColumnOrName, years: int) -> Column:

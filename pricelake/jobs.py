@@ -9,12 +9,15 @@ defaults.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import approx, conform, outliers, quality, stats, symbols
+from pricelake.operators import approx, conform, matching, outliers, quality, returns, stats, symbols, versions
 from pricelake.plans import daily as daily_plans
 from pricelake.plans import ingest as ingest_plans
+from pricelake.plans import named_tables
 from pricelake.plans import prices as price_plans
 from pricelake.plans import securities as security_plans
 from pricelake.sources import feeds, store
@@ -289,7 +292,16 @@ def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve, type and reduce staged prices and write the history (restartable)."""
     load = price_plans.load_prices(
         _t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"),
-        _root(spark, tables_dir, "load_prices"),
+        _root(spark, tables_dir, "load_prices"), whole_tables=True,
+    )
+    return load.history
+
+
+def load_prices_with_symbol_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As load_prices, with bars under a former symbol placed through the symbol history."""
+    load = price_plans.load_prices(
+        _t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"),
+        _root(spark, tables_dir, "load_prices_with_symbol_history"), _t(spark, tables_dir, "symbol_history"), whole_tables=True,
     )
     return load.history
 
@@ -307,7 +319,7 @@ def price_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconciliation counts of the price load."""
     staged = _t(spark, tables_dir, "stg_prices")
     master = _t(spark, tables_dir, "security_master")
-    load = price_plans.load_prices(staged, master, _root(spark, tables_dir, "load_prices"))
+    load = price_plans.load_prices(staged, master, _root(spark, tables_dir, "load_prices"), whole_tables=True)
     return price_plans.load_counts(staged, conform.resolve_symbols(staged, master), load)
 
 
@@ -315,16 +327,55 @@ def merge_price_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert load-ready staged bars into the stored history."""
     source = price_plans.load_ready_prices(_t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"))
     return price_plans.merge_price_delta(
-        source, _t(spark, tables_dir, "price_history"), _kept_for(spark, tables_dir, "merge_price_delta", "price_history")
+        source, _t(spark, tables_dir, "price_history"), _kept_for(spark, tables_dir, "merge_price_delta", "price_history", "stg_prices", "security_master")
     )
 
 
 def append_prices_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the load-ready batch unless a key collides; return colliding keys."""
+    """Append the load-ready batch unless a key collides; return colliding keys.
+
+    Run again over unchanged inputs, it finds the batch appended and returns
+    no key, as it did the first time.
+    """
+    root = _kept_for(spark, tables_dir, "append_prices_checked", "price_history", "stg_prices", "security_master")
     batch = price_plans.load_ready_prices(_t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"))
-    return price_plans.append_prices_checked(
-        batch, _t(spark, tables_dir, "price_history"), _kept_for(spark, tables_dir, "append_prices_checked", "price_history")
-    )
+    if store.newest_version(spark, root) > 1:  # the first version is the history itself
+        return spark.createDataFrame([], batch.select("permaticker", "date").schema)
+    return price_plans.append_prices_checked(batch, _t(spark, tables_dir, "price_history"), root)
+
+
+def price_bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered state of each staged bar, with the time it was the newest known."""
+    classified = price_plans.classify_staged_prices(_t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"))
+    return versions.price_bar_versions(price_plans.load_ready_deliveries(classified))
+
+
+def typed_table_create(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Publish master and history as tables TICKERS and PRICES with declared columns and keys; return what is declared.
+
+    They go to ``database``, by default a new one.
+    """
+    database = database or _new_database(spark, tables_dir)
+    named_tables.publish_tables(database, [
+        (named_tables.TICKERS, _t(spark, tables_dir, "security_master")), (named_tables.PRICES, _t(spark, tables_dir, "price_history")),
+    ])
+    return named_tables.declared_columns(spark, database, ["TICKERS", "PRICES"])
+
+
+def staging_create(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Append delivered files to text tables STG_PRICES and STG_TICKERS, created if absent; return how full their columns are.
+
+    They are in ``database``, by default a new one.
+    """
+    database = database or _new_database(spark, tables_dir)
+    names = named_tables.stage_by_name(_t(spark, tables_dir, "feed_archives"), database, _root(spark, tables_dir, "staging_create"))
+    return named_tables.staged_columns(spark, database, names)
+
+
+def _new_database(spark: SparkSession, tables_dir: str) -> str:
+    name = f"market_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{_root(spark, tables_dir, 'databases')}/{name}'")
+    return name
 
 
 def price_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,9 +411,30 @@ def trailing_stats_from_staging(spark: SparkSession, tables_dir: str, as_of: str
     return stats.trailing_price_stats(load.history, masters.master, as_of)
 
 
+def max_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each security's deepest fall from an earlier high, with its dates and recovery."""
+    return returns.max_drawdowns(_t(spark, tables_dir, "price_history"))
+
+
+def sector_monthly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sector's mean, lowest and highest monthly return of its securities."""
+    return returns.sector_monthly_returns(_t(spark, tables_dir, "price_history"), _t(spark, tables_dir, "security_master"))
+
+
+def master_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each security's master rows across all published master versions, with the time each held."""
+    return versions.master_history_versions(_t(spark, tables_dir, "master_versions"))
+
+
 # ------------------------------------------------------------------ symbols
 
 
+def identify_unmatched_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Securities whose stored bars equal those of an unmatched staged symbol."""
+    unmatched = conform.unmatched_prices(_t(spark, tables_dir, "stg_prices"), _t(spark, tables_dir, "security_master"))
+    return matching.identify_unmatched_symbols(unmatched, _t(spark, tables_dir, "price_history"))
+
+
 def symbol_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Securities whose staged symbol differs from the stored master's."""
     return symbols.symbol_changes(_t(spark, tables_dir, "stg_tickers"), _t(spark, tables_dir, "security_master"))
@@ -416,19 +488,23 @@ def price_outlier_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ feeds
 
 
-def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.decode_files(_t(spark, tables_dir, "feed_archives"))
+def _decoded(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Delivered files, or those of one feed, decoded once and landed for all that reads them."""
+    files = _t(spark, tables_dir, "feed_archives")
+    if target is not None:
+        files = files.where(feeds.target_column(F.col("path")) == target)
+    return ingest_plans.land_decoded(files, _root(spark, tables_dir, "scans"))
 
 
 def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of every good delivered price file, zipped or plain, as exact text."""
-    decoded = _decoded(spark, tables_dir)
+    decoded = _decoded(spark, tables_dir, "PRICES")
     return feeds.feed_records(decoded, feeds.file_verdicts(decoded), "PRICES")
 
 
 def ticker_archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of every good delivered ticker file with the 28 master columns."""
-    decoded = _decoded(spark, tables_dir)
+    decoded = _decoded(spark, tables_dir, "TICKERS")
     return feeds.feed_records(decoded, feeds.file_verdicts(decoded), "TICKERS")
 
 

@@ -288,7 +288,7 @@ def _typed_master_column(name: str, src: str = "s") -> str:
         return _sql.parse_date(x)
     v = f"CASE WHEN {_sql.blank(x)} THEN NULL ELSE {x} END" if c.nullable else x
     if c.kind == "char":
-        return f"CASE WHEN {v} = '' THEN {v} ELSE rpad(left({v}, {c.width}), {c.width}, ' ') END"
+        return f"rpad(left({v}, {c.width}), {c.width}, ' ')"
     return f"left({v}, {c.width})"
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions import sql as _sql
 from pricelake.functions.parsing import INT32_MAX, INT32_MIN
-from pricelake.functions import symbol_key
+from pricelake.functions import parse_date, symbol_key
 from pricelake.operators.conform import (
     RESOLVE_PRICE_SYMBOLS_SQL,
     SYMBOL,
@@ -38,26 +38,52 @@ from pricelake.specs import PRICE_KEY, PRICE_NAMES, PRICE_SCHEMA, PRICE_STAGED_N
 LOAD_OUTPUTS = ("history", "quarantine", "unmatched", "unmatched_symbols")
 
 
-def classify_staged_prices(staged: DataFrame, master: DataFrame) -> DataFrame:
+def symbol_holders(master: DataFrame, symbol_history: DataFrame | None = None) -> DataFrame:
+    """(permaticker, _symbol, _spans): the securities that each symbol stands for.
+
+    With ``symbol_history``, a symbol that no master security has stands for the
+    master securities that held it earlier, each within the dates in ``_spans``.
+    """
+    current = master_symbols(master).withColumn("_spans", F.lit(None).cast("array<struct<start: date, end: date>>"))
+    if symbol_history is None:
+        return current
+    spans = symbol_history.select("permaticker", symbol_key("ticker").alias(SYMBOL), F.struct(F.col("start_date").alias("start"), F.col("end_date").alias("end")).alias("span"))
+    earlier = (spans.join(current, SYMBOL, "left_anti").join(master.select("permaticker"), "permaticker", "left_semi")
+               .groupBy("permaticker", SYMBOL).agg(F.collect_set("span").alias("_spans")))
+    return current.unionByName(earlier.select(*current.columns))
+
+
+def classify_staged_prices(staged: DataFrame, master: DataFrame, symbol_history: DataFrame | None = None) -> DataFrame:
     """Every staged row once per matching master security, or once with a NULL
     permaticker when no security holds its symbol, with ``failed_fields``.
 
-    One left join to the master's symbols classifies all rows in a single
+    One left join to the securities' symbols classifies all rows in a single
     pass: unmatched (NULL permaticker), quarantined (matched, some field
     unreadable or no date) and load-ready (matched, all fields readable).
     """
     prices = spread_small_input(staged).select(*PRICE_STAGED_NAMES, symbol_key("ticker").alias(SYMBOL))
-    joined = prices.join(master_symbols(master), SYMBOL, "left").select("permaticker", *PRICE_STAGED_NAMES)
+    holders = symbol_holders(master, symbol_history)
+    if symbol_history is None:
+        joined = prices.join(holders, SYMBOL, "left")
+    else:
+        day = parse_date(prices["date"])
+        held = F.exists(holders["_spans"], lambda s: (s["start"] <= day) & (s["end"].isNull() | (day <= s["end"])))
+        joined = prices.join(holders, (prices[SYMBOL] == holders[SYMBOL]) & (holders["_spans"].isNull() | held), "left")
+    joined = joined.select("permaticker", *PRICE_STAGED_NAMES)
     return joined.withColumn("failed_fields", price_field_failures(joined, require_date=True))
 
 
+def load_ready_deliveries(classified: DataFrame) -> DataFrame:
+    """All matched and readable rows, typed; one for each delivery of a bar."""
+    return classified.where(F.col("permaticker").isNotNull() & (F.size("failed_fields") == 0)).select(*typed_price_columns())
+
+
 def frames_from_classified(classified: DataFrame) -> dict[str, DataFrame]:
     matched = F.col("permaticker").isNotNull()
     unmatched = classified.where(~matched).select(*PRICE_STAGED_NAMES)
-    typed = classified.where(matched & (F.size("failed_fields") == 0)).select(*typed_price_columns())
     bad = classified.where(matched & (F.size("failed_fields") > 0))
     return {
-        "history": latest_per_key(typed),
+        "history": latest_per_key(load_ready_deliveries(classified)),
         "quarantine": bad.select("permaticker", *PRICE_STAGED_NAMES, F.array_join("failed_fields", ",").alias("failed_fields")),
         "unmatched": unmatched,
         "unmatched_symbols": distinct_unmatched_symbols(unmatched),
@@ -89,19 +115,26 @@ class PriceLoad:
     attempt: str
 
 
-def load_prices(staged: DataFrame, master: DataFrame, root: str) -> PriceLoad:
+def load_prices(
+    staged: DataFrame, master: DataFrame, root: str, symbol_history: DataFrame | None = None, whole_tables: bool = False
+) -> PriceLoad:
     """Resolve, type and reduce staged prices; write history and side outputs.
 
-    The key check runs on the written history before the run is committed.
+    With ``symbol_history``, bars under a symbol that the master no longer has
+    go to the securities that held it on their date. ``whole_tables`` says
+    that the inputs are all rows of their files, which saves reading them once
+    more to name the run. The key check runs on the written history before
+    the run is committed.
     """
     spark = staged.sparkSession
-    run_root = f"{root}/runs/run-{store.inputs_fingerprint(staged, master)}"
+    inputs = [staged, master] if symbol_history is None else [staged, master, symbol_history]
+    run_root = f"{root}/runs/run-{store.inputs_fingerprint(*inputs, whole_tables=whole_tables)}"
     attempt = store.committed_attempt(spark, run_root)
     if attempt is None:
         attempt = store.new_attempt(run_root)
         # Classify once and keep the result on the executors (spilling to
         # disk) for the four writes; lost blocks are recomputed from lineage.
-        classified = classify_staged_prices(staged, master).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify_staged_prices(staged, master, symbol_history).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for name, df in frames_from_classified(classified).items():
                 df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
@@ -286,29 +319,54 @@ def restate_permaticker_not_null(history: DataFrame, root: str) -> DataFrame:
 # ------------------------------------------------------------- results as SQL
 
 
-def _load_ready_sql(master: str = "security_master") -> str:
-    """SQL for load_prices' history: resolve, type, drop bad rows, newest per key."""
-    resolved = RESOLVE_PRICE_SYMBOLS_SQL.replace("security_master m", f"{master} m")
-    numbers = [c for c in ("open", "high", "low", "close", "volume", "closeadj", "closeunadj")]
-    names = ("open_price", "high_price", "low_price", "close_price", "volume", "close_price_adjusted", "close_price_unadjusted")
-    typed_numbers = ", ".join(f"{_sql.parse_number('r.' + s)} AS {n}" for s, n in zip(numbers, names))
+_NUMBERS = {"open": "open_price", "high": "high_price", "low": "low_price", "close": "close_price", "volume": "volume",
+            "closeadj": "close_price_adjusted", "closeunadj": "close_price_unadjusted"}
+
+
+def _deliveries_sql(resolved: str) -> str:
+    """SQL for the typed rows of a price load, one for each delivery."""
+    numbers = ", ".join(f"{_sql.parse_number('r.' + s)} AS {n}" for s, n in _NUMBERS.items())
     bad = " OR ".join(
         [f"{_sql.parse_date('r.date')} IS NULL", _sql.fails("r.lastupdated", _sql.parse_timestamp("r.lastupdated"))]
-        + [_sql.fails("r." + s, _sql.parse_number("r." + s)) for s in numbers]
+        + [_sql.fails("r." + s, _sql.parse_number("r." + s)) for s in _NUMBERS]
     )
+    return f"""
+    SELECT CAST(r.permaticker AS BIGINT) AS permaticker, {_sql.parse_date('r.date')} AS date, {numbers},
+           {_sql.parse_timestamp('r.lastupdated')} AS lastupdated
+    FROM ({resolved}) r WHERE NOT ({bad})"""
+
+
+def _load_ready_sql(master: str = "security_master", resolved: str = RESOLVE_PRICE_SYMBOLS_SQL) -> str:
+    """SQL for load_prices' history: resolve, type, drop bad rows, newest per key."""
+    names = tuple(_NUMBERS.values())
     order = ", ".join(f"{n} DESC NULLS LAST" for n in ("lastupdated",) + names)
     return f"""
 SELECT permaticker, date, {", ".join(names)}, lastupdated FROM (
-  SELECT *, row_number() OVER (PARTITION BY permaticker, date ORDER BY {order}) AS _rn FROM (
-    SELECT CAST(r.permaticker AS BIGINT) AS permaticker, {_sql.parse_date('r.date')} AS date, {typed_numbers},
-           {_sql.parse_timestamp('r.lastupdated')} AS lastupdated
-    FROM ({resolved}) r WHERE NOT ({bad})) t) ranked
+  SELECT *, row_number() OVER (PARTITION BY permaticker, date ORDER BY {order}) AS _rn
+  FROM ({_deliveries_sql(resolved.replace("security_master m", f"{master} m"))}) t) ranked
 WHERE _rn = 1
 """
 
 
 LOAD_PRICES_SQL = _load_ready_sql()
 
+_PLACED_BY_HISTORY_SQL = f"""
+{RESOLVE_PRICE_SYMBOLS_SQL}
+UNION ALL
+SELECT m.permaticker, u.* FROM ({UNMATCHED_PRICE_ROWS_SQL}) u JOIN security_master m ON EXISTS (
+  SELECT 1 FROM symbol_history h WHERE h.permaticker = m.permaticker AND {_sql.symbol_key("h.ticker")} = {_sql.symbol_key("u.ticker")}
+  AND h.start_date <= {_sql.parse_date("u.date")} AND coalesce(h.end_date, DATE '9999-12-31') >= {_sql.parse_date("u.date")})
+"""
+
+LOAD_PRICES_WITH_SYMBOL_HISTORY_SQL = _load_ready_sql(resolved=_PLACED_BY_HISTORY_SQL)
+
+PRICE_BAR_VERSIONS_SQL = f"""
+WITH d AS (SELECT * FROM ({_deliveries_sql(RESOLVE_PRICE_SYMBOLS_SQL)}) t WHERE lastupdated IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY permaticker, date, lastupdated ORDER BY {", ".join(f"{n} DESC NULLS LAST" for n in _NUMBERS.values())}) AS n FROM d)
+SELECT permaticker, date, lastupdated AS known_from, lead(lastupdated) OVER (PARTITION BY permaticker, date ORDER BY lastupdated) AS known_to, {", ".join(_NUMBERS.values())}
+FROM r WHERE n = 1
+"""
+
 MERGE_PRICE_DELTA_SQL = f"""
 WITH src AS ({LOAD_PRICES_SQL})
 SELECT * FROM src

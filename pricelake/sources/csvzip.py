@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import sys
 import zipfile
 import zlib
@@ -72,7 +73,7 @@ def _open_binary(path: str, content: bytes | None):
 
 
 # What reading a damaged, encrypted or unusually compressed archive, or text that is no CSV, raises.
-BAD_FILE = (zipfile.BadZipFile, zlib.error, EOFError, ValueError, RuntimeError, csv.Error)
+BAD_FILE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, RuntimeError, csv.Error)
 
 
 class _Batcher:

@@ -31,7 +31,7 @@ MASTER_COLUMNS: tuple[ColumnSpec, ...] = (
     ColumnSpec("ticker", "text", 50, False),
     ColumnSpec("name", "text", 255, False),
     ColumnSpec("exchange", "text", 50, False),
-    ColumnSpec("isdelisted", "char", 1, False),
+    ColumnSpec("isdelisted", "text", 1, False),
     ColumnSpec("category", "text", 255, False),
     ColumnSpec("cusips", "text", 50, True),
     ColumnSpec("siccode", "text", 50, True),

@@ -71,7 +71,7 @@ def test_legacy_blanks(spark):
 def test_widths(spark):
     df = one_col(spark, ["abcdef", "a", ""])
     assert results(df, to_varchar("s", 3)) == ["abc", "a", ""]
-    assert results(df, to_char("s", 3)) == ["abc", "a  ", ""]
+    assert results(df, to_char("s", 3)) == ["abc", "a  ", "   "]
 
 
 def test_symbol_key_ignores_case_and_trailing_spaces_only(spark):
