@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.ngram_join import WordHashes
-from pricelake.llm.shared import in_map, membership_map, only_mapped, written
+from pricelake.llm.shared import held_table, in_map, membership_map, only_mapped, written
 from pricelake.llm.text import text_slices
 
 #: Bytes of the grams that anchors are chosen by.
@@ -161,15 +161,15 @@ def repeated_ranges(rows: DataFrame, length: int, by_words: bool = False, cells:
     undecided: list[np.ndarray] = []
     ranges = []
     for level in range(len(widths)):
-        found = corpus_units(rows, length, gram, widths[: level + 1], list(undecided), by_words)
-        found = written(found, f"repeat-units-{widths[level]}")
-        groups = found.groupBy("core").agg(F.count("*").alias("n"), F.min("hull").alias("low"), F.max("hull").alias("high")).where("n > 1")
-        settled = groups.where("low = high").select("core")
-        settled = written(settled, "repeat-cores")
-        ranges.append(only_mapped(found.select("row", "start", "stop", "core"), "core", membership_map(settled, "core"))
-                      .join(settled, "core").select("row", "start", "stop"))
-        if level < len(widths) - 1:
-            undecided.append(membership_map(groups.where("low != high"), "core"))
+        units_of_level = corpus_units(rows, length, gram, widths[: level + 1], list(undecided), by_words)
+        with held_table(units_of_level, f"repeat-units-{widths[level]}") as found:
+            groups = found.groupBy("core").agg(F.count("*").alias("n"), F.min("hull").alias("low"), F.max("hull").alias("high")).where("n > 1")
+            groups = written(groups.select("core", F.expr("low = high").alias("settled")), "repeat-cores")
+            settled = groups.where("settled").select("core")
+            repeated = only_mapped(found.select("row", "start", "stop", "core"), "core", membership_map(settled, "core"))
+            ranges.append(written(repeated.join(settled, "core").select("row", "start", "stop"), "repeat-ranges"))
+            if level < len(widths) - 1:
+                undecided.append(membership_map(groups.where("not settled"), "core"))
     out = ranges[0]
     for more in ranges[1:]:
         out = out.unionByName(more)

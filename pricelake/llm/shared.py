@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,18 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def held_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A table as ``written`` gives it, removed again at the end; what is still needed of it must be written by then."""
+    held = written(rows, name)
+    try:
+        yield held
+    finally:
+        for path in {file.rsplit("/", 1)[0] for file in held.inputFiles()}:
+            folder = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def membership_map(rows: DataFrame, column: str) -> np.ndarray:
     """A bitmap of at most 16 MB in which every value of a long column is found, and few others are."""
     slot = F.col(column).bitwiseAND(F.lit((1 << MAP_BITS) - 1))
