@@ -1,5 +1,6 @@
 from pricelake import jobs
 from pricelake.plans.prices import price_load_frames
+from pricelake.sources.feeds import decode_files
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "MapInArrow", "FlatMapGroupsInPandas")
 
@@ -21,7 +22,10 @@ def test_only_feed_decoding_runs_python(spark, sf001):
                  "running_year_stats", "trailing_stats_month_ends", "resolve_symbols_as_of"):
         plan = physical(getattr(jobs, name)(spark, sf001))
         assert not any(node in plan for node in PYTHON_NODES), name
-    assert any(node in physical(jobs.zip_csv_scan(spark, sf001)) for node in PYTHON_NODES)
+    # A scan decodes once while it lands the files, and its result reads what was landed.
+    decoding = physical(decode_files(spark.read.parquet(f"{sf001}/feed_archives.parquet")))
+    assert any(node in decoding for node in PYTHON_NODES)
+    assert not any(node in physical(jobs.zip_csv_scan(spark, sf001)) for node in PYTHON_NODES)
 
 
 def test_month_end_series_has_no_window_and_prunes_columns(spark, sf001):
