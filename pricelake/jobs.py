@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import approx, conform, matching, outliers, quality, returns, stats, symbols, versions
+from pricelake.operators import approx, comovement, conform, matching, outliers, quality, returns, stats, symbols, versions
 from pricelake.plans import daily as daily_plans
 from pricelake.plans import ingest as ingest_plans
 from pricelake.plans import named_tables
@@ -350,6 +350,23 @@ def price_bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.price_bar_versions(price_plans.load_ready_deliveries(classified))
 
 
+def price_settling_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after trading the closes of staged bars stop being revised."""
+    return versions.price_settling_times(price_bar_versions(spark, tables_dir))
+
+
+def reports_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trailing-year report of every published master version, without later deliveries."""
+    return versions.reports_as_known(price_plans.deliveries_by_symbol(_t(spark, tables_dir, "stg_prices")), _t(spark, tables_dir, "master_versions"))
+
+
+def repair_reused_symbol_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded history without bars that a reused symbol gave to the wrong security; those are kept beside it."""
+    kept, _ = price_plans.repair_reused_symbols(
+        load_prices(spark, tables_dir), _t(spark, tables_dir, "security_master"), _root(spark, tables_dir, "repair_reused_symbol_history"))
+    return kept
+
+
 def typed_table_create(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Publish master and history as tables TICKERS and PRICES with declared columns and keys; return what is declared.
 
@@ -416,6 +433,16 @@ def max_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.max_drawdowns(_t(spark, tables_dir, "price_history"))
 
 
+def year_range_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's returns by where a price lay between its year's low and high."""
+    return returns.year_range_backtest(_t(spark, tables_dir, "price_history"))
+
+
+def closest_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each security the ten others whose daily returns move most like its own."""
+    return comovement.closest_movers(_t(spark, tables_dir, "price_history"))
+
+
 def sector_monthly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sector's mean, lowest and highest monthly return of its securities."""
     return returns.sector_monthly_returns(_t(spark, tables_dir, "price_history"), _t(spark, tables_dir, "security_master"))

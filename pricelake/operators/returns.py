@@ -47,12 +47,41 @@ def sector_monthly_returns(history: DataFrame, master: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("securities"), F.avg("return").alias("mean_return"), F.min("return").alias("min_return"), F.max("return").alias("max_return")))
 
 
+def year_range_backtest(history: DataFrame, groups: int = 5) -> DataFrame:
+    """Next month's mean return of securities grouped by where their price lay between the year's low and high.
+
+    Each month's securities form ``groups`` of nearly equal size, the first
+    nearest the low; a security whose low equals its high is left out. A month
+    without a price gives no next return.
+
+    Bars are reduced to one row for each security and month before any shuffle.
+    The year up to a month's last day covers twelve months and the last day or
+    two of the month before them, whose low and high are kept apart.
+    """
+    rows = usable_prices(history).withColumn("month", F.trunc("date", "month"))
+    year_later = F.last_day(F.add_months("month", 12))
+    late = F.when(F.col("date") >= F.add_months(year_later, -12), F.col("price"))
+    monthly = rows.groupBy("permaticker", "month").agg(
+        F.max_by("price", "date").alias("price"), F.min("price").alias("low"), F.max("price").alias("high"), F.min(late).alias("late_low"), F.max(late).alias("late_high"))
+    by_month = Window.partitionBy("permaticker").orderBy(F.year("month") * 12 + F.month("month"))
+    year, before = by_month.rangeBetween(-11, 0), by_month.rangeBetween(-12, -12)
+    following = F.when(F.lead("month").over(by_month) == F.add_months("month", 1), F.lead("price").over(by_month))
+    ranges = monthly.select(
+        "permaticker", "month", "price", (following / F.col("price") - 1).alias("next_return"),
+        F.least(F.min("low").over(year), F.min("late_low").over(before)).alias("low"),
+        F.greatest(F.max("high").over(year), F.max("late_high").over(before)).alias("high"))
+    placed = ranges.where("high > low").select("permaticker", "month", "next_return", ((F.col("price") - F.col("low")) / (F.col("high") - F.col("low"))).alias("place"))
+    grouped = placed.withColumn("range_group", F.ntile(groups).over(Window.partitionBy("month").orderBy("place", "permaticker")))
+    return grouped.groupBy("month", "range_group").agg(
+        F.count("*").alias("securities"), F.avg("place").alias("mean_place"), F.count("next_return").alias("returns"), F.avg("next_return").alias("mean_next_return"))
+
+
 # ------------------------------------------------------------- results as SQL
 
-_USABLE = "SELECT permaticker, date, close_price_adjusted AS price FROM price_history WHERE close_price_adjusted > 0 AND isfinite(close_price_adjusted)"
+USABLE_PRICES_SQL = "SELECT permaticker, date, close_price_adjusted AS price FROM price_history WHERE close_price_adjusted > 0 AND isfinite(close_price_adjusted)"
 
 MAX_DRAWDOWNS_SQL = f"""
-WITH p AS (SELECT *, max(price) OVER (PARTITION BY permaticker ORDER BY date) AS high FROM ({_USABLE}) u),
+WITH p AS (SELECT *, max(price) OVER (PARTITION BY permaticker ORDER BY date) AS high FROM ({USABLE_PRICES_SQL}) u),
 f AS (SELECT *, row_number() OVER (PARTITION BY permaticker ORDER BY 1 - price / high DESC, date) AS depth FROM p)
 SELECT t.permaticker, 1 - t.price / t.high AS drawdown,
        CASE WHEN t.price < t.high THEN (SELECT max(e.date) FROM p e WHERE e.permaticker = t.permaticker AND e.date < t.date AND e.price = t.high) END AS peak_date,
@@ -62,8 +91,19 @@ FROM f t WHERE t.depth = 1
 """
 
 SECTOR_MONTHLY_RETURNS_SQL = f"""
-WITH m AS (SELECT permaticker, CAST(date_trunc('month', date) AS DATE) AS month, arg_max(price, date) AS price FROM ({_USABLE}) u GROUP BY ALL),
+WITH m AS (SELECT permaticker, CAST(date_trunc('month', date) AS DATE) AS month, arg_max(price, date) AS price FROM ({USABLE_PRICES_SQL}) u GROUP BY ALL),
 r AS (SELECT b.permaticker, b.month, b.price / a.price - 1 AS r FROM m a JOIN m b ON b.permaticker = a.permaticker AND b.month = a.month + INTERVAL 1 MONTH)
 SELECT r.month, s.sector, count(*) AS securities, avg(r.r) AS mean_return, min(r.r) AS min_return, max(r.r) AS max_return
 FROM r JOIN security_master s ON s.permaticker = r.permaticker GROUP BY r.month, s.sector
 """
+
+YEAR_RANGE_BACKTEST_SQL = f"""
+WITH u AS ({USABLE_PRICES_SQL}),
+m AS (SELECT permaticker, CAST(date_trunc('month', date) AS DATE) AS month, last_day(date) AS ends, arg_max(price, date) AS price FROM u GROUP BY ALL),
+y AS (SELECT m.*, min(u.price) AS low, max(u.price) AS high FROM m JOIN u ON u.permaticker = m.permaticker AND u.date BETWEEN m.ends - INTERVAL 1 YEAR AND m.ends GROUP BY ALL),
+p AS (SELECT y.*, (y.price - low) / (high - low) AS place, n.price / y.price - 1 AS r
+      FROM y LEFT JOIN m n ON n.permaticker = y.permaticker AND n.month = y.month + INTERVAL 1 MONTH WHERE high > low),
+g AS (SELECT *, CAST(ntile(5) OVER (PARTITION BY month ORDER BY place, permaticker) AS INTEGER) AS range_group FROM p)
+SELECT month, range_group, count(*) AS securities, avg(place) AS mean_place, count(r) AS returns, avg(r) AS mean_next_return
+FROM g GROUP BY month, range_group
+"""

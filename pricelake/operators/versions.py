@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions import symbol_key
+from pricelake.operators.conform import SYMBOL
+from pricelake.operators.stats import comment, period_aggregates
 from pricelake.specs import MASTER_NAMES, PRICE_KEY, PRICE_NAMES
 
 BAR_VALUES = tuple(n for n in PRICE_NAMES if n not in (*PRICE_KEY, "lastupdated"))
@@ -37,19 +40,65 @@ def master_history_versions(versions: DataFrame) -> DataFrame:
     return runs.select("state.*", "valid_from", "valid_to")
 
 
-def price_bar_versions(typed: DataFrame) -> DataFrame:
+def price_bar_versions(typed: DataFrame, keys: tuple[str, ...] = PRICE_KEY) -> DataFrame:
     """Every delivered state of each bar, with the time from and to which it was the newest one known.
 
-    ``typed`` has load-ready price rows, one for each delivery. Rows without
+    ``typed`` has load-ready price rows, one for each delivery; ``keys`` name a bar. Rows without
     a delivery time are left out. Repeats of one delivery count once; of
     differing rows with the same key and time, the one with the highest values
     stays, whatever order they arrive in.
     """
     delivered = typed.where(F.col("lastupdated").isNotNull())
     # A grouped max reduces repeats before the shuffle.
-    states = delivered.groupBy(*PRICE_KEY, F.col("lastupdated").alias("known_from")).agg(F.max(F.struct(*BAR_VALUES)).alias("bar"))
-    following = F.lead("known_from").over(Window.partitionBy(*PRICE_KEY).orderBy("known_from"))
-    return states.select(*PRICE_KEY, "known_from", following.alias("known_to"), "bar.*")
+    states = delivered.groupBy(*keys, F.col("lastupdated").alias("known_from")).agg(F.max(F.struct(*BAR_VALUES)).alias("bar"))
+    following = F.lead("known_from").over(Window.partitionBy(*keys).orderBy("known_from"))
+    return states.select(*keys, "known_from", following.alias("known_to"), "bar.*")
+
+
+def price_settling_times(bars: DataFrame) -> DataFrame:
+    """How many days after its date a bar's close stopped changing: bars, and share of bars so far, for each number of days.
+
+    ``bars`` is the output of ``price_bar_versions``. A bar settles with the
+    last delivery that changed its close (the first one, if none did); NULL
+    equals NULL. Bars are compared and reduced in the partitions that their
+    versions already lie in.
+    """
+    close = F.struct("close_price")
+    kept = F.lag(close).over(Window.partitionBy(*PRICE_KEY).orderBy("known_from")).eqNullSafe(close)
+    settled = bars.select(*PRICE_KEY, F.when(~kept, F.col("known_from")).alias("changed")).groupBy(*PRICE_KEY).agg(F.max("changed").alias("settled"))
+    days = settled.groupBy(F.date_diff(F.to_date("settled"), "date").alias("days")).agg(F.count("*").alias("bars"))
+    # One row is left for each number of days, so a single partition can hold them.
+    everything = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return days.select("days", "bars", (F.sum("bars").over(Window.orderBy("days")) / F.sum("bars").over(everything)).alias("settled_share"))
+
+
+def reports_as_known(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
+    """The trailing-year report of every master version, from the bars delivered by the time it was published.
+
+    ``deliveries`` has typed price rows and the symbol each was staged under;
+    rows without a delivery time are left out. ``versions`` has the master
+    columns and ``published``; all rows of one published time form a version.
+
+    At any moment one state of a bar is the newest known, so each state goes
+    to the versions published while it held and within a year of its date.
+    Statistics are taken by version and symbol, with partial sums before the
+    shuffle, and only then joined with the securities that had the symbol.
+    """
+    bars = price_bar_versions(deliveries, (SYMBOL, "date"))
+    # One array of published times, however many securities the versions hold.
+    times = versions.agg(F.sort_array(F.collect_set("published")).alias("times"))
+
+    def reports(published):
+        day = F.to_date(published)
+        known = (F.col("known_from") <= published) & (F.col("known_to").isNull() | (published < F.col("known_to")))
+        return known & (F.col("date") <= day) & (F.col("date") >= F.add_months(day, -12))
+
+    rows = bars.join(F.broadcast(times)).select(SYMBOL, "date", "close_price_adjusted", F.explode(F.filter("times", reports)).alias("published"))
+    found = period_aggregates(rows, ["published", SYMBOL])
+    names = versions.select("published", "permaticker", "ticker", "name", symbol_key("ticker").alias(SYMBOL))
+    return found.join(names, ["published", SYMBOL]).select(
+        "published", "permaticker", "ticker", "name", "close_price_adjusted", "avg_price", "min_price", "max_price", "price_count",
+        comment(F.col("price_count")).alias("Comment"))
 
 
 # ------------------------------------------------------------- results as SQL

@@ -12,7 +12,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions import sql as _sql
@@ -154,6 +154,45 @@ def load_prices(
     )
 
 
+def deliveries_by_symbol(staged: DataFrame) -> DataFrame:
+    """Readable staged rows, typed, with the symbol they came under and no permaticker yet; one for each delivery."""
+    rows = spread_small_input(staged).withColumn("permaticker", F.lit(None).cast("bigint"))
+    readable = rows.where(F.size(price_field_failures(rows, require_date=True)) == 0)
+    return readable.select(symbol_key("ticker").alias(SYMBOL), *typed_price_columns()).where(F.col(SYMBOL).isNotNull())
+
+
+def mark_wrong_holders(history: DataFrame, master: DataFrame) -> DataFrame:
+    """The history with ``misplaced``: whether a bar came through a shared symbol on a date its security didn't trade.
+
+    Securities that share a symbol traded from their first to their last price
+    date, or still do unless delisted; an unknown date is no limit. Only these
+    few securities are joined to the history.
+    """
+    ends = F.when(F.col("isdelisted") == "Y", F.col("lastpricedate"))
+    listed = master.select("permaticker", symbol_key("ticker").alias(SYMBOL), F.col("firstpricedate").alias("_first"), ends.alias("_last")).where(F.col(SYMBOL).isNotNull())
+    sharing = listed.withColumn("_holders", F.count("*").over(Window.partitionBy(SYMBOL))).where("_holders > 1").drop(SYMBOL, "_holders")
+    outside = F.coalesce(F.col("date") < F.col("_first"), F.lit(False)) | F.coalesce(F.col("date") > F.col("_last"), F.lit(False))
+    return history.join(sharing, "permaticker", "left").select(*PRICE_NAMES, outside.alias("misplaced"))
+
+
+def repair_reused_symbols(history: DataFrame, master: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the history without the bars that a shared symbol gave to the wrong security, and those bars beside it.
+
+    Both are whole files of stored tables. Restartable like ``load_prices``:
+    a finished repair of the same inputs is read, not repeated.
+    """
+    spark = history.sparkSession
+    run_root = f"{root}/runs/run-{store.inputs_fingerprint(history, master, whole_tables=True)}"
+    attempt = store.committed_attempt(spark, run_root)
+    if attempt is None:
+        attempt = store.new_attempt(run_root)
+        marked = mark_wrong_holders(history, master)
+        for name, misplaced in (("history", False), ("removed", True)):
+            marked.where(F.col("misplaced") == misplaced).drop("misplaced").write.parquet(f"{attempt}/{name}")
+        attempt = store.commit_attempt(spark, run_root, attempt, ["history", "removed"])
+    return tuple(spark.read.schema(PRICE_SCHEMA).parquet(f"{attempt}/{name}") for name in ("history", "removed"))
+
+
 def merge_into_history(
     rows: DataFrame,
     root: str,
@@ -367,6 +406,38 @@ SELECT permaticker, date, lastupdated AS known_from, lead(lastupdated) OVER (PAR
 FROM r WHERE n = 1
 """
 
+PRICE_SETTLING_TIMES_SQL = f"""
+WITH v AS ({PRICE_BAR_VERSIONS_SQL}),
+newest AS (SELECT * FROM v WHERE known_to IS NULL),
+other AS (SELECT v.permaticker, v.date, max(v.known_from) AS t FROM v JOIN newest n ON n.permaticker = v.permaticker AND n.date = v.date
+          WHERE v.close_price IS DISTINCT FROM n.close_price GROUP BY ALL),
+settled AS (SELECT v.permaticker, v.date, min(v.known_from) AS t FROM v LEFT JOIN other o ON o.permaticker = v.permaticker AND o.date = v.date
+            WHERE o.t IS NULL OR v.known_from > o.t GROUP BY ALL),
+d AS (SELECT CAST(CAST(t AS DATE) - date AS INTEGER) AS days, count(*) AS bars FROM settled GROUP BY ALL)
+SELECT days, bars, (SELECT sum(e.bars) FROM d e WHERE e.days <= d.days) / (SELECT sum(bars) FROM d) AS settled_share FROM d
+"""
+
+REPAIR_REUSED_SYMBOL_HISTORY_SQL = f"""
+SELECT h.* FROM ({LOAD_PRICES_SQL}) h JOIN security_master m ON m.permaticker = h.permaticker
+WHERE NOT EXISTS (SELECT 1 FROM security_master o WHERE o.permaticker <> m.permaticker AND {_sql.symbol_key("o.ticker")} = {_sql.symbol_key("m.ticker")})
+   OR (h.date >= m.firstpricedate AND (m.isdelisted <> 'Y' OR h.date <= m.lastpricedate))
+"""
+
+# Symbols are numbered to stand in for the securities, which each version names anew.
+REPORTS_AS_KNOWN_SQL = f"""
+WITH s AS (SELECT {_sql.symbol_key("ticker")} AS symbol, row_number() OVER () AS id FROM stg_prices GROUP BY 1),
+d AS (SELECT * FROM ({_deliveries_sql(f"SELECT s.id AS permaticker, p.* FROM stg_prices p JOIN s ON s.symbol = {_sql.symbol_key('p.ticker')}")}) t),
+m AS (SELECT v.published, v.permaticker, v.ticker, v.name, s.id FROM master_versions v JOIN s ON s.symbol = {_sql.symbol_key("v.ticker")}),
+k AS (SELECT m.*, d.date, d.close_price_adjusted AS price,
+             row_number() OVER (PARTITION BY m.published, m.permaticker, d.date ORDER BY d.lastupdated DESC, {", ".join(f"d.{n} DESC NULLS LAST" for n in _NUMBERS.values())}) AS n
+      FROM m JOIN d ON d.permaticker = m.id AND d.lastupdated <= m.published
+      AND d.date BETWEEN CAST(m.published AS DATE) - INTERVAL 1 YEAR AND CAST(m.published AS DATE))
+SELECT published, permaticker, ticker, name, arg_max_null(price, date) AS close_price_adjusted, avg(price) AS avg_price, min(price) AS min_price,
+       max(price) AS max_price, CAST(count(*) AS INTEGER) AS price_count,
+       CASE WHEN count(*) < 250 THEN 'WARNING: Less that a year of data is available' ELSE '' END AS "Comment"
+FROM k WHERE n = 1 GROUP BY published, permaticker, ticker, name
+"""
+
 MERGE_PRICE_DELTA_SQL = f"""
 WITH src AS ({LOAD_PRICES_SQL})
 SELECT * FROM src
