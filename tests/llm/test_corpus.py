@@ -236,7 +236,7 @@ def test_attention_model_learns_from_every_partition(spark):
     rows = spark.createDataFrame([(bytearray(t.astype("<u2").tobytes()),) for t in sampled + others], "ids binary").repartition(3)
     counts = np.bincount(np.concatenate(sampled + others), minlength=attention_lm.IDS).astype(float)
     counts[attention_lm.END] = len(sampled + others)
-    before = attention_lm.preceding_counts(rows, counts)
+    before = attention_lm.preceding_counts(attention_lm.pair_counts(rows), counts)
     assert before.sum() == counts.sum() and (before.sum(1) == counts).all()
     first = attention_lm.first_model(counts, before, sampled, steps=50)
     assert len(set(first.group[500:520])) == 20
@@ -244,6 +244,32 @@ def test_attention_model_learns_from_every_partition(spark):
     assert trained.score(others[:1])[0] > first.score(others[:1])[0] + 100
 
 
+def test_followers_share_out_each_class(spark):
+    rng = np.random.default_rng(5)
+    ids = rng.integers(0, 50, 3000)
+    text = spark.createDataFrame([(bytearray(part.astype("<u2").tobytes()),) for part in np.split(ids, 3)], "ids binary")
+    pairs = attention_lm.pair_counts(text)
+    want = collections.Counter(p for part in np.split(ids, 3) for p in zip([attention_lm.END, *part], [*part, attention_lm.END]))
+    assert {divmod(r.pair, attention_lm.IDS): r.n for r in pairs.collect()} == want
+    group = np.arange(attention_lm.IDS) % attention_lm.CLASSES % 5
+    within = -np.log(np.bincount(group, minlength=attention_lm.CLASSES)[group])
+    few, none = attention_lm.frequent_pairs(pairs, 500), attention_lm.frequent_pairs(pairs, 0)
+    assert 0 < len(few[0]) <= 500 and few[1].min() > 1 and len(none[0]) == 0
+    every = np.arange(attention_lm.IDS)
+    for known in (attention_lm.frequent_pairs(pairs), few, none):
+        followers = attention_lm.Followers.of(*known, group, within)
+        for before in (0, 7, attention_lm.END, 20_000):
+            chance = np.exp(followers.log_chance(np.full(attention_lm.IDS, before), every, group, within))
+            assert np.bincount(group, weights=chance)[:5] == pytest.approx(1, abs=1e-4)
+
+
+def test_model_beats_the_word_baseline_on_held_out_text(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    rows = attention_lm.score_documents(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2, tokenizer_file())
+    model, baseline = rows.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert model > baseline
+
+
 def test_word_baseline_counts_all_training_documents(docs):
     held_out = F.col("doc_id") % 7 == 2
     rows = attention_lm.score_documents(docs, held_out, tokenizer_file()).collect()
