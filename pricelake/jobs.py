@@ -284,7 +284,7 @@ def upsert_security_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def master_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the master load does to each key: insert, update or unchanged."""
-    kept, _ = security_plans.split_security_rows(_t(spark, tables_dir, "stg_tickers"))
+    kept, _ = security_plans.split_security_rows(security_plans.judge_security_rows(_t(spark, tables_dir, "stg_tickers")))
     return security_plans.upsert_changes(_t(spark, tables_dir, "security_master"), kept)
 
 
@@ -572,6 +572,18 @@ def daily_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def withdraw_delivery(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Load all delivered files, then take one price file back, by default the newest with records; return the history.
+
+    Each call loads anew, as a file once withdrawn stays out of later loads.
+    """
+    files, history = _t(spark, tables_dir, "feed_archives"), _t(spark, tables_dir, "price_history")
+    root = f"{_root(spark, tables_dir, 'withdraw_delivery')}/of-{uuid.uuid4().hex[:12]}"
+    loaded = daily_plans.daily_feed_load(files, _t(spark, tables_dir, "security_master"), history, root)
+    path = path or daily_plans.newest_price_file(files, root)
+    return loaded if path is None else daily_plans.withdraw_deliveries([path], history, root)
+
+
 # ------------------------------------------------------------------ streams
 
 

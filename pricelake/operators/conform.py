@@ -207,9 +207,12 @@ def conform_prices(resolved: DataFrame, blank: str = "null") -> DataFrame:
     return resolved.select(F.inline(kept)).select(*PRICE_NAMES)
 
 
-def latest_per_key(typed: DataFrame, keys=("permaticker", "date")) -> DataFrame:
+def latest_per_key(typed: DataFrame, keys=("permaticker", "date"), first_by: tuple[str, ...] = ()) -> DataFrame:
     """One row per key: the one with the latest lastupdated, NULL counting oldest.
 
+    Columns in ``first_by`` outrank the delivery time, highest first, and are
+    returned after the history's columns.
+
     A grouped ``max`` over a struct ordered by (has time, time, values) keeps
     map-side partial aggregation, so a bar delivered many times is reduced
     before the shuffle.
@@ -218,12 +221,13 @@ def latest_per_key(typed: DataFrame, keys=("permaticker", "date")) -> DataFrame:
     ordered = ["lastupdated"] + [v for v in values if v != "lastupdated"]
     best = F.max(
         F.struct(
+            *first_by,
             F.col("lastupdated").isNotNull().alias("_has_time"),
             *(F.col(v) for v in ordered),
         )
     ).alias("_best")
     reduced = typed.groupBy(*keys).agg(best)
-    return reduced.select(*keys, *(F.col(f"_best.{v}").alias(v) for v in values)).select(*PRICE_NAMES)
+    return reduced.select(*keys, *(F.col(f"_best.{v}").alias(v) for v in (*values, *first_by))).select(*PRICE_NAMES, *first_by)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

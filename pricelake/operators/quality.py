@@ -310,18 +310,17 @@ def price_history_gaps(history: DataFrame) -> DataFrame:
     """Market dates inside each security's stored date range with no stored bar.
 
     The market calendar is every date on which some security has a stored
-    bar, so exchange holidays are not reported. Each security's range is
-    expanded to its calendar days (one row per day, about 1.4 times its
-    trading days), kept where the market traded (an equi-join with the
-    calendar, which has one row per date) and compared with the stored rows
-    by an anti-join; no non-equi or cross join is needed.
+    bar, so exchange holidays are not reported. Its dates are numbered in
+    order (one row per date, so one task numbers them all); a security has a
+    gap where the numbers of two neighbouring bars are more than one apart,
+    and only those gaps are expanded to dates.
     """
     rows = history.select("permaticker", "date").where(F.col("permaticker").isNotNull() & F.col("date").isNotNull())
-    calendar = rows.select("date").distinct()
-    spans = rows.groupBy("permaticker").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    days = spans.select("permaticker", F.explode(F.sequence("_first", "_last")).alias("date"))
-    traded = days.join(calendar, "date", "left_semi")
-    return traded.join(rows, ["permaticker", "date"], "left_anti").select("permaticker", "date")
+    calendar = rows.select("date").distinct().withColumn("_day", F.row_number().over(Window.orderBy("date")))
+    before = F.lag("_day").over(Window.partitionBy("permaticker").orderBy("_day"))
+    gaps = rows.join(calendar, "date").withColumn("_before", before).where(F.col("_day") - F.col("_before") > 1)
+    missing = gaps.select("permaticker", F.explode(F.sequence(F.col("_before") + 1, F.col("_day") - 1)).alias("_day"))
+    return missing.join(calendar, "_day").select("permaticker", "date")
 
 
 # Prices are published to this many decimals; a factor is trusted only as far

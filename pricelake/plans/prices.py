@@ -53,15 +53,18 @@ def symbol_holders(master: DataFrame, symbol_history: DataFrame | None = None) -
     return current.unionByName(earlier.select(*current.columns))
 
 
-def classify_staged_prices(staged: DataFrame, master: DataFrame, symbol_history: DataFrame | None = None) -> DataFrame:
+def classify_staged_prices(
+    staged: DataFrame, master: DataFrame, symbol_history: DataFrame | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Every staged row once per matching master security, or once with a NULL
     permaticker when no security holds its symbol, with ``failed_fields``.
 
     One left join to the securities' symbols classifies all rows in a single
     pass: unmatched (NULL permaticker), quarantined (matched, some field
     unreadable or no date) and load-ready (matched, all fields readable).
+    ``keep`` names further columns of the staged rows to carry along.
     """
-    prices = spread_small_input(staged).select(*PRICE_STAGED_NAMES, symbol_key("ticker").alias(SYMBOL))
+    prices = spread_small_input(staged).select(*PRICE_STAGED_NAMES, *keep, symbol_key("ticker").alias(SYMBOL))
     holders = symbol_holders(master, symbol_history)
     if symbol_history is None:
         joined = prices.join(holders, SYMBOL, "left")
@@ -69,13 +72,13 @@ def classify_staged_prices(staged: DataFrame, master: DataFrame, symbol_history:
         day = parse_date(prices["date"])
         held = F.exists(holders["_spans"], lambda s: (s["start"] <= day) & (s["end"].isNull() | (day <= s["end"])))
         joined = prices.join(holders, (prices[SYMBOL] == holders[SYMBOL]) & (holders["_spans"].isNull() | held), "left")
-    joined = joined.select("permaticker", *PRICE_STAGED_NAMES)
+    joined = joined.select("permaticker", *PRICE_STAGED_NAMES, *keep)
     return joined.withColumn("failed_fields", price_field_failures(joined, require_date=True))
 
 
-def load_ready_deliveries(classified: DataFrame) -> DataFrame:
+def load_ready_deliveries(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """All matched and readable rows, typed; one for each delivery of a bar."""
-    return classified.where(F.col("permaticker").isNotNull() & (F.size("failed_fields") == 0)).select(*typed_price_columns())
+    return classified.where(F.col("permaticker").isNotNull() & (F.size("failed_fields") == 0)).select(*typed_price_columns(), *keep)
 
 
 def frames_from_classified(classified: DataFrame) -> dict[str, DataFrame]:
@@ -198,21 +201,23 @@ def merge_into_history(
     root: str,
     combine,
     initial: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Merge typed rows into the year-partitioned history at ``root``.
 
     Only the calendar years the rows touch are rewritten; the keys of the
     rewritten years are checked before the new version is published. A
     daily delta, which touches the current year and a few late corrections,
-    therefore rewrites a few years instead of the whole history.
+    therefore rewrites a few years instead of the whole history. ``keep``
+    names further columns of the rows that ``combine`` needs.
     """
     spark = rows.sparkSession
     paths = store.merge_partitions(
-        rows.select(*PRICE_NAMES), root, "year", F.year("date"), combine,
+        rows.select(*PRICE_NAMES, *keep), root, "year", F.year("date"), combine,
         check=lambda df: repeated_keys(df, list(PRICE_KEY)),
         initial=None if initial is None else initial.select(*PRICE_NAMES),
     )
-    return spark.read.schema(PRICE_SCHEMA).parquet(*paths)
+    return spark.read.schema(PRICE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], PRICE_SCHEMA)
 
 
 def merge_price_delta(source: DataFrame, target: DataFrame, root: str) -> DataFrame:
@@ -252,7 +257,7 @@ def append_prices_checked(batch: DataFrame, target: DataFrame, root: str) -> Dat
             current = store.write_partitions(target.select(*PRICE_NAMES), root, "year", year)
             base = store.publish(spark, root, current, base)
         years = [r[0] for r in rows.select(year.alias("_y")).distinct().collect()]
-        touched = [s for s in current if any(s.endswith(f"/year={y}") or "/year=" not in s for y in years)]
+        touched = store.partition_segments(current, "year", years) + [s for s in current if "/year=" not in s]
         stored = spark.read.schema(PRICE_SCHEMA).parquet(*touched) if touched else spark.createDataFrame([], PRICE_SCHEMA)
         collisions = colliding_keys(rows, stored)
         if collisions.isEmpty():
@@ -307,13 +312,13 @@ def cluster_price_history(history: DataFrame, root: str, buckets: int, table: st
     """Rewrite the history split by year, bucketed by permaticker and sorted by
     (permaticker, date) within each file, and register it as ``table``.
 
-    Repartitioning on permaticker into ``buckets`` partitions matches the
-    writer's bucket hash, so each task writes one file per year and bucket.
-    Later joins and aggregations on permaticker read the buckets without a
-    shuffle.
+    Rows are dealt to tasks by year and by the hash that the writer buckets
+    by, so each bucket of a year is one file, and as many tasks write as the
+    session shuffles into. Later joins and aggregations on permaticker read
+    the buckets without a shuffle.
     """
     spark = history.sparkSession
-    rows = history.select(*PRICE_NAMES, F.year("date").alias("year")).repartition(buckets, "permaticker")
+    rows = history.select(*PRICE_NAMES, F.year("date").alias("year")).repartition("year", F.pmod(F.hash("permaticker"), F.lit(buckets)))
 
     def configure(writer):
         return (

@@ -20,8 +20,8 @@ from pricelake.sources import store
 from pricelake.specs import MASTER_KEY, MASTER_NAMES, MASTER_REQUIRED, MASTER_SCHEMA, MASTER_VALUE_NAMES
 
 
-def split_security_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the staged master into (rows to apply, rows set aside with a reason).
+def judge_security_rows(staged: DataFrame) -> DataFrame:
+    """The staged master typed, with the staged text in ``_staged`` and in ``_final`` why a row is set aside, if it is.
 
     A row is set aside when its id or a non-blank date cannot be typed, when a
     required column is NULL after typing, or when its typed id is shared with
@@ -41,9 +41,13 @@ def split_security_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     final_reason = F.when(F.col("_reason").isNotNull(), F.col("_reason")).when(
         F.col("_holders") > 1, F.lit("repeated id")
     )
-    result = checked.withColumn("_holders", holders).withColumn("_final", final_reason)
-    kept = result.where(F.col("_final").isNull()).select(*MASTER_NAMES)
-    aside = result.where(F.col("_final").isNotNull()).select(
+    return checked.withColumn("_holders", holders).select(*MASTER_NAMES, "_staged", final_reason.alias("_final"))
+
+
+def split_security_rows(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split judged rows into (rows to apply, rows set aside with a reason)."""
+    kept = judged.where(F.col("_final").isNull()).select(*MASTER_NAMES)
+    aside = judged.where(F.col("_final").isNotNull()).select(
         *(F.col(f"_staged.{n}").alias(n) for n in MASTER_NAMES), F.col("_final").alias("reason")
     )
     return kept, aside
@@ -107,10 +111,11 @@ def load_securities(staged: DataFrame, target: DataFrame, root: str) -> Security
 
     Writes new versions of ``<root>/master``, ``<root>/set_aside`` and
     ``<root>/audits``; the previous master stays current if any step fails.
+    The typed rows are written once and every later step reads them.
     """
     spark = staged.sparkSession
     audits = audit_staged_securities(staged)
-    kept, aside = split_security_rows(staged)
+    kept, aside = split_security_rows(spark.read.parquet(store.write_segment(judge_security_rows(staged), f"{root}/judged")))
     aside_path = store.write_checked_version(aside, f"{root}/set_aside")
     audit_path = store.write_checked_version(audits, f"{root}/audits")
     master_paths = upsert_checked(target.select(*MASTER_NAMES), kept, [MASTER_KEY], f"{root}/master")

@@ -267,7 +267,7 @@ def merge_partitions(
             current = []
         schema = (initial if initial is not None else rows).schema
         if current:
-            stored_paths = [s for s in current if any(s.endswith(f"/{partition}={v}") for v in touched)]
+            stored_paths = partition_segments(current, partition, touched)
             stored = spark.read.schema(schema).parquet(*stored_paths) if stored_paths else None
             kept = [s for s in current if s not in stored_paths]
             untouched = None
@@ -290,12 +290,22 @@ def merge_partitions(
         rows.unpersist()
 
 
+def partition_segments(segments: list[str], partition: str, values: list) -> list[str]:
+    """Those of ``segments`` that hold one of the partition's ``values``."""
+    ends = tuple(f"/{partition}={v}" for v in values)
+    return [s for s in segments if s.endswith(ends)]
+
+
 def write_partitions(df: DataFrame, root: str, partition: str, partition_of) -> list[str]:
-    """Write ``df`` as a new segment split by ``partition``; return its partition folders."""
+    """Write ``df`` as a new segment split by ``partition``; return its partition folders.
+
+    Rows are first brought together by partition value in pieces of the
+    session's advisory size, so that a large partition is written by many
+    tasks and a small one as one file, not as a file from every task.
+    """
     spark = df.sparkSession
-    segment = write_segment(
-        df.withColumn(partition, partition_of), root, lambda w: w.partitionBy(partition)
-    )
+    rows = df.withColumn(partition, partition_of).hint("rebalance", partition)
+    segment = write_segment(rows, root, lambda w: w.partitionBy(partition))
     return [f"{segment}/{name}" for name in list_names(spark, segment) if name.startswith(f"{partition}=")]
 
 
