@@ -509,7 +509,9 @@ def approx_heavy_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_outlier_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored bar scored for the likelihood of a bad print."""
-    return outliers.price_outlier_scores(_t(spark, tables_dir, "price_history"))
+    returns = outliers.price_returns(_t(spark, tables_dir, "price_history"))
+    landed = store.write_segment(returns, _root(spark, tables_dir, "price_outlier_scoring"))
+    return outliers.price_outlier_scores(spark.read.parquet(landed))
 
 
 # ------------------------------------------------------------------ feeds

@@ -24,14 +24,8 @@ from pyspark.sql.window import Window
 MAD_SCALE = 1.4826
 
 
-def price_outlier_scores(history: DataFrame, threshold: float = 6.0, min_returns: int = 20) -> DataFrame:
-    """Every stored bar with its robust return z-scores, a score and a flag.
-
-    Columns: permaticker, date, close_price_adjusted, log_return, z_in,
-    z_out, spike_score, bad_geometry, score (0 to 1), is_outlier.
-    Securities with fewer than ``min_returns`` returns, or without any spread
-    in them, are judged by the median and spread of all securities' returns.
-    """
+def price_returns(history: DataFrame) -> DataFrame:
+    """Every stored bar with its log return from the last usable price and that to the next one."""
     w = Window.partitionBy("permaticker").orderBy("date")
     px = F.col("close_price_adjusted")
     usable = px.isNotNull() & (px > 0)
@@ -42,11 +36,23 @@ def price_outlier_scores(history: DataFrame, threshold: float = 6.0, min_returns
     # The next price is the last one before it in reverse order: a running frame, which takes one pass.
     back = Window.partitionBy("permaticker").orderBy(F.desc("date"))
     next_px = F.last("_px", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
-    with_returns = bars.select(
+    return bars.select(
         "*",
         F.log(F.col("_px") / prev_px).alias("log_return"),
         F.log(next_px / F.col("_px")).alias("_next_return"),
     )
+
+
+def price_outlier_scores(with_returns: DataFrame, threshold: float = 6.0, pooled_returns: int = 20) -> DataFrame:
+    """Every bar of ``price_returns`` with its robust return z-scores, a score and a flag.
+
+    Columns: permaticker, date, close_price_adjusted, log_return, z_in,
+    z_out, spike_score, bad_geometry, score (0 to 1), is_outlier.
+    A security's median and spread are mixed with those of all securities'
+    returns, which weigh as much as ``pooled_returns`` returns of its own;
+    without any spread of its own, only the common figures count. The rows are
+    read five times, so a caller with many should write them first.
+    """
     model = (
         with_returns.where(F.col("log_return").isNotNull())
         .groupBy("permaticker")
@@ -65,9 +71,10 @@ def price_outlier_scores(history: DataFrame, threshold: float = 6.0, min_returns
     returns = with_returns.where(F.col("log_return").isNotNull())
     median = returns.agg(F.percentile_approx("log_return", 0.5)).first()[0] or 0.0
     spread = returns.agg(F.percentile_approx(F.abs(F.col("log_return") - median), 0.5)).first()[0]
-    own = (F.col("_n") >= min_returns) & (F.col("_mad") > 0)
-    center = F.when(own, F.col("_median")).otherwise(median)
-    scale = F.when(own, F.col("_mad")).otherwise(F.lit(spread or None).cast("double")) * MAD_SCALE
+    own = F.when(F.col("_mad") > 0, F.col("_n") / (F.col("_n") + pooled_returns)).otherwise(0.0)
+    mixed = lambda figure, common: own * F.coalesce(figure, F.lit(0.0)) + (1 - own) * common
+    center = mixed("_median", median)
+    scale = F.nullif(mixed("_mad", spread or 0.0), F.lit(0.0)) * MAD_SCALE
     z_in = (F.col("log_return") - center) / scale
     z_out = (F.col("_next_return") - center) / scale
     geometry = (
