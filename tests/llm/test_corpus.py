@@ -228,6 +228,37 @@ def test_each_id_is_scored_in_one_window():
     assert {k: v for k, v in seen.items()} == {i: [*t, attention_lm.END] for i, t in enumerate(texts)}
 
 
+def test_attention_gradients_follow_the_slope_of_the_score():
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(0, 50, n) for n in (5, 70, 200)]
+    counts = np.bincount(np.concatenate(texts), minlength=attention_lm.IDS).astype(float)
+    model = attention_lm.first_model(counts, np.zeros((attention_lm.IDS, attention_lm.PRECEDING + 1), np.float32), [])
+    model.group = np.arange(attention_lm.IDS) % attention_lm.CLASSES
+    _, seen, valid, target, counted, _ = next(attention_lm.windows(texts, 100))
+    gradients = attention_lm.Training(model).gradients(seen, valid, target, counted)
+    for name, gradient in gradients.items():
+        start, step = getattr(model, name), 0.3 * gradient / np.linalg.norm(gradient)
+        setattr(model, name, (start - step).astype(np.float32))
+        down = model.score(texts).sum()
+        setattr(model, name, (start + step).astype(np.float32))
+        slope = (down - model.score(texts).sum()) / counted.sum() / 0.6
+        setattr(model, name, start)
+        assert slope == pytest.approx(np.linalg.norm(gradient), rel=0.3), name
+
+
+def test_attention_chances_add_up_to_one():
+    values = np.linspace(-50, 50, 2001, dtype=np.float32)
+    power = attention_lm.power(values * attention_lm.UNIT + attention_lm.ZERO)
+    assert (np.diff(power) > 0).all() and np.abs(np.log(power) - values).max() < 0.07
+    none = np.zeros((attention_lm.IDS, attention_lm.PRECEDING + 1), np.float32)
+    model = attention_lm.first_model(np.ones(attention_lm.IDS), none, [])
+    tables = model.tables()
+    for _, seen, valid, _, _, _ in attention_lm.windows([np.array([3, 9, 4])]):
+        raised = tables.attend(model.place[seen], valid).raised
+        assert (raised > 0).all() and np.isfinite(raised).all()
+        assert (raised / (raised @ attention_lm.ONES)[:, None]).sum(1) == pytest.approx(1, abs=1e-4)
+
+
 def test_attention_model_learns_from_every_partition(spark):
     rng = np.random.default_rng(4)
     # Made-up ids: the sample never holds 500 to 519, where each id is followed by the next one.
