@@ -314,6 +314,13 @@ def test_word_baseline_counts_all_training_documents(docs):
         assert r.score < 0
 
 
+def test_pairs_outside_memory_count_the_same(docs):
+    held_out = F.col("doc_id") % 7 == 2
+    scores = [{r.doc_id: r.score for r in attention_lm.score_documents(docs, held_out, tokenizer_file(), pairs_in_memory=most).collect()}
+              for most in (attention_lm.PAIRS, 300, 0)]
+    assert scores[1] == pytest.approx(scores[0], rel=1e-4) and scores[2] == pytest.approx(scores[0], rel=1e-4)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("doc_id < 0")
     path = tokenizer_file()
