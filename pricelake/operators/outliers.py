@@ -43,16 +43,17 @@ def price_returns(history: DataFrame) -> DataFrame:
     )
 
 
-def price_outlier_scores(with_returns: DataFrame, threshold: float = 6.0, pooled_returns: int = 20) -> DataFrame:
-    """Every bar of ``price_returns`` with its robust return z-scores, a score and a flag.
+def price_outlier_scores(bars: DataFrame, threshold: float = 6.0, pooled_returns: int = 20) -> DataFrame:
+    """Every bar of a history, or of its ``price_returns``, with its robust return z-scores, a score and a flag.
 
     Columns: permaticker, date, close_price_adjusted, log_return, z_in,
     z_out, spike_score, bad_geometry, score (0 to 1), is_outlier.
     A security's median and spread are mixed with those of all securities'
     returns, which weigh as much as ``pooled_returns`` returns of its own;
     without any spread of its own, only the common figures count. The rows are
-    read five times, so a caller with many should write them first.
+    read five times, so a caller with many should write their returns first.
     """
+    with_returns = bars if "log_return" in bars.columns else price_returns(bars)
     model = (
         with_returns.where(F.col("log_return").isNotNull())
         .groupBy("permaticker")
