@@ -2,9 +2,11 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pricelake.plans.prices import load_ready_prices, price_load_frames
 from pricelake.sources import store
+from pricelake.sources.tables import spread_small_input
 from pricelake.streaming.prices import PriceIngest, run_unmatched_symbol_counts, staged_price_stream
 
 
@@ -89,3 +91,16 @@ def test_ticker_files_streamed_from_landing_folder(spark, scratch):
     sink = SecurityDeliveries([master_path], f"{scratch}/sink")
     result = sink.run(landing_file_stream(spark, landing), f"{scratch}/checkpoint")
     assert {(r.permaticker, r.name) for r in result.collect()} == {(1, "Second"), (2, "Alpha Inc")}
+
+
+def test_rows_of_one_large_file_are_typed_by_several_tasks(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/stg_prices.parquet").coalesce(1).write.parquet(f"{scratch}/one")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        staged = spark.read.parquet(f"{scratch}/one")
+        assert staged.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        held = [r["count"] for r in spread_small_input(staged).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sum(held) == staged.count() and max(held) < sum(held) / 2
