@@ -180,6 +180,32 @@ def test_packing_covers_every_token_once(docs):
         assert end <= 256 and (end & (end - 1)) == 0
 
 
+def test_words_are_encoded_together_and_forgotten_within_a_bound(monkeypatch):
+    encoder, plain = WordIds(tokenizer_file(), held_chars=4000), WordIds(tokenizer_file()).tokenizer
+
+    class Counted:
+        texts = 0
+
+        def encode_batch_fast(self, texts, **how):
+            self.texts += len(texts)
+            return plain.encode_batch_fast(texts, **how)
+
+    monkeypatch.setattr(encoder, "tokenizer", Counted())
+    for part in range(20):
+        texts = [" ".join(f"word{chr(97 + i % 26)}{part}x{i}," for i in range(start, start + 50)) for start in range(0, 200, 50)]
+        assert [x.tolist() for x in encoder.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(encoder.known) + len(encoder.older) <= 800
+    assert encoder.tokenizer.texts <= 20 * 200 / 40
+
+
+def test_odd_words_are_encoded_as_in_their_text():
+    encoder = WordIds(tokenizer_file())
+    # Made-up texts with control characters, combining marks, the tokenizer's own markers and several kinds of white space.
+    texts = ["a\x01b \x01 !\x01 \x01! c", "x \u0301y \u0338= \u0130, don't 'table ..'t", "a<|endoftext|>, b <|startoftext|>", " \t\na\r\n\x0b b\u00a0c\u2003d\x1fe ", "", None, " ", "\u00c9te\u0301 \u4e2d\u6587 12,5"]
+    for some in (texts, texts[1:3], texts[4:6], []):
+        assert [x.tolist() for x in encoder.encode(some)] == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in some]
+
+
 def test_context_limits_equal_plain_sums(spark):
     counts = [0, 0, 5, 5, 9, 1024, 3000]
     for r in lengths.context_limit_counts(spark.createDataFrame([(n,) for n in counts], "tokens long")).collect():
