@@ -206,6 +206,15 @@ def test_odd_words_are_encoded_as_in_their_text():
         assert [x.tolist() for x in encoder.encode(some)] == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in some]
 
 
+def test_plain_words_are_encoded_as_by_the_whole_tokenizer():
+    encoder, rng = WordIds(tokenizer_file()), random.Random(8)
+    assert encoder.plain is not None
+    # Made-up words of any printable ASCII characters, some with the tokenizer's own markers.
+    made_up = ["".join(rng.choices([chr(x) for x in range(33, 127)] + list("abcdeABCDE12") * 10, k=rng.randrange(1, 12))) for _ in range(5000)]
+    text = " ".join([*made_up, "it's", "<|endoftext|>", "A<|STARTOFTEXT|>b", "<|startoftext|>x1", "\u0101", "e\u0304"])
+    assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_context_limits_equal_plain_sums(spark):
     counts = [0, 0, 5, 5, 9, 1024, 3000]
     for r in lengths.context_limit_counts(spark.createDataFrame([(n,) for n in counts], "tokens long")).collect():
